@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import duplicates, findings, ingest, mapping, outliers, rules
+from ledgerlens.operators import duplicates, findings, ingest, mapping, outliers, review, rules
 from ledgerlens.sources import tables
 
 
@@ -138,7 +138,30 @@ class ReviewRun:
     def report(self) -> DataFrame:
         return findings.issue_report(self.findings)
 
+    # -- reviewer workflow ----------------------------------------------------
+    @cached_property
+    def keyed_decisions(self) -> DataFrame:
+        return review.keyed_decisions(self.decisions)
+
+    @cached_property
+    def latest_decisions(self) -> DataFrame:
+        return review.latest_decisions(self.keyed_decisions)
+
+    @cached_property
+    def queue(self) -> DataFrame:
+        """Every finding with its latest decision and implied states."""
+        return self._keep(review.review_queue(self.findings, self.latest_decisions))
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return review.decision_history(self.keyed_decisions, self.findings)
+
     # -- counts -----------------------------------------------------------------
+    @cached_property
+    def supported(self) -> DataFrame:
+        """Names of the data sets the review runs on."""
+        return self.profile.filter("supported").select("dataset_name")
+
     @cached_property
     def line_counts(self) -> DataFrame:
         """(dataset_name, total_records) over distinct lines of every data set."""
