@@ -30,6 +30,12 @@ def join_small(
     how: str = "inner",
     limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small."""
-    side = F.broadcast(small) if is_small(small, limit) else small
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
+
+    The small side is persisted before it is counted, so the size check and
+    the join share one computation of it.
+    """
+    if not small.is_cached:
+        small = small.persist()
+    side = F.broadcast(small) if small.count() <= limit else small
     return big.join(side, on, how)

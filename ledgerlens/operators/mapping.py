@@ -21,16 +21,31 @@ from ledgerlens.schema import CANONICAL_COLUMNS, HEADING_ALIASES, REQUIRED_COLUM
 
 def candidate_table(spark: SparkSession) -> DataFrame:
     """(canonical_field, field_order, rank, candidate): rank 0 is the exact name."""
-    rows = []
-    for order, field in enumerate(CANONICAL_COLUMNS):
-        for rank, name in enumerate([field] + HEADING_ALIASES[field]):
-            rows.append((field, order, rank, name))
-    return spark.createDataFrame(rows, "canonical_field string, field_order int, rank int, candidate string")
-
-
-def field_table(spark: SparkSession) -> DataFrame:
-    rows = [(f, i, f in REQUIRED_COLUMNS) for i, f in enumerate(CANONICAL_COLUMNS)]
-    return spark.createDataFrame(rows, "canonical_field string, field_order int, required boolean")
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(field).alias("canonical_field"),
+                F.lit(order).alias("field_order"),
+                F.lit(rank).alias("rank"),
+                F.lit(name).alias("candidate"),
+            )
+            for order, field in enumerate(CANONICAL_COLUMNS)
+            for rank, name in enumerate([field] + HEADING_ALIASES[field])
+        ]
+    )
+    return spark.range(1).select(F.inline(entries))
+
+
+def field_entries() -> F.Column:
+    """The ten canonical fields as an array of (canonical_field, field_order, required)."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(f).alias("canonical_field"), F.lit(i).alias("field_order"), F.lit(f in REQUIRED_COLUMNS).alias("required")
+            )
+            for i, f in enumerate(CANONICAL_COLUMNS)
+        ]
+    )
 
 
 def heading_matches(files: DataFrame) -> DataFrame:
@@ -56,8 +71,7 @@ def heading_matches(files: DataFrame) -> DataFrame:
 
 def input_diagnostics(files: DataFrame) -> DataFrame:
     """One row per (file, canonical field): feeding heading, match kind and file status."""
-    spark = files.sparkSession
-    grid = files.select("dataset_name").crossJoin(F.broadcast(field_table(spark)))
+    grid = files.select("dataset_name", F.inline(field_entries()))
     diag = grid.join(heading_matches(files), ["dataset_name", "canonical_field"], "left").select(
         "dataset_name",
         "canonical_field",

@@ -204,12 +204,14 @@ def queue_kpis(queue: DataFrame, history: DataFrame, supported: DataFrame) -> Da
 
 def review_status_buckets(queue: DataFrame, supported: DataFrame) -> DataFrame:
     """Six fixed decision buckets per supported data set, zero buckets included."""
-    spark = queue.sparkSession
-    buckets = spark.createDataFrame(
-        [(label, i + 1, d) for i, (label, d) in enumerate(STATUS_BUCKETS)], "bucket string, bucket_order int, decision string"
+    buckets = F.array(
+        *[
+            F.struct(F.lit(label).alias("bucket"), F.lit(i + 1).alias("bucket_order"), F.lit(d).alias("decision"))
+            for i, (label, d) in enumerate(STATUS_BUCKETS)
+        ]
     )
     counts = queue.groupBy("dataset_name", "decision").agg(F.count(F.lit(1)).alias("item_count"))
-    grid = supported.select("dataset_name").crossJoin(F.broadcast(buckets))
+    grid = supported.select("dataset_name", F.inline(buckets))
     j = grid.join(counts, ["dataset_name", "decision"], "left")
     return j.select(
         "dataset_name", "bucket", "bucket_order", F.coalesce("item_count", F.lit(0)).cast("bigint").alias("item_count")
