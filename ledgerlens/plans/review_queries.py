@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import mapping, outliers
+from ledgerlens.operators import mapping, near_duplicates, outliers
 from ledgerlens.operators.findings import issue_id
 from ledgerlens.operators.rules import optional_profile_long
 from ledgerlens.plans.review_run import review_run
@@ -241,3 +241,20 @@ def run_status(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("status"),
         F.when(~F.col("supported"), "unsupported_input").when(fc > 0, "review_required").alias("stop_reason"),
     )
+
+
+def date_outside_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid transaction dates outside the VAT period the file claims to cover."""
+    run = review_run(spark, base_dir)
+    return near_duplicates.date_outside_period(run.parsed, run.profile)
+
+
+def near_duplicates_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of lines that look like one transaction keyed twice with a penny changed."""
+    return near_duplicates.near_duplicate_pairs(review_run(spark, base_dir).parsed)
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of lines that are probably one transaction entered several times."""
+    run = review_run(spark, base_dir)
+    return near_duplicates.duplicate_groups(run.parsed, near_duplicates.near_duplicate_pairs(run.parsed))

@@ -24,15 +24,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
     )
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names; a private temporary one only when unset."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = tempfile.mkdtemp(prefix="ledgerlens-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for tables and stream state under the session's shared checkpoint folder.
 
     The cluster names its shared folder in ``spark.checkpoint.dir``; only when
     that is unset (a local run) is a private temporary folder taken and set.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
