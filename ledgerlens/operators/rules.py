@@ -175,12 +175,11 @@ def _vat_rate_finding() -> Column:
     gate = F.col("net_ok") & F.col("vat_ok") & n.isNotNull() & v.isNotNull() & (n >= F.lit(1).cast(MONEY))
     at20, at5, at0 = _band(v, n, "0.20"), _band(v, n, "0.05"), _band(v, n, "0")
     code = F.col("code")
-    silent = (
-        at20
-        | (code.isin(ZERO_CODES) & at0)
-        | (code.isin(REDUCED_CODES) & at5)
-        | (code.isin(STANDARD_CODES) & at20)
-    )
+
+    def declared(codes: list[str]) -> Column:
+        return F.coalesce(code.isin(codes), F.lit(False))
+
+    silent = at20 | (declared(ZERO_CODES) & at0) | (declared(REDUCED_CODES) & at5) | (declared(STANDARD_CODES) & at20)
     prompt = at5 | at0
     f = finding(
         "VR021",

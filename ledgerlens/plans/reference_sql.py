@@ -194,8 +194,8 @@ vat AS (
     CASE WHEN b5 OR b0 THEN 'Medium' ELSE 'High' END AS risk_level,
     'ISSUE-VR021-ROW-' || row_index::VARCHAR || '-NET_AMOUNT-VAT_AMOUNT' AS issue_id
   FROM vb
-  WHERE NOT (b20 OR (code IN ('ZR','ZERO','ZERO_RATE','ZERO_RATED','EXEMPT') AND b0)
-             OR (code IN ('RR','REDUCED','REDUCED_RATE','REDUCED_RATED') AND b5))
+  WHERE NOT (b20 OR (coalesce(code IN ('ZR','ZERO','ZERO_RATE','ZERO_RATED','EXEMPT'), false) AND b0)
+             OR (coalesce(code IN ('RR','REDUCED','REDUCED_RATE','REDUCED_RATED'), false) AND b5))
 )
 """
 
