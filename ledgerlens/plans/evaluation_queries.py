@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import evaluation, public_spend, realism
+from ledgerlens.operators import evaluation, injection, public_spend, realism
 from ledgerlens.plans.review_queries import run_status
 from ledgerlens.plans.review_run import review_run
 from ledgerlens.sources import tables
@@ -133,3 +133,21 @@ def public_spend_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """Findings per rule for each adapted published spend file."""
     adapted = public_spend.adapt(tables.read_table(spark, base_dir, tables.PUBLIC_SPEND))
     return public_spend.findings_per_rule(public_spend.as_ledger_lines(adapted))
+
+
+def fault_injection_testbed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fault log of a controlled corruption of the supported sales and purchase ledgers."""
+    run = review_run(spark, base_dir)
+    kinds = run.profile.filter(F.col("source_kind").isin("sales", "purchases")).select("dataset_name", "source_kind")
+    source = run.parsed.join(kinds.select("dataset_name"), "dataset_name", "left_semi")
+    _, log = injection.inject(source)
+    return log.join(kinds, "dataset_name").select(
+        "dataset_name",
+        "record_id",
+        "row_index",
+        "poison_type",
+        "field_changed",
+        "original_value",
+        "new_value",
+        F.col("source_kind").alias("source_type"),
+    )
