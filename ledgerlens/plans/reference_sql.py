@@ -247,7 +247,7 @@ ZERO_AMOUNTS_SQL = _with(
 )
 
 _norm_cells = ", ".join(
-    f"CASE WHEN {c} IS NULL OR {c} = '' OR {c} IN ({', '.join(_q(t) for t in MISSING_TOKENS)}) THEN NULL ELSE {c} END AS k_{c}"
+    f"CASE WHEN {c} IS NULL OR {c} IN ({', '.join(_q(t) for t in MISSING_TOKENS)}) THEN NULL ELSE {c} END AS k_{c}"
     for c in CANONICAL_COLUMNS
 )
 _kcols = ", ".join(f"k_{c}" for c in CANONICAL_COLUMNS)
