@@ -451,3 +451,487 @@ LEDGER_INGEST_SQL = _with(
     + ", ".join(CANONICAL_COLUMNS)
     + ", received_at FROM x"
 )
+
+
+# -- reviewer workflow and summaries ---------------------------------------------------------
+
+_KNOWN_DECISIONS = "'pending','confirmed_issue','corrected','accepted_with_note','false_positive','excluded_from_review_set','escalated'"
+
+_DECISIONS_CTE = f"""
+dk AS (
+  SELECT decision_seq, dataset_name, coalesce(issue_id, finding_id) AS issue_id,
+    CASE WHEN lower({_trim('decision')}) IN ({_KNOWN_DECISIONS}) THEN lower({_trim('decision')}) ELSE 'pending' END AS decision,
+    coalesce({_trim('note')}, '') AS note, coalesce({_trim('evidence_checked')}, '') AS evidence_checked, saved_at
+  FROM review_decisions
+),
+latest AS (
+  SELECT * FROM dk WHERE issue_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY dataset_name, issue_id ORDER BY decision_seq DESC) = 1
+),
+queue AS (
+  SELECT f.*, coalesce(l.decision, 'pending') AS decision, coalesce(l.note, '') AS note,
+         coalesce(l.evidence_checked, '') AS evidence_checked
+  FROM findings f LEFT JOIN latest l USING (dataset_name, issue_id)
+),
+qs AS (
+  SELECT *,
+    CASE decision WHEN 'pending' THEN 'open' WHEN 'confirmed_issue' THEN 'in_review' WHEN 'corrected' THEN 'corrected'
+      WHEN 'accepted_with_note' THEN 'accepted_with_note' WHEN 'false_positive' THEN 'false_positive'
+      WHEN 'excluded_from_review_set' THEN 'excluded' WHEN 'escalated' THEN 'escalated' END AS review_state,
+    CASE decision WHEN 'pending' THEN 'open' WHEN 'confirmed_issue' THEN 'reviewed' WHEN 'corrected' THEN 'corrected'
+      WHEN 'accepted_with_note' THEN 'accepted' WHEN 'false_positive' THEN 'accepted'
+      WHEN 'excluded_from_review_set' THEN 'excluded' WHEN 'escalated' THEN 'escalated' END AS final_record_status
+  FROM queue
+),
+hist AS (
+  SELECT d.*, lag(struct_pack(d.decision, d.note, d.evidence_checked))
+    OVER (PARTITION BY d.dataset_name, d.issue_id ORDER BY d.decision_seq) AS prev
+  FROM dk d JOIN (SELECT DISTINCT dataset_name, issue_id FROM findings) k USING (dataset_name, issue_id)
+),
+history AS (
+  SELECT * FROM hist
+  WHERE struct_pack(decision, note, evidence_checked) IS DISTINCT FROM
+        coalesce(prev, struct_pack(decision := 'pending', note := '', evidence_checked := ''))
+),
+supported AS (SELECT dataset_name FROM fprof WHERE file_status <> 'unsupported'),
+recs AS (SELECT dataset_name, count(*) AS total_records FROM canon GROUP BY 1)
+"""
+
+
+def _wf(body: str) -> str:
+    return _with(_ALL_FINDINGS + ",\n" + _DECISIONS_CTE.strip() + "\n" + body.strip())
+
+
+REVIEW_QUEUE_SQL = _wf(
+    """SELECT dataset_name, issue_id, rule_id, risk_level, row_index, decision, note, evidence_checked, review_state,
+       final_record_status, decision = 'escalated' AS needs_escalation, decision = 'corrected' AS correction_made FROM qs"""
+)
+
+DECISION_LOG_PERSIST_SQL = _wf(
+    """SELECT dataset_name, issue_id, decision_seq, decision, note, evidence_checked,
+  CASE decision WHEN 'pending' THEN 'open' WHEN 'confirmed_issue' THEN 'reviewed' WHEN 'corrected' THEN 'corrected'
+    WHEN 'accepted_with_note' THEN 'accepted' WHEN 'false_positive' THEN 'accepted'
+    WHEN 'excluded_from_review_set' THEN 'excluded' WHEN 'escalated' THEN 'escalated' END AS final_record_status,
+  decision = 'escalated' AS needs_escalation, decision = 'corrected' AS correction_made, saved_at
+FROM history"""
+)
+
+DECISION_SAVE_GATE_SQL = _wf(
+    f""", g AS (
+  SELECT r.decision_seq, r.dataset_name, coalesce(r.issue_id, r.finding_id) AS issue_id,
+    coalesce(lower({_trim('r.decision')}), 'pending') AS decision, r.note, r.evidence_checked,
+    k.issue_id IS NOT NULL AS known
+  FROM review_decisions r LEFT JOIN (SELECT DISTINCT dataset_name, issue_id FROM findings) k
+    ON r.dataset_name = k.dataset_name AND coalesce(r.issue_id, r.finding_id) = k.issue_id
+),
+gr AS (
+  SELECT *, CASE WHEN NOT known THEN 'unknown_issue'
+    WHEN decision <> 'pending' AND (evidence_checked IS NULL OR {_trim('evidence_checked')} = '') THEN 'missing_evidence'
+    WHEN decision <> 'pending' AND (note IS NULL OR {_trim('note')} = '') THEN 'missing_note' END AS reject_reason
+  FROM g
+)
+SELECT decision_seq, dataset_name, issue_id, decision, reject_reason IS NULL AS accepted, reject_reason FROM gr"""
+)
+
+REVIEW_SUMMARY_SQL = _wf(
+    """, q AS (
+  SELECT dataset_name, count(*) AS total_issues, count(DISTINCT record_id) AS with_issues,
+    count(*) FILTER (WHERE review_state IN ('open','in_review','escalated')) AS unresolved,
+    count(*) FILTER (WHERE review_state IN ('open','in_review','escalated') AND risk_level = 'High') AS high_open,
+    count(*) FILTER (WHERE review_state = 'escalated') AS escalated
+  FROM qs GROUP BY 1
+),
+d AS (
+  SELECT dataset_name, count(*) FILTER (WHERE decision = 'corrected') AS corrected,
+    count(*) FILTER (WHERE decision = 'false_positive') AS false_positive,
+    count(*) FILTER (WHERE decision = 'accepted_with_note') AS accepted_with_note,
+    count(*) FILTER (WHERE decision = 'excluded_from_review_set') AS excluded
+  FROM dk GROUP BY 1
+)
+SELECT s.dataset_name, coalesce(r.total_records, 0) AS total_records, coalesce(q.total_issues, 0) AS total_issues,
+  coalesce(q.with_issues, 0) AS records_with_issues,
+  greatest(coalesce(r.total_records, 0) - coalesce(q.with_issues, 0), 0) AS records_without_issues,
+  coalesce(q.unresolved, 0) AS unresolved_issues, coalesce(q.high_open, 0) AS high_risk_open,
+  coalesce(q.escalated, 0) AS escalated_issues, coalesce(d.corrected, 0) AS corrected,
+  coalesce(d.false_positive, 0) AS false_positive, coalesce(d.accepted_with_note, 0) AS accepted_with_note,
+  coalesce(d.excluded, 0) AS excluded,
+  CASE WHEN coalesce(q.total_issues, 0) = 0 THEN 0.0
+       ELSE round_even((q.total_issues - q.unresolved) * 100.0 / q.total_issues, 1) END AS completion_rate,
+  coalesce(q.unresolved, 0) = 0 AND coalesce(q.high_open, 0) = 0 AS is_review_complete
+FROM supported s LEFT JOIN recs r USING (dataset_name) LEFT JOIN q USING (dataset_name) LEFT JOIN d USING (dataset_name)"""
+)
+
+TOP_ISSUE_TYPES_SQL = _wf(
+    """, t AS (
+  SELECT dataset_name, issue_type, count(*) AS finding_count, min((stage, row_index, sub)) AS first_seen
+  FROM findings GROUP BY 1, 2
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY finding_count DESC, first_seen) AS rank FROM t)
+SELECT dataset_name, rank::INTEGER AS rank, 'finding_type_' || rank AS metric, issue_type, finding_count FROM r WHERE rank <= 5"""
+)
+
+TOP_FIELDS_SQL = _wf(
+    """, fl AS (
+  SELECT dataset_name, field_name, (stage, row_index, sub, 0) AS seen FROM findings WHERE field_name IS NOT NULL
+  UNION ALL SELECT dataset_name, 'vat_amount', (stage, row_index, sub, 1) FROM findings WHERE rule_id = 'VR021'
+),
+t AS (SELECT dataset_name, field_name, count(*) AS finding_count, min(seen) AS first_seen FROM fl GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY finding_count DESC, first_seen) AS rank FROM t)
+SELECT dataset_name, rank::INTEGER AS rank, 'field_to_check_' || rank AS metric, field_name, finding_count FROM r WHERE rank <= 3"""
+)
+
+PRIORITY_ITEMS_SQL = _wf(
+    """, r AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY
+    CASE risk_level WHEN 'High' THEN 0 WHEN 'Medium' THEN 1 WHEN 'Low' THEN 2 ELSE 3 END, row_index, stage, row_index, sub) AS rank
+  FROM qs WHERE decision = 'pending'
+)
+SELECT dataset_name, rank::INTEGER AS rank, 'priority_item_' || rank AS metric, issue_id, risk_level, row_index FROM r WHERE rank <= 3"""
+)
+
+_QUEUE_ORDER = """, qo AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY
+    CASE decision WHEN 'pending' THEN 0 WHEN 'escalated' THEN 1 WHEN 'confirmed_issue' THEN 2 WHEN 'corrected' THEN 3
+      WHEN 'accepted_with_note' THEN 4 WHEN 'false_positive' THEN 5 WHEN 'excluded_from_review_set' THEN 6 ELSE 99 END,
+    CASE risk_level WHEN 'High' THEN 0 WHEN 'Medium' THEN 1 WHEN 'Low' THEN 2 ELSE 3 END,
+    CASE status WHEN 'Non-compliant' THEN 0 WHEN 'Potentially non-compliant' THEN 1 WHEN 'Review required' THEN 2 ELSE 99 END,
+    CASE WHEN issue_type IN ('non_numeric_net_amount','non_numeric_vat_amount') THEN 0
+      WHEN issue_type = 'invalid_date_format' THEN 1
+      WHEN issue_type IN ('missing_transaction_date','missing_net_amount','missing_vat_amount') THEN 2
+      WHEN issue_type IN ('inconsistent_totals','conflicting_amount_sign_pattern') THEN 3
+      WHEN issue_type IN ('exact_duplicate_row','duplicate_invoice_reference') THEN 4
+      WHEN issue_type IN ('missing_required_review_field','missing_column') THEN 5
+      WHEN issue_type IN ('missing_counterparty_reference','missing_evidence_reference','missing_transaction_category_support_field') THEN 6
+      WHEN issue_type = 'blank_description' THEN 7
+      WHEN issue_type IN ('unusual_net_amount','negative_or_unusually_low_net_amount','suspicious_zero_value_amount_combination') THEN 8
+      ELSE 99 END,
+    row_index, issue_id) AS queue_position
+  FROM qs
+)"""
+
+QUEUE_ORDER_SQL = _wf(
+    _QUEUE_ORDER + "\nSELECT dataset_name, queue_position, issue_id, decision, risk_level, status, issue_type, row_index FROM qo"
+)
+
+DASHBOARD_KPIS_SQL = _wf(
+    """, k AS (
+  SELECT dataset_name, count(*) AS findings, count(*) FILTER (WHERE decision = 'pending') AS pending,
+    count(*) FILTER (WHERE decision <> 'pending') AS reviewed,
+    count(*) FILTER (WHERE issue_type = 'exact_duplicate_row') AS duplicate_rows,
+    count(*) FILTER (WHERE issue_type IN ('unusual_net_amount','negative_or_unusually_low_net_amount',
+      'suspicious_zero_value_amount_combination')) AS review_signals
+  FROM qs GROUP BY 1
+)
+SELECT s.dataset_name, coalesce(r.total_records, 0) AS rows_loaded, coalesce(k.findings, 0) AS findings,
+  coalesce(k.pending, 0) AS pending, coalesce(k.reviewed, 0) AS reviewed, coalesce(k.duplicate_rows, 0) AS duplicate_rows,
+  coalesce(k.review_signals, 0) AS review_signals
+FROM supported s LEFT JOIN recs r USING (dataset_name) LEFT JOIN k USING (dataset_name)"""
+)
+
+QUEUE_KPIS_SQL = _wf(
+    """, k AS (
+  SELECT dataset_name, count(*) AS issues, count(*) FILTER (WHERE decision = 'pending') AS pending,
+    count(*) FILTER (WHERE decision = 'corrected') AS corrected,
+    count(*) FILTER (WHERE decision = 'accepted_with_note') AS accepted,
+    count(*) FILTER (WHERE decision = 'escalated') AS escalated,
+    count(*) FILTER (WHERE risk_level = 'High' AND decision = 'pending') AS open_high_risk
+  FROM qs GROUP BY 1
+),
+ls AS (SELECT dataset_name, arg_max(saved_at, decision_seq) AS last_saved_at FROM history GROUP BY 1)
+SELECT s.dataset_name, coalesce(k.issues, 0) AS issues, coalesce(k.pending, 0) AS pending,
+  coalesce(k.corrected, 0) AS corrected, coalesce(k.accepted, 0) AS accepted, coalesce(k.escalated, 0) AS escalated,
+  coalesce(k.open_high_risk, 0) AS open_high_risk, ls.last_saved_at
+FROM supported s LEFT JOIN k USING (dataset_name) LEFT JOIN ls USING (dataset_name)"""
+)
+
+REVIEW_STATUS_BUCKETS_SQL = _wf(
+    """, b(bucket, bucket_order, decision) AS (VALUES ('Pending', 1, 'pending'), ('Confirmed issue', 2, 'confirmed_issue'),
+  ('Corrected', 3, 'corrected'), ('Accepted with note', 4, 'accepted_with_note'), ('False positive', 5, 'false_positive'),
+  ('Escalated', 6, 'escalated')),
+c AS (SELECT dataset_name, decision, count(*) AS n FROM qs GROUP BY 1, 2)
+SELECT s.dataset_name, b.bucket, b.bucket_order, coalesce(c.n, 0) AS item_count
+FROM supported s CROSS JOIN b LEFT JOIN c ON c.dataset_name = s.dataset_name AND c.decision = b.decision"""
+)
+
+DECISION_COUNTS_SQL = _wf(
+    """SELECT dataset_name, decision,
+  CASE decision WHEN 'pending' THEN 'Pending' WHEN 'confirmed_issue' THEN 'Confirmed issue' WHEN 'corrected' THEN 'Corrected'
+    WHEN 'accepted_with_note' THEN 'Accepted with note' WHEN 'false_positive' THEN 'False positive'
+    WHEN 'excluded_from_review_set' THEN 'Excluded from review set' WHEN 'escalated' THEN 'Escalated' END AS label,
+  count(*) AS decision_count
+FROM dk GROUP BY 1, 2"""
+)
+
+_PIVOT_TYPES = [
+    "missing_transaction_date", "invalid_date_format", "missing_net_amount", "non_numeric_net_amount",
+    "missing_vat_amount", "non_numeric_vat_amount", "exact_duplicate_row", "duplicate_invoice_reference",
+    "inconsistent_totals", "missing_counterparty_reference", "blank_description", "missing_evidence_reference",
+    "unusual_net_amount", "negative_or_unusually_low_net_amount", "missing_required_review_field",
+    "suspicious_zero_value_amount_combination", "missing_transaction_category_support_field",
+    "conflicting_amount_sign_pattern", "missing_column",
+]
+
+DATASET_ISSUE_PIVOT_SQL = _wf(
+    ", c AS (SELECT dataset_name, count(*) AS total_issues, "
+    + ", ".join(f"count(*) FILTER (WHERE issue_type = '{t}') AS {t}" for t in _PIVOT_TYPES)
+    + " FROM findings GROUP BY 1)\nSELECT s.dataset_name, coalesce(r.total_records, 0) AS rows, coalesce(c.total_issues, 0) AS total_issues, "
+    + ", ".join(f"coalesce(c.{t}, 0) AS {t}" for t in _PIVOT_TYPES)
+    + " FROM supported s LEFT JOIN recs r USING (dataset_name) LEFT JOIN c USING (dataset_name)"
+)
+
+MONTHLY_RULE_TREND_SQL = _wf(
+    """, m AS (
+  SELECT f.dataset_name, f.rule_id, coalesce(strftime(p.date_value, '%Y-%m'), 'unknown') AS month
+  FROM findings f JOIN p ON f.dataset_name = p.dataset_name AND f.row_index = p.row_index WHERE f.row_index >= 0
+)
+SELECT month, rule_id, count(*) AS finding_count, count(DISTINCT dataset_name) AS dataset_count FROM m GROUP BY 1, 2"""
+)
+
+SOURCE_KIND_QUALITY_SQL = _wf(
+    """, l AS (SELECT dataset_name, count(*) AS lines FROM canon WHERE supported GROUP BY 1),
+fc AS (SELECT dataset_name, count(*) AS findings FROM findings WHERE rule_id <> 'VR901' GROUP BY 1),
+k AS (
+  SELECT f.source_kind, count(*) AS files, count(*) FILTER (WHERE f.file_status = 'unsupported') AS unsupported_files,
+    coalesce(sum(l.lines), 0) AS lines, coalesce(sum(fc.findings), 0) AS findings
+  FROM fprof f LEFT JOIN l USING (dataset_name) LEFT JOIN fc USING (dataset_name) GROUP BY 1
+)
+SELECT source_kind, files, unsupported_files, lines::BIGINT AS lines, findings::BIGINT AS findings,
+  CASE WHEN lines > 0 THEN findings * 1000.0 / lines END AS findings_per_1000 FROM k"""
+)
+
+LATE_LINE_REPORT_SQL = _with(
+    """m AS (
+  SELECT dataset_name, received_at AS med FROM (
+    SELECT dataset_name, received_at, row_number() OVER (PARTITION BY dataset_name ORDER BY received_at) - 1 AS pos,
+           count(*) OVER (PARTITION BY dataset_name) AS n FROM canon)
+  WHERE pos = (n - 1) // 2
+)
+SELECT c.line_id, c.dataset_name, c.row_index, c.received_at,
+  (epoch_us(c.received_at) - epoch_us(m.med)) / 3600000000.0 AS delay_hours
+FROM canon c JOIN m USING (dataset_name)
+WHERE (epoch_us(c.received_at) - epoch_us(m.med)) / 3600000000.0 > 24"""
+)
+
+COUNTERPARTY_RISK_ROLLUP_SQL = _wf(
+    f""", fl AS (
+  SELECT dataset_name, row_index, count(*) AS n, count(*) FILTER (WHERE risk_level = 'High') AS hi
+  FROM findings WHERE row_index >= 0 GROUP BY 1, 2
+),
+cl AS (
+  SELECT c.dataset_name, c.row_index, {_trim('c.counterparty_ref')} AS cp, fl.n, fl.hi
+  FROM canon c LEFT JOIN fl USING (dataset_name, row_index)
+  WHERE c.supported AND NOT {_missing('c.counterparty_ref')}
+),
+agg AS (
+  SELECT cp AS counterparty_ref, count(*) AS line_count, count(DISTINCT dataset_name) AS dataset_count,
+    coalesce(sum(n), 0)::BIGINT AS finding_count, coalesce(sum(hi), 0)::BIGINT AS high_risk_findings,
+    count(n) AS flagged_lines
+  FROM cl GROUP BY 1
+)
+SELECT counterparty_ref, line_count, dataset_count, finding_count, high_risk_findings, flagged_lines,
+  flagged_lines / line_count AS flag_rate FROM agg WHERE finding_count > 0"""
+)
+
+DATE_OUTSIDE_PERIOD_SQL = _with(
+    """d AS (
+  SELECT p.dataset_name, p.row_index, p.date_value AS transaction_date,
+    CASE WHEN p.date_value < f.period_start THEN date_diff('day', p.date_value, f.period_start)
+         WHEN p.date_value > f.period_end THEN date_diff('day', f.period_end, p.date_value) END AS days_outside
+  FROM p JOIN fprof f USING (dataset_name)
+  WHERE f.period_start IS NOT NULL AND f.period_end IS NOT NULL AND p.date_value IS NOT NULL
+)
+SELECT dataset_name, row_index, 'VR003' AS rule_id, 'date_outside_period' AS issue_type, transaction_date,
+  days_outside::INTEGER AS days_outside, 'ISSUE-VR003-ROW-' || row_index::VARCHAR || '-DATE' AS issue_id
+FROM d WHERE days_outside IS NOT NULL"""
+)
+
+NEAR_DUPLICATES_SQL = _with(
+    f"""k AS (
+  SELECT dataset_name, row_index, {_trim('date')} AS d, {_trim('counterparty_ref')} AS cp, {_trim('description')} AS ds, net_dec AS v
+  FROM p WHERE NOT m_date AND NOT m_counterparty_ref AND net_ok AND net_dec IS NOT NULL
+)
+SELECT a.dataset_name, a.row_index AS row_index_a, b.row_index AS row_index_b, 'VR010' AS rule_id,
+  abs(a.v - b.v)::DOUBLE AS net_difference
+FROM k a JOIN k b ON a.dataset_name = b.dataset_name AND a.d = b.d AND a.cp = b.cp AND a.ds = b.ds
+  AND a.row_index < b.row_index
+WHERE abs(a.v - b.v) > 0 AND abs(a.v - b.v) <= 0.01"""
+)
+
+# -- scoring ---------------------------------------------------------------------------------
+
+_TESTBED = """, tb AS (SELECT dataset_name FROM fprof WHERE source_kind = 'testbed'),
+inj AS (SELECT DISTINCT dataset_name, row_index FROM fault_log WHERE dataset_name IN (SELECT dataset_name FROM tb)),
+flg AS (SELECT DISTINCT dataset_name, row_index FROM findings WHERE dataset_name IN (SELECT dataset_name FROM tb))"""
+
+DETECTION_QUALITY_SQL = _with(
+    _ALL_FINDINGS
+    + _TESTBED
+    + """,
+per AS (
+  SELECT t.dataset_name,
+    (SELECT count(*) FROM inj i JOIN flg f USING (dataset_name, row_index) WHERE i.dataset_name = t.dataset_name) AS tp,
+    (SELECT count(*) FROM flg f WHERE f.dataset_name = t.dataset_name
+       AND NOT EXISTS (SELECT 1 FROM inj i WHERE i.dataset_name = f.dataset_name AND i.row_index = f.row_index)) AS fp,
+    (SELECT count(*) FROM inj i WHERE i.dataset_name = t.dataset_name
+       AND NOT EXISTS (SELECT 1 FROM flg f WHERE i.dataset_name = f.dataset_name AND i.row_index = f.row_index)) AS fn
+  FROM tb t
+),
+allr AS (SELECT * FROM per UNION ALL SELECT 'ALL', sum(tp)::BIGINT, sum(fp)::BIGINT, sum(fn)::BIGINT FROM per)
+SELECT dataset_name, tp, fp, fn,
+  CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+  CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall
+FROM allr"""
+)
+
+RECALL_BY_FAULT_TYPE_SQL = _with(
+    _ALL_FINDINGS
+    + _TESTBED
+    + f""",
+typed AS (
+  SELECT DISTINCT dataset_name, row_index,
+    CASE WHEN poison_type IS NULL OR {_trim('poison_type')} = '' THEN 'UNKNOWN' ELSE {_trim('poison_type')} END AS poison_type
+  FROM fault_log WHERE dataset_name IN (SELECT dataset_name FROM tb)
+),
+agg AS (
+  SELECT t.poison_type, count(*) AS injected_rows, count(f.row_index) AS detected_rows
+  FROM typed t LEFT JOIN flg f USING (dataset_name, row_index) GROUP BY 1
+),
+r AS (SELECT *, injected_rows - detected_rows AS missed_rows,
+  CASE WHEN injected_rows > 0 THEN detected_rows / injected_rows ELSE 0.0 END AS recall FROM agg)
+SELECT poison_type, injected_rows, detected_rows, missed_rows, recall,
+  row_number() OVER (ORDER BY recall, missed_rows DESC, poison_type)::INTEGER AS sort_order FROM r"""
+)
+
+FAULT_COUNTS_BY_TYPE_SQL = f"""
+SELECT CASE WHEN poison_type IS NULL OR {_trim('poison_type')} = '' THEN 'UNKNOWN' ELSE {_trim('poison_type')} END AS poison_type,
+  source_type, count(*) AS fault_count, count(DISTINCT (dataset_name, row_index)) AS distinct_rows
+FROM fault_log GROUP BY 1, 2
+"""
+
+ASSERTION_EVAL_SQL = _with(
+    _ALL_FINDINGS
+    + """, cs AS (SELECT dataset_name FROM fprof WHERE source_kind = 'case'),
+act AS (
+  SELECT dataset_name, row_index, rule_id, count(*) AS n, min(issue_id) AS first_id, any_value(issue_type) AS t,
+    any_value(status) AS s, any_value(risk_level) AS r
+  FROM findings WHERE dataset_name IN (SELECT dataset_name FROM cs) GROUP BY 1, 2, 3
+),
+ex AS (SELECT * FROM expected_findings WHERE dataset_name IN (SELECT dataset_name FROM cs)),
+er AS (
+  SELECT e.dataset_name, e.assertion_id, e.row_index, e.rule_id,
+    CASE WHEN a.n IS NULL THEN 'missing_expected_issue' WHEN a.n > 1 THEN 'duplicate_actual_issue'
+         WHEN a.t = e.issue_type AND a.s = e.expected_status AND a.r = e.expected_risk THEN 'pass'
+         ELSE 'field_mismatch' END AS result_kind,
+    a.first_id AS actual_issue_id
+  FROM ex e LEFT JOIN act a USING (dataset_name, row_index, rule_id)
+),
+ur AS (
+  SELECT a.dataset_name, NULL::BIGINT AS assertion_id, a.row_index, a.rule_id, 'unexpected_actual_issue' AS result_kind,
+    a.first_id AS actual_issue_id
+  FROM act a
+  WHERE NOT (a.n = 1 AND EXISTS (SELECT 1 FROM ex e WHERE e.dataset_name = a.dataset_name AND e.row_index = a.row_index
+                                  AND e.rule_id = a.rule_id))
+)
+SELECT dataset_name, assertion_id, row_index, rule_id, result_kind, actual_issue_id, result_kind = 'pass' AS passed
+FROM (SELECT * FROM er UNION ALL SELECT * FROM ur)"""
+)
+
+# -- realistic ledger and published spend ---------------------------------------------------------
+
+_RETAIL = f"""
+c AS (
+  SELECT *, lower({_trim('country')}) AS cc, lower(coalesce({_trim('description')}, '')) AS dd FROM retail_lines
+),
+cls AS (
+  SELECT *,
+    CASE WHEN cc IN ('france','germany','spain','belgium','netherlands','portugal') THEN 'zero_rated_export'
+      WHEN dd LIKE '%postage%' THEN 'exempt_proxy'
+      WHEN dd LIKE '%book%' OR dd LIKE '%books%' OR dd LIKE '%cake cases%' OR dd LIKE '%food%' THEN 'zero_rated_goods'
+      WHEN dd LIKE '%energy%' OR dd LIKE '%warmer%' OR dd LIKE '%heating%' THEN 'reduced_rate_goods'
+      ELSE 'standard_rate_goods' END AS vat_treatment
+  FROM c
+),
+cls2 AS (
+  SELECT *,
+    CASE vat_treatment WHEN 'reduced_rate_goods' THEN 0.05 WHEN 'standard_rate_goods' THEN 0.20 ELSE 0.00 END::DECIMAL(4,2) AS rate,
+    CASE vat_treatment WHEN 'zero_rated_export' THEN 'exports_zero' WHEN 'exempt_proxy' THEN 'goods_zero'
+      WHEN 'zero_rated_goods' THEN 'goods_zero' ELSE 'goods_standard' END AS calibration_group,
+    CASE WHEN dd LIKE '%postage%' THEN 'Logistics'
+      WHEN dd LIKE '%cake%' OR dd LIKE '%teacup%' OR dd LIKE '%snack%' THEN 'Hospitality supplies'
+      WHEN dd LIKE '%warmer%' OR dd LIKE '%light%' OR dd LIKE '%lantern%' THEN 'Home goods'
+      WHEN dd LIKE '%jumbo bag%' OR dd LIKE '%holder%' THEN 'Retail goods'
+      WHEN vat_treatment = 'zero_rated_export' THEN 'Export sale' ELSE 'General merchandise' END AS category
+  FROM cls
+)
+"""
+
+VAT_TREATMENT_CLASSIFY_SQL = (
+    "WITH "
+    + _RETAIL.strip()
+    + "\nSELECT retail_line_id, vat_treatment, rate::DOUBLE AS vat_rate, calibration_group, category FROM cls2"
+)
+
+_REALISM = (
+    _RETAIL.strip()
+    + f""",
+kept AS (
+  SELECT *, try_strptime(invoice_date, '%Y-%m-%d %H:%M') AS ts FROM cls2
+  WHERE try_strptime(invoice_date, '%Y-%m-%d %H:%M') IS NOT NULL AND description IS NOT NULL AND invoice_no IS NOT NULL
+    AND unit_price > 0
+),
+cal AS (SELECT DISTINCT ON (month_key, calibration_group) * FROM month_calibration),
+b AS (
+  SELECT k.*, strftime(ts, '%Y-%m') AS month_key,
+    round(abs(quantity)::DECIMAL(12,0) * unit_price::DECIMAL(20,6), 2)::DECIMAL(20,2) *
+      CASE WHEN upper(invoice_no) LIKE 'C%' OR quantity < 0 THEN -1 ELSE 1 END AS base
+  FROM kept k
+),
+m AS (
+  SELECT b.*, coalesce(cal.multiplier, 1.0) AS mult, cal.multiplier IS NOT NULL AS matched, cal.direction_label
+  FROM b LEFT JOIN cal ON cal.month_key = b.month_key AND cal.calibration_group = b.calibration_group
+),
+n AS (SELECT *, round(base * mult::DECIMAL(20,6), 2)::DECIMAL(20,2) AS net FROM m),
+v AS (SELECT *, round(net * rate, 2)::DECIMAL(20,2) AS vat FROM n),
+g AS (SELECT *, round(net + vat, 2)::DECIMAL(20,2) AS gross FROM v)"""
+)
+
+REALISM_VAT_LINES_SQL = (
+    "WITH "
+    + _REALISM
+    + f"""
+SELECT retail_line_id, strftime(ts, '%d/%m/%Y') AS date, invoice_no AS invoice_reference, {_trim('description')} AS description,
+  net::DOUBLE AS net_amount, vat::DOUBLE AS vat_amount, gross::DOUBLE AS gross_amount, rate::DOUBLE AS vat_rate, vat_treatment,
+  country AS counterparty_ref,
+  'DOC-' || CASE WHEN stock_code IS NULL OR {_trim('stock_code')} = '' THEN 'GEN' ELSE {_trim('stock_code')} END || '-' ||
+    upper(substr(sha1({_trim('description')}), 1, 8)) AS document_reference,
+  category, month_key, mult AS direction_multiplier
+FROM g"""
+)
+
+REALISM_SUMMARY_SQL = (
+    "WITH "
+    + _REALISM
+    + """
+SELECT (SELECT count(*) FROM retail_lines) AS input_row_count, count(*) AS output_row_count,
+  count(*) FILTER (WHERE upper(invoice_no) LIKE 'C%') AS cancelled_row_count,
+  count(*) FILTER (WHERE vat_treatment = 'zero_rated_export') AS export_zero_rated_count,
+  count(*) FILTER (WHERE rate = 0.20) AS standard_rated_count, count(*) FILTER (WHERE rate = 0.05) AS reduced_rated_count,
+  count(*) FILTER (WHERE rate = 0 AND vat_treatment <> 'exempt_proxy') AS zero_rated_count,
+  count(*) FILTER (WHERE vat_treatment = 'exempt_proxy') AS exempt_count,
+  coalesce(round(sum(net), 2), 0)::DOUBLE AS total_net_amount, coalesce(round(sum(vat), 2), 0)::DOUBLE AS total_vat_amount,
+  coalesce(round(sum(gross), 2), 0)::DOUBLE AS total_gross_amount, min(month_key) || ' to ' || max(month_key) AS month_range
+FROM g"""
+)
+
+PUBLIC_SPEND_ADAPT_SQL = f"""
+WITH a AS (
+  SELECT *, CASE WHEN feed = 'B' THEN regexp_replace({_trim('amount_text')}, '[£,]', '', 'g') ELSE {_trim('amount_text')} END AS amt
+  FROM public_spend WHERE feed <> 'C' OR coalesce(contains(date_text, '/'), false)
+)
+SELECT spend_id, feed, date_text AS date, description_text AS description,
+  CASE WHEN amt IN ('', 'nan', 'None') THEN NULL
+       WHEN regexp_matches(amt, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN try_cast(amt AS DOUBLE) END AS net_amount,
+  0.0::DOUBLE AS vat_amount,
+  coalesce(CASE WHEN feed = 'C' THEN merchant_category ELSE expense_type END, '') AS category
+FROM a
+"""
