@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cells import is_blank, strip_ws
+from ledgerlens.operators.ordering import ordinal_positions
 
 
 def poison_type(c: Column) -> Column:
@@ -236,9 +237,13 @@ def usefulness_summary(side: DataFrame) -> DataFrame:
 
 def usefulness_task_pack(report: DataFrame, cases: DataFrame) -> DataFrame:
     """Review tasks numbered per case data set in (row, rule, issue) order."""
-    r = report.join(cases, "dataset_name", "left_semi")
-    w = Window.partitionBy("dataset_name").orderBy("row_index", "rule_id", "issue_id")
-    n = F.row_number().over(w)
+    r = ordinal_positions(
+        report.join(cases, "dataset_name", "left_semi"),
+        ["dataset_name"],
+        [F.col("row_index"), F.col("rule_id"), F.col("issue_id")],
+        "task_number",
+    )
+    n = F.col("task_number")
     return r.select(
         "dataset_name",
         F.concat(F.upper("dataset_name"), F.lit("-"), F.format_string("%02d", n)).alias("task_id"),

@@ -32,10 +32,9 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
 
-    The small side is persisted before it is counted, so the size check and
-    the join share one computation of it.
+    The check counts at most ``limit + 1`` rows of ``small``; callers pass
+    small sides that are cheap to read again (checkpointed or read from a
+    table).
     """
-    if not small.is_cached:
-        small = small.persist()
-    side = F.broadcast(small) if small.count() <= limit else small
+    side = F.broadcast(small) if is_small(small, limit) else small
     return big.join(side, on, how)

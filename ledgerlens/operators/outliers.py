@@ -5,11 +5,12 @@ counterparty) with enough lines ("contextual"); each line is judged against
 its counterparty's fences when that group is large enough, else against the
 data set's. Quartiles use linear interpolation between order statistics.
 
-Scale notes: the exact ``percentile`` aggregate is partially aggregated and
-keeps one entry per *distinct* value of a group, not per line, so a hot
-counterparty costs memory in proportion to its distinct amounts. For groups
-beyond that, the ``*_approx`` variants use ``percentile_approx`` (bounded
-sketch per group). The severity cap keeps the top rows per data set with a
+Scale notes: exact quartiles come from a range-partitioned sort of the
+amounts (``ordering.exact_quartiles``): only the four order statistics a
+group needs are picked out, so no task ever holds a whole group, however
+large a data set or counterparty is. The ``*_approx`` variants use
+``percentile_approx`` (a bounded sketch per group) when one pass is preferred
+to a sort. The severity cap keeps the top rows per data set with a
 ``row_number() <= 50`` filter, which Spark plans as a partial per-partition
 top-k before the shuffle (window group limit), so no task ever sorts a whole
 data set's candidates.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.cells import strip_ws
 from ledgerlens.operators.duplicates import _as_findings
 from ledgerlens.operators.joins import join_small
+from ledgerlens.operators.ordering import exact_quartiles
 from ledgerlens.schema import CAP_MAX, CAP_MIN, CAP_SHARE, CONTEXT_MIN_ROWS, IQR_FENCE, ZSCORE_LIMIT
 
 _Q = [0.25, 0.75]
@@ -52,24 +54,24 @@ def _fences(q1: F.Column, q3: F.Column) -> list[F.Column]:
 
 def global_fences(nets: DataFrame) -> DataFrame:
     """Per data set: valid_count, q1, q3, fences, mean and population std of net amounts."""
-    agg = nets.groupBy("dataset_name").agg(
+    moments = nets.groupBy("dataset_name").agg(
         F.count(F.lit(1)).alias("valid_count"),
-        F.percentile("net_value", _Q).alias("q"),
         F.avg("net_value").alias("mean"),
         F.stddev_pop("net_value").alias("std_pop"),
     )
-    return agg.select("dataset_name", "valid_count", *_fences(F.col("q")[0], F.col("q")[1]), "mean", "std_pop")
+    quart = exact_quartiles(nets, ["dataset_name"], "net_value", "row_index").drop("n")
+    return moments.join(quart, "dataset_name").select(
+        "dataset_name", "valid_count", *_fences(F.col("q1"), F.col("q3")), "mean", "std_pop"
+    )
 
 
 def contextual_fences(nets: DataFrame) -> DataFrame:
     """Per (data set, counterparty) with at least four numeric lines: fences of the group."""
-    agg = (
-        nets.filter(F.col("cp_key").isNotNull())
-        .groupBy("dataset_name", "cp_key")
-        .agg(F.count(F.lit(1)).alias("line_count"), F.percentile("net_value", _Q).alias("q"))
-        .filter(F.col("line_count") >= CONTEXT_MIN_ROWS)
+    keyed = nets.filter(F.col("cp_key").isNotNull())
+    quart = exact_quartiles(keyed, ["dataset_name", "cp_key"], "net_value", "row_index")
+    return quart.filter(F.col("n") >= CONTEXT_MIN_ROWS).select(
+        "dataset_name", "cp_key", F.col("n").alias("line_count"), *_fences(F.col("q1"), F.col("q3"))
     )
-    return agg.select("dataset_name", "cp_key", "line_count", *_fences(F.col("q")[0], F.col("q")[1]))
 
 
 # percentile_approx returns input values whose rank error is at most n / accuracy;

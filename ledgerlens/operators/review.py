@@ -8,11 +8,12 @@ ordering); it is found with ``max_by`` in a partially aggregated group-by.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cells import strip_ws
 from ledgerlens.operators.findings import fill_column_name
+from ledgerlens.operators.ordering import previous_in_group
 from ledgerlens.schema import DECISIONS
 
 
@@ -109,11 +110,14 @@ def decision_history(keyed: DataFrame, findings: DataFrame) -> DataFrame:
     """
     known = findings.select("dataset_name", "issue_id")
     rows = keyed.join(known, ["dataset_name", "issue_id"], "left_semi")
-    w = Window.partitionBy("dataset_name", "issue_id").orderBy("decision_seq")
-    prev = F.lag(F.struct("decision", "note", "evidence_checked")).over(w)
-    start = F.struct(F.lit("pending").alias("decision"), F.lit("").alias("note"), F.lit("").alias("evidence_checked"))
-    changed = F.struct("decision", "note", "evidence_checked") != F.coalesce(prev, start)
-    hist = rows.withColumn("changed", changed).filter("changed")
+    state = ["decision", "note", "evidence_checked"]
+    with_prev = previous_in_group(rows, ["dataset_name", "issue_id"], [F.col("decision_seq")], state)
+    changed = (
+        (F.col("decision") != F.coalesce("prev_decision", F.lit("pending")))
+        | (F.col("note") != F.coalesce("prev_note", F.lit("")))
+        | (F.col("evidence_checked") != F.coalesce("prev_evidence_checked", F.lit("")))
+    )
+    hist = with_prev.filter(changed)
     return hist.select(
         "dataset_name",
         "issue_id",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ordering import ordinal_positions
 from ledgerlens.schema import (
     DECISION_RANK,
     ISSUE_TYPE_RANK,
@@ -89,15 +90,12 @@ def priority_items(queue: DataFrame, k: int = 3) -> DataFrame:
 
 
 def queue_order(queue: DataFrame) -> DataFrame:
-    """Queue rows numbered in the reviewer's default order, per data set.
+    """Queue rows numbered 1..n per data set in the reviewer's default order.
 
-    A full numbering of a data set's findings is inherently one ordered
-    sequence per data set; it is computed with a range-partitioned sort
-    (``row_number`` over the data set), which Spark spreads over tasks by
-    sampling the sort keys.
+    The numbering is a range-partitioned sort (``ordinal_positions``), so even
+    the largest data set's queue is spread over many tasks.
     """
-    w = Window.partitionBy("dataset_name").orderBy(*queue_sort_keys())
-    return queue.withColumn("queue_position", F.row_number().over(w).cast("bigint"))
+    return ordinal_positions(queue, ["dataset_name"], queue_sort_keys(), "queue_position")
 
 
 def queue_sort_keys() -> list[Column]:

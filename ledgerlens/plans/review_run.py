@@ -4,8 +4,10 @@ A ``ReviewRun`` holds the DataFrames of a whole review: file mapping,
 canonical lines, parsed lines, optional-column profile, findings of every
 rule, the enriched finding table and the issue report. Each frame is
 declared once and reused by every report built on it; the two frames many
-reports read (the distinct canonical lines and the enriched findings) are
-persisted so they are computed once per run.
+reports read (file profile, distinct canonical lines, optional-column
+profile, fences, enriched findings, review queue) are checkpointed into the
+shared checkpoint folder, so they are computed once per run and later plans
+start from them.
 
 Shuffle map of a full run (S = shuffle):
   lines: S(line_id) collapse of repeated deliveries
@@ -22,11 +24,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import duplicates, findings, ingest, mapping, outliers, review, rules
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import tables
 
 
@@ -39,7 +41,16 @@ class ReviewRun:
         self._persist = persist
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+        """Materialise a frame many reports read, cutting its lineage.
+
+        The frame is written to the session's shared checkpoint folder, so
+        later plans start from it (short plans, no recomputation) and a lost
+        executor re-reads it rather than recomputing the review.
+        """
+        if not self._persist:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint()
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.base_dir, name)
@@ -108,7 +119,7 @@ class ReviewRun:
 
     @cached_property
     def contextual_fences(self) -> DataFrame:
-        return outliers.contextual_fences(self.nets)
+        return self._keep(outliers.contextual_fences(self.nets))
 
     @cached_property
     def fence_outliers(self) -> DataFrame:
