@@ -5,10 +5,11 @@ counterparty) with enough lines ("contextual"); each line is judged against
 its counterparty's fences when that group is large enough, else against the
 data set's. Quartiles use linear interpolation between order statistics.
 
-Scale notes: exact quartiles come from a range-partitioned sort of the
-amounts (``ordering.exact_quartiles``): only the four order statistics a
-group needs are picked out, so no task ever holds a whole group, however
-large a data set or counterparty is. The ``*_approx`` variants use
+Scale notes: exact quartiles (``ordering.exact_quartiles``) use the
+in-memory ``percentile`` aggregate only after the largest group is proven
+small; otherwise they come from a range-partitioned sort of the amounts,
+picking only the four order statistics a group needs, so no task ever holds
+a whole group, however large a data set or counterparty is. The ``*_approx`` variants use
 ``percentile_approx`` (a bounded sketch per group) when one pass is preferred
 to a sort. The severity cap keeps the top rows per data set with a
 ``row_number() <= 50`` filter, which Spark plans as a partial per-partition

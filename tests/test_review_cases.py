@@ -199,3 +199,20 @@ def test_near_duplicates_match_brute_force(spark, ledger):
         assert groups[i] == groups[j]
     for k in range(120, 125):
         assert groups[k] == groups[0]
+
+
+def test_sorted_quartiles_equal_in_memory_quartiles(spark):
+    from ledgerlens.operators.ordering import exact_quartiles, sorted_quartiles
+
+    rng = np.random.default_rng(11)
+    rows = [(f"g{i % 7}", int(i), float(rng.integers(-500, 500)) / 4) for i in range(700)]
+    rows += [("tiny", 10_000, 5.0), ("pair", 10_001, 1.0), ("pair", 10_002, 3.0)]
+    df = spark.createDataFrame(rows, "g string, row_index bigint, v double")
+    a = {r.g: (r.n, r.q1, r.q3) for r in exact_quartiles(df, ["g"], "v", "row_index").collect()}
+    b = {r.g: (r.n, r.q1, r.q3) for r in sorted_quartiles(df, ["g"], "v", "row_index").collect()}
+    assert a.keys() == b.keys()
+    for g in a:
+        assert a[g][0] == b[g][0]
+        assert abs(a[g][1] - b[g][1]) < 1e-9 and abs(a[g][2] - b[g][2]) < 1e-9
+    vals = np.array([r[2] for r in rows if r[0] == "g3"])
+    assert abs(b["g3"][1] - np.percentile(vals, 25)) < 1e-9
