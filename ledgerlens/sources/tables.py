@@ -72,15 +72,3 @@ FAULT_LOG_SCHEMA = StructType(
         StructField("source_type", StringType()),
     ]
 )
-
-
-def read_fault_log_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON fault log written as one array of fault records.
-
-    Blank or null fault types become ``UNKNOWN``.
-    """
-    df = spark.read.schema(FAULT_LOG_SCHEMA).option("multiLine", True).json(path)
-    return df.withColumn(
-        "poison_type",
-        F.coalesce(F.nullif(F.trim("poison_type"), F.lit("")), F.lit("UNKNOWN")),
-    )
