@@ -935,3 +935,15 @@ SELECT spend_id, feed, date_text AS date, description_text AS description,
   coalesce(CASE WHEN feed = 'C' THEN merchant_category ELSE expense_type END, '') AS category
 FROM a
 """
+
+VAT_CODE_RATE_MATRIX_SQL = _with(
+    """b AS (
+  SELECT dataset_name, coalesce(code, '(none)') AS vat_code, abs(net_dec) AS n, abs(vat_dec) AS v FROM p
+  WHERE net_ok AND vat_ok AND net_dec IS NOT NULL AND vat_dec IS NOT NULL AND abs(net_dec) >= 1
+)
+SELECT dataset_name, vat_code,
+  CASE WHEN abs(v - 0.20 * n) <= 0.01 * n THEN '20%' WHEN abs(v - 0.05 * n) <= 0.01 * n THEN '5%'
+       WHEN v <= 0.01 * n THEN '0%' ELSE 'other' END AS observed_band,
+  count(*) AS line_count
+FROM b GROUP BY 1, 2, 3"""
+)

@@ -258,3 +258,27 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of lines that are probably one transaction entered several times."""
     run = review_run(spark, base_dir)
     return near_duplicates.duplicate_groups(run.parsed, near_duplicates.near_duplicate_pairs(run.parsed))
+
+
+def vat_code_rate_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared VAT code against the observed VAT/net band, counted per data set.
+
+    Each line with numeric net (at least 1.00 in size) and VAT falls in one
+    observed band: 20 %, 5 %, 0 % (each within one percentage point) or
+    'other'. Counting lines per (data set, declared code, band) shows
+    systematic miscoding (a code used with the wrong rate) that line-level
+    prompts only show one line at a time.
+    """
+    parsed = review_run(spark, base_dir).parsed
+    n = F.abs(F.col("net_dec"))
+    v = F.abs(F.col("vat_dec"))
+    tol = F.lit("0.01").cast("decimal(4,2)") * n
+
+    def near(rate: str) -> F.Column:
+        return F.abs(v - F.lit(rate).cast("decimal(4,2)") * n) <= tol
+
+    band = F.when(near("0.20"), "20%").when(near("0.05"), "5%").when(near("0"), "0%").otherwise("other")
+    lines = parsed.filter(
+        F.col("net_ok") & F.col("vat_ok") & F.col("net_dec").isNotNull() & F.col("vat_dec").isNotNull() & (n >= 1)
+    ).select("dataset_name", F.coalesce("code", F.lit("(none)")).alias("vat_code"), band.alias("observed_band"))
+    return lines.groupBy("dataset_name", "vat_code", "observed_band").agg(F.count(F.lit(1)).alias("line_count"))
