@@ -108,9 +108,3 @@ def parse_date(c: str | Column) -> Column:
 def vat_code_token(c: str | Column) -> Column:
     """Trimmed upper-case VAT code, blank as null."""
     return F.nullif(F.upper(strip_ws(c)), F.lit(""))
-
-
-def blank_to(c: str | Column, default: str) -> Column:
-    """Trimmed text, or a default when it is null or blank."""
-    t = strip_ws(c)
-    return F.when(col_of(c).isNull() | (t == ""), F.lit(default)).otherwise(t)

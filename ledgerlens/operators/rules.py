@@ -63,7 +63,6 @@ PRESENCE_RULES = [
     ("VR014", "missing_evidence_reference", "document_reference", 60, True),
     ("VR019", "missing_transaction_category_support_field", "category", 70, True),
 ]
-REQUIRED_PRESENCE = {"VR001", "VR004", "VR006", "VR013"}
 OPTIONAL_PRESENCE = {"VR017", "VR012", "VR014", "VR019"}
 LINE_RULES = ["VR001", "VR004", "VR006", "VR013", "VR017", "VR012", "VR014", "VR019",
               "VR002", "VR005", "VR007", "VR021", "VR016", "VR018", "VR011", "VR020"]

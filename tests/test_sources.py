@@ -93,3 +93,16 @@ def test_uploaded_files_are_reviewed(spark, tmp_path):
                    if r.rule_id != "VR015")
     assert ("shop_a", "VR001", 1) in found
     assert ("shop_b", "VR004", 0) in found and ("shop_b", "VR008", 1) in found
+
+
+def test_case_files_and_assertions(spark, tmp_path):
+    # Made-up case files sharing one layout, and made-up golden assertions.
+    write(tmp_path / "alpha_case.csv", "date,description,net_amount,vat_amount,category\n2025-01-01,A,1,0.2,x\n\n2025-01-02,B,2,0.4,y\n")
+    write(tmp_path / "beta_case.csv", "date,description,net_amount,vat_amount,category\n2025-01-03,C,3,0.6,z\n")
+    df = files.read_case_files(spark, str(tmp_path / "*_case.csv"))
+    got = sorted((r.dataset_name, r.row_index, r.description) for r in df.collect())
+    assert got == [("alpha_case", 0, "A"), ("alpha_case", 1, "B"), ("beta_case", 0, "C")]
+    assert files.count_rows(spark, str(tmp_path / "alpha_case.csv")) == 2
+    p = write(tmp_path / "expected.csv", "dataset_name,row_index,rule_id\nalpha_case, 1 ,VR001\nalpha_case,n/a,VR002\n")
+    rows = files.read_expected_assertions(spark, p).collect()
+    assert [r.row_index for r in rows] == [1, None]
