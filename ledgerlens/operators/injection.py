@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cells import is_missing, strip_ws
+from ledgerlens.operators.ordering import ordinal_positions
 from ledgerlens.schema import CANONICAL_COLUMNS, REDUCED_CODES, STANDARD_CODES
 
 # Share of lines given each in-place fault, in hash-range order.
@@ -169,12 +170,12 @@ def inject(parsed: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     # Duplicates: copy chosen clean lines to the end of their data set, half of them with net and gross 0.01 higher.
     dup_pick = lines.filter(F.col("fault").isNull() & (_unit(seed + 6, "dataset_name", "row_index") < DUPLICATE_SHARE))
     tops = lines.groupBy("dataset_name").agg(F.max("row_index").alias("top"))
-    dw = Window.partitionBy("dataset_name").orderBy("row_index")
     shifted = _unit(seed + 7, "dataset_name", "row_index") < 0.5
     cent = F.lit("0.01").cast("decimal(20,2)")
-    dups = dup_pick.join(tops, "dataset_name").select(
+    numbered = ordinal_positions(dup_pick, ["dataset_name"], [F.col("row_index")], "copy_number")
+    dups = numbered.join(tops, "dataset_name").select(
         "dataset_name",
-        (F.col("top") + F.row_number().over(dw)).cast("bigint").alias("row_index"),
+        (F.col("top") + F.col("copy_number")).cast("bigint").alias("row_index"),
         *[
             F.when(shifted, (F.col(c).cast("decimal(20,2)") + cent).cast("string")).otherwise(F.col(c)).alias(c)
             if c in ("net_amount", "gross_amount")

@@ -87,21 +87,26 @@ def calibration_pairs(calibration: DataFrame) -> DataFrame:
     )
 
 
-def realism_lines(retail: DataFrame, calibration: DataFrame) -> DataFrame:
-    """Kept retail lines with signed, calibrated net, VAT and gross in exact decimals."""
+def annotated_lines(retail: DataFrame, calibration: DataFrame) -> DataFrame:
+    """Every retail line with a ``kept`` flag and, for kept lines, its ledger columns.
+
+    A line is kept when its invoice date reads as yyyy-MM-dd HH:mm, it has a
+    description and an invoice number, and its unit price is positive.
+    """
     ts = F.try_to_timestamp(F.col("invoice_date"), F.lit("yyyy-MM-dd HH:mm"))
-    kept = retail.withColumn("invoice_ts", ts).filter(
+    typed = classify(retail.withColumn("invoice_ts", ts))
+    kept = (
         F.col("invoice_ts").isNotNull()
         & F.col("description").isNotNull()
         & F.col("invoice_no").isNotNull()
-        & (F.col("unit_price") > 0)
+        & F.coalesce(F.col("unit_price") > 0, F.lit(False))
     )
-    typed = classify(kept)
     cancelled = F.upper(F.col("invoice_no")).startswith("C") | (F.col("quantity") < 0)
     price = F.col("unit_price").cast("decimal(20,6)")
     base = round2(F.abs(F.col("quantity")).cast("decimal(12,0)") * price)
     typed = typed.select(
         "*",
+        kept.alias("kept"),
         F.when(cancelled, -base).otherwise(base).alias("base"),
         F.date_format("invoice_ts", "yyyy-MM").alias("month_key"),
     )
@@ -122,6 +127,7 @@ def realism_lines(retail: DataFrame, calibration: DataFrame) -> DataFrame:
     )
     return j.select(
         "retail_line_id",
+        "kept",
         F.date_format("invoice_ts", "dd/MM/yyyy").alias("date"),
         F.col("invoice_no").alias("invoice_reference"),
         desc.alias("description"),
@@ -141,6 +147,11 @@ def realism_lines(retail: DataFrame, calibration: DataFrame) -> DataFrame:
     )
 
 
+def realism_lines(retail: DataFrame, calibration: DataFrame) -> DataFrame:
+    """Kept retail lines with signed, calibrated net, VAT and gross in exact decimals."""
+    return annotated_lines(retail, calibration).filter("kept").drop("kept")
+
+
 def realism_output(lines: DataFrame) -> DataFrame:
     """The realistic ledger in its published layout (amounts as doubles)."""
     return lines.select(
@@ -161,24 +172,29 @@ def realism_output(lines: DataFrame) -> DataFrame:
     )
 
 
-def realism_summary(retail: DataFrame, lines: DataFrame) -> DataFrame:
-    agg = lines.agg(
-        F.count(F.lit(1)).alias("output_row_count"),
-        F.count_if(F.upper("invoice_reference").startswith("C")).alias("cancelled_row_count"),
-        F.count_if(F.col("vat_treatment") == "zero_rated_export").alias("export_zero_rated_count"),
-        F.count_if(F.col("rate_dec") == F.lit("0.20").cast(RATE)).alias("standard_rated_count"),
-        F.count_if(F.col("rate_dec") == F.lit("0.05").cast(RATE)).alias("reduced_rated_count"),
-        F.count_if((F.col("rate_dec") == 0) & (F.col("vat_treatment") != "exempt_proxy")).alias("zero_rated_count"),
-        F.count_if(F.col("vat_treatment") == "exempt_proxy").alias("exempt_count"),
-        F.round(F.sum("net_dec"), 2).cast("double").alias("total_net_amount"),
-        F.round(F.sum("vat_dec"), 2).cast("double").alias("total_vat_amount"),
-        F.round(F.sum("gross_dec"), 2).cast("double").alias("total_gross_amount"),
-        F.min("month_key").alias("min_month"),
-        F.max("month_key").alias("max_month"),
+def realism_summary(annotated: DataFrame) -> DataFrame:
+    """One row over all retail lines (``annotated_lines``): counts, exact money totals, month range."""
+    k = F.col("kept")
+
+    def kept_sum(c: str) -> F.Column:
+        return F.round(F.sum(F.when(k, F.col(c))), 2).cast("double")
+
+    agg = annotated.agg(
+        F.count(F.lit(1)).alias("input_row_count"),
+        F.count_if(k).alias("output_row_count"),
+        F.count_if(k & F.upper("invoice_reference").startswith("C")).alias("cancelled_row_count"),
+        F.count_if(k & (F.col("vat_treatment") == "zero_rated_export")).alias("export_zero_rated_count"),
+        F.count_if(k & (F.col("rate_dec") == F.lit("0.20").cast(RATE))).alias("standard_rated_count"),
+        F.count_if(k & (F.col("rate_dec") == F.lit("0.05").cast(RATE))).alias("reduced_rated_count"),
+        F.count_if(k & (F.col("rate_dec") == 0) & (F.col("vat_treatment") != "exempt_proxy")).alias("zero_rated_count"),
+        F.count_if(k & (F.col("vat_treatment") == "exempt_proxy")).alias("exempt_count"),
+        kept_sum("net_dec").alias("total_net_amount"),
+        kept_sum("vat_dec").alias("total_vat_amount"),
+        kept_sum("gross_dec").alias("total_gross_amount"),
+        F.min(F.when(k, F.col("month_key"))).alias("min_month"),
+        F.max(F.when(k, F.col("month_key"))).alias("max_month"),
     )
-    inputs = retail.agg(F.count(F.lit(1)).alias("input_row_count"))
-    one = F.lit(1).alias("one")
-    return inputs.select("*", one).join(agg.select("*", one), "one").select(
+    return agg.select(
         "input_row_count",
         "output_row_count",
         "cancelled_row_count",

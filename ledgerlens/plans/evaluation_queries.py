@@ -116,7 +116,8 @@ def realism_vat_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def realism_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts by treatment and rate, money totals and month range of the realistic ledger."""
     retail = tables.read_table(spark, base_dir, tables.RETAIL_LINES)
-    return realism.realism_summary(retail, _realism_lines(spark, base_dir))
+    cal = tables.read_table(spark, base_dir, tables.MONTH_CALIBRATION)
+    return realism.realism_summary(realism.annotated_lines(retail, cal))
 
 
 def calibration_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

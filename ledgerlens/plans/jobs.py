@@ -137,9 +137,9 @@ def write_realism(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """The realistic VAT ledger, its one-row summary and a metadata record."""
     retail = tables.read_table(spark, tables_dir, tables.RETAIL_LINES)
     cal = tables.read_table(spark, tables_dir, tables.MONTH_CALIBRATION)
-    lines = realism.realism_lines(retail, cal)
-    realism.realism_output(lines).write.mode("overwrite").parquet(os.path.join(out_dir, "realism_ledger"))
-    realism.realism_summary(retail, lines).write.mode("overwrite").json(os.path.join(out_dir, "realism_summary"))
+    annotated = realism.annotated_lines(retail, cal)
+    realism.realism_output(annotated.filter("kept")).write.mode("overwrite").parquet(os.path.join(out_dir, "realism_ledger"))
+    realism.realism_summary(annotated).write.mode("overwrite").json(os.path.join(out_dir, "realism_summary"))
     meta = {
         "source_tables": [tables.RETAIL_LINES, tables.MONTH_CALIBRATION],
         "rounding": "exact decimals, two places, halves away from zero",
