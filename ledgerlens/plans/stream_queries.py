@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans.review_run import review_run
+from ledgerlens.operators import mapping
 from ledgerlens.session import work_dir
 from ledgerlens.sources import tables
 from ledgerlens.streaming import ledger_stream
@@ -23,6 +23,11 @@ def _source(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parque[t]")
 
 
+def _profile_source(spark: SparkSession, base_dir: str):
+    """Reads the file table afresh and maps it, once per micro-batch."""
+    return lambda: mapping.file_profile(tables.read_table(spark, base_dir, tables.LEDGER_FILES))
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -43,7 +48,7 @@ def stream_dedup_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_row_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line-local findings raised continuously as lines arrive."""
     schema = tables.read_table(spark, base_dir, tables.LEDGER_ROWS).schema
-    profile = review_run(spark, base_dir).profile
+    profile = _profile_source(spark, base_dir)
     root = work_dir(spark, "stream-findings")
     out = os.path.join(root, "findings")
     _run(
@@ -57,7 +62,7 @@ def stream_row_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_dataset_finding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running counts of line-local findings per data set and rule."""
     schema = tables.read_table(spark, base_dir, tables.LEDGER_ROWS).schema
-    profile = review_run(spark, base_dir).profile
+    profile = _profile_source(spark, base_dir)
     root = work_dir(spark, "stream-counts")
     out = os.path.join(root, "partials")
     _run(

@@ -9,8 +9,9 @@ nor repeats output.
 * Delivered copies of a line share ``line_id`` and ``received_at``, so
   deduplicating on both with a watermark on ``received_at`` keeps the state
   bounded: a line's key is dropped from state once arrivals have moved past it.
-* Line-level rules need only the line and its file's static mapping, so they
-  run per micro-batch against a broadcast of the (small) file profile.
+* Line-level rules need only the line and its file's mapping, so they run
+  per micro-batch against the (small) file profile, read again for every
+  batch so that files registered while the stream runs are mapped too.
 * Running counts are written as per-batch partial counts; the current totals
   are their sum, so a replayed batch overwrites its own partial only.
 * Decisions are upserted by issue: each batch's latest decision per issue is
@@ -21,6 +22,7 @@ nor repeats output.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +76,9 @@ def start_line_dedup(spark: SparkSession, source: str, schema, out_dir: str, che
     return _start(dedup_lines(read_stream(spark, source, schema)), out_dir, checkpoint)
 
 
+ProfileSource = Callable[[], DataFrame]
+
+
 def line_findings_of_batch(batch: DataFrame, profile: DataFrame) -> DataFrame:
     """Line-local findings of one micro-batch of distinct lines."""
     placed = ingest.place_canonical(batch, profile).filter("supported")
@@ -89,23 +94,27 @@ def line_findings_of_batch(batch: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def start_row_findings(
-    spark: SparkSession, source: str, schema, profile: DataFrame, out_dir: str, checkpoint: str
+    spark: SparkSession, source: str, schema, profile: ProfileSource, out_dir: str, checkpoint: str
 ) -> StreamingQuery:
-    """Append the line-local findings of newly arrived lines to the table at ``out_dir``."""
+    """Append the line-local findings of newly arrived lines to the table at ``out_dir``.
+
+    ``profile`` returns the current file profile; it is called once per micro-batch.
+    """
     lines = dedup_lines(read_stream(spark, source, schema))
-    return _start(lines, out_dir, checkpoint, lambda b: line_findings_of_batch(b, profile))
+    return _start(lines, out_dir, checkpoint, lambda b: line_findings_of_batch(b, profile()))
 
 
 def start_finding_counts(
-    spark: SparkSession, source: str, schema, profile: DataFrame, out_dir: str, checkpoint: str
+    spark: SparkSession, source: str, schema, profile: ProfileSource, out_dir: str, checkpoint: str
 ) -> StreamingQuery:
     """Per micro-batch, write partial counts of findings per (data set, rule) and of lines per data set."""
     lines = dedup_lines(read_stream(spark, source, schema))
 
     def partial(batch: DataFrame) -> DataFrame:
-        supported = ingest.place_canonical(batch, profile).filter("supported")
+        current = profile()
+        supported = ingest.place_canonical(batch, current).filter("supported")
         seen = supported.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("lines_seen"))
-        found = line_findings_of_batch(batch, profile).groupBy("dataset_name", "rule_id").agg(
+        found = line_findings_of_batch(batch, current).groupBy("dataset_name", "rule_id").agg(
             F.count(F.lit(1)).alias("finding_count")
         )
         seen_rows = seen.select("dataset_name", F.lit(None).cast("string").alias("rule_id"), F.lit(0).cast("bigint").alias("finding_count"), "lines_seen")

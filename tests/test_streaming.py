@@ -22,7 +22,9 @@ def test_stream_findings_equal_batch_and_restart_adds_nothing(spark, data_root,
     profile = ReviewRun(spark, base, persist=False).profile
     out, ck = str(tmp_path / "findings"), str(tmp_path / "ck")
     for _ in range(2):
-        q = ledger_stream.start_row_findings(spark, _source(base, tables.LEDGER_ROWS), schema, profile, out, ck)
+        q = ledger_stream.start_row_findings(
+            spark, _source(base, tables.LEDGER_ROWS), schema, lambda: profile, out, ck
+        )
         q.awaitTermination()
         assert q.exception() is None
     got = spark.read.parquet(out)
