@@ -947,3 +947,196 @@ SELECT dataset_name, vat_code,
   count(*) AS line_count
 FROM b GROUP BY 1, 2, 3"""
 )
+
+
+# -- report rows built on the findings -------------------------------------------------------
+
+_CELL = "CASE f.field_name " + " ".join(f"WHEN '{c}' THEN c.{c}" for c in CANONICAL_COLUMNS) + " END"
+
+
+def _fill(col: str) -> str:
+    return f"CASE WHEN f.field_name IS NULL THEN k.{col} ELSE replace(k.{col}, '{{column_name}}', f.field_name) END"
+
+
+_REPORT = f""",
+report AS (
+  SELECT f.dataset_name, f.issue_id, f.rule_id, f.issue_type, f.row_index, f.field_name AS column_name,
+    CASE WHEN f.field_name IS NULL THEN NULL
+         WHEN ({_CELL}) IS NULL OR regexp_matches({_CELL}, '^{_WS}*$') THEN 'blank' ELSE {_CELL} END AS value,
+    f.status, f.risk_level, {_fill('detection_summary')} AS detection_summary, {_fill('why_it_matters')} AS why_it_matters,
+    {_fill('recommended_manual_check')} AS recommended_manual_check, 'open' AS review_state,
+    CASE WHEN f.rule_id = 'VR015' THEN o.net_value END AS observed_value,
+    CASE WHEN f.rule_id = 'VR015' THEN o.lower_bound END AS lower_bound,
+    CASE WHEN f.rule_id = 'VR015' THEN o.upper_bound END AS upper_bound,
+    f.stage, f.sub
+  FROM findings f JOIN canon c ON c.dataset_name = f.dataset_name AND c.row_index = f.row_index
+  LEFT JOIN rule_catalogue k ON k.rule_id = f.rule_id
+  LEFT JOIN kept o ON f.rule_id = 'VR015' AND o.dataset_name = f.dataset_name AND o.row_index = f.row_index
+)"""
+
+ISSUE_REPORT_SQL = _with(
+    _ALL_FINDINGS
+    + _REPORT
+    + """
+SELECT dataset_name, issue_id, rule_id, issue_type, row_index, column_name, value, status, risk_level, detection_summary,
+  why_it_matters, recommended_manual_check, review_state, observed_value, lower_bound, upper_bound FROM report"""
+)
+
+FIELD_FOCUS_COUNTS_SQL = _with(
+    _ALL_FINDINGS
+    + _REPORT
+    + """,
+m AS (
+  SELECT dataset_name, column_name AS field_name FROM report WHERE column_name IS NOT NULL
+  UNION ALL SELECT dataset_name, 'net_amount' FROM report WHERE rule_id = 'VR015'
+),
+c AS (SELECT dataset_name, field_name, count(*) AS mention_count FROM m GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY mention_count DESC, field_name) AS rank FROM c)
+SELECT dataset_name, rank::INTEGER AS rank, field_name, mention_count FROM r WHERE rank <= 8"""
+)
+
+TOP_UNUSUAL_AMOUNTS_SQL = _with(
+    _ALL_FINDINGS
+    + """,
+s AS (
+  SELECT f.dataset_name, f.issue_id, f.issue_type, p.net_value FROM findings f
+  JOIN p ON p.dataset_name = f.dataset_name AND p.row_index = f.row_index
+  WHERE f.issue_type IN ('unusual_net_amount','negative_or_unusually_low_net_amount','suspicious_zero_value_amount_combination')
+    AND p.net_ok AND p.net_value IS NOT NULL
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY net_value DESC, issue_id) AS rank FROM s)
+SELECT dataset_name, rank::INTEGER AS rank, issue_id, issue_type, net_value FROM r WHERE rank <= 6"""
+)
+
+NEIGHBOUR_ROWS_SQL = _with(
+    _ALL_FINDINGS
+    + """,
+o AS (SELECT f.dataset_name, f.issue_id, d.off AS "offset", f.row_index + d.off AS row_index
+      FROM findings f, (VALUES (-1), (0), (1)) d(off) WHERE f.row_index >= 0)
+SELECT o.dataset_name, o.issue_id, o."offset"::INTEGER AS "offset", o.row_index, """
+    + ", ".join(f"c.{c}" for c in CANONICAL_COLUMNS)
+    + """
+FROM o JOIN canon c ON c.dataset_name = o.dataset_name AND c.row_index = o.row_index"""
+)
+
+MISSED_CASES_SQL = _with(
+    _ALL_FINDINGS
+    + _TESTBED
+    + f"""
+SELECT l.fault_id, l.dataset_name, l.row_index,
+  CASE WHEN l.poison_type IS NULL OR {_trim('l.poison_type')} = '' THEN 'UNKNOWN' ELSE {_trim('l.poison_type')} END AS poison_type,
+  concat_ws(' | ', coalesce(l.record_id, ''),
+    CASE WHEN l.poison_type IS NULL OR {_trim('l.poison_type')} = '' THEN 'UNKNOWN' ELSE {_trim('l.poison_type')} END,
+    coalesce(l.field_changed, ''), coalesce(l.original_value, ''), coalesce(l.new_value, '')) AS line
+FROM fault_log l
+WHERE l.dataset_name IN (SELECT dataset_name FROM tb)
+  AND NOT EXISTS (SELECT 1 FROM flg f WHERE f.dataset_name = l.dataset_name AND f.row_index = l.row_index)"""
+)
+
+_CASES = """,
+cs AS (SELECT dataset_name FROM fprof WHERE source_kind = 'case'),
+side AS (
+  SELECT r.dataset_name, r.issue_id, 'row ' || r.row_index AS baseline_row_label, r.issue_type AS baseline_error,
+    r.column_name AS baseline_field, r.detection_summary, r.why_it_matters, r.recommended_manual_check, r.risk_level,
+    r.row_index, r.rule_id
+  FROM report r WHERE r.dataset_name IN (SELECT dataset_name FROM cs)
+),
+useful AS (
+  SELECT *,
+    (CASE WHEN baseline_row_label IS NULL OR trim(baseline_row_label) = '' THEN 0 ELSE 1 END
+     + CASE WHEN baseline_error IS NULL OR trim(baseline_error) = '' THEN 0 ELSE 1 END
+     + CASE WHEN baseline_field IS NULL OR trim(baseline_field) = '' THEN 0 ELSE 1 END) AS b,
+    (CASE WHEN detection_summary IS NULL OR trim(detection_summary) = '' THEN 0 ELSE 1 END
+     + CASE WHEN why_it_matters IS NULL OR trim(why_it_matters) = '' THEN 0 ELSE 1 END
+     + CASE WHEN recommended_manual_check IS NULL OR trim(recommended_manual_check) = '' THEN 0 ELSE 1 END
+     + CASE WHEN risk_level IS NULL OR trim(risk_level) = '' THEN 0 ELSE 1 END
+     + CASE WHEN issue_id IS NULL OR trim(issue_id) = '' THEN 0 ELSE 1 END) AS e
+  FROM side
+)"""
+
+USEFULNESS_SIDE_BY_SIDE_SQL = _with(
+    _ALL_FINDINGS
+    + _REPORT
+    + _CASES
+    + """
+SELECT dataset_name, issue_id, baseline_row_label, baseline_error, baseline_field, detection_summary, why_it_matters,
+  recommended_manual_check, risk_level, b::INTEGER AS baseline_features, (b + e)::INTEGER AS enhanced_features,
+  e::INTEGER AS feature_gap FROM useful"""
+)
+
+USEFULNESS_SUMMARY_SQL = _with(
+    _ALL_FINDINGS
+    + _REPORT
+    + _CASES
+    + """
+SELECT dataset_name, count(*) AS items, count(*) FILTER (WHERE e > 0) AS enhanced_better, avg(e) AS mean_gap,
+  count(*) FILTER (WHERE e > 0) / count(*) AS enhanced_rate,
+  CASE WHEN count(*) FILTER (WHERE e > 0) = count(*) THEN 'enhanced' ELSE 'mixed' END AS verdict
+FROM useful GROUP BY 1"""
+)
+
+USEFULNESS_TASK_PACK_SQL = _with(
+    _ALL_FINDINGS
+    + _REPORT
+    + _CASES
+    + """,
+n AS (SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY row_index, rule_id, issue_id) AS k FROM side)
+SELECT dataset_name, upper(dataset_name) || '-' || lpad(k::VARCHAR, greatest(2, length(k::VARCHAR))::INTEGER, '0') AS task_id, issue_id,
+  'row ' || row_index || ' | ' || issue_type_text || ' | ' || coalesce(baseline_field, '') AS short_error
+FROM (SELECT *, baseline_error AS issue_type_text FROM n)"""
+)
+
+ASSERTION_SUMMARY_SQL = (
+    ASSERTION_EVAL_SQL.rsplit("SELECT dataset_name, assertion_id", 1)[0].rstrip()
+    + """,
+ev AS (SELECT * FROM er UNION ALL SELECT * FROM ur),
+lc AS (SELECT dataset_name, count(*) AS line_count FROM canon GROUP BY 1),
+fc AS (SELECT dataset_name, count(*) AS finding_count FROM findings GROUP BY 1),
+st AS (
+  SELECT f.dataset_name, CASE WHEN f.file_status = 'unsupported' THEN 'unsupported_input'
+    WHEN coalesce(fc.finding_count, 0) > 0 THEN 'stopped_after_reporting' ELSE 'completed' END AS run_status
+  FROM fprof f LEFT JOIN fc USING (dataset_name)
+),
+agg AS (
+  SELECT dataset_name, count(assertion_id) AS total_assertions, count(*) FILTER (WHERE result_kind = 'pass') AS passed,
+    count(*) FILTER (WHERE result_kind = 'missing_expected_issue') AS missing_expected,
+    count(*) FILTER (WHERE result_kind = 'duplicate_actual_issue') AS duplicate_actual,
+    count(*) FILTER (WHERE result_kind = 'field_mismatch') AS field_mismatch,
+    count(*) FILTER (WHERE result_kind = 'unexpected_actual_issue') AS unexpected_actual
+  FROM ev GROUP BY 1
+)
+SELECT c.dataset_name, coalesce(a.total_assertions, 0) AS total_assertions, coalesce(a.passed, 0) AS passed,
+  coalesce(a.total_assertions, 0) - coalesce(a.passed, 0) AS failed, coalesce(a.missing_expected, 0) AS missing_expected,
+  coalesce(a.duplicate_actual, 0) AS duplicate_actual, coalesce(a.field_mismatch, 0) AS field_mismatch,
+  coalesce(a.unexpected_actual, 0) AS unexpected_actual,
+  CASE WHEN coalesce(a.total_assertions, 0) > 0 THEN a.passed / a.total_assertions ELSE 0.0 END AS exact_match_rate,
+  st.run_status
+FROM cs c LEFT JOIN agg a USING (dataset_name) LEFT JOIN st USING (dataset_name)"""
+)
+
+CALIBRATION_COVERAGE_SQL = (
+    "WITH "
+    + _REALISM
+    + """
+SELECT month_key, calibration_group, count(*) AS line_count, any_value(mult) AS multiplier, any_value(matched) AS matched,
+  any_value(direction_label) AS direction_label
+FROM g GROUP BY 1, 2"""
+)
+
+_TYPE_RANK = """,
+tt AS (SELECT dataset_name, issue_type, count(*) AS n, min((stage, row_index, sub)) AS first_seen FROM findings GROUP BY 1, 2),
+tr AS (SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY n DESC, first_seen) AS type_rank FROM tt)"""
+
+REPRESENTATIVE_FINDINGS_SQL = _with(
+    _ALL_FINDINGS
+    + _REPORT
+    + _TYPE_RANK
+    + """,
+fr AS (SELECT r.*, row_number() OVER (PARTITION BY r.dataset_name, r.issue_type ORDER BY r.stage, r.row_index, r.sub) AS rn FROM report r),
+pk AS (
+  SELECT fr.*, t.type_rank, row_number() OVER (PARTITION BY fr.dataset_name ORDER BY t.type_rank, fr.rn) AS pick_order
+  FROM fr JOIN tr t USING (dataset_name, issue_type) WHERE fr.rn <= 2
+)
+SELECT dataset_name, pick_order::INTEGER AS pick_order, issue_id, issue_type, row_index, column_name,
+  coalesce(value, observed_value::VARCHAR) AS value FROM pk WHERE pick_order <= 5"""
+)

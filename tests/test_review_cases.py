@@ -216,3 +216,29 @@ def test_sorted_quartiles_equal_in_memory_quartiles(spark):
         assert abs(a[g][1] - b[g][1]) < 1e-9 and abs(a[g][2] - b[g][2]) < 1e-9
     vals = np.array([r[2] for r in rows if r[0] == "g3"])
     assert abs(b["g3"][1] - np.percentile(vals, 25)) < 1e-9
+
+
+def test_approximate_quartiles_hold_their_rank_guarantee(spark, data_root):
+    import os
+
+    base = os.path.join(data_root, "sf0.01")
+    run = ReviewRun(spark, base, persist=False)
+    nets = sorted(r.net_value for r in run.nets.collect())
+    n = len(nets)
+    row = rq.iqr_global_approx(spark, base).collect()[0]
+    assert row.valid_count == n
+    for q, p in ((row.q1, 0.25), (row.q3, 0.75)):
+        exact_rank = p * (n - 1)
+        ranks = [i for i, v in enumerate(nets) if v == q]
+        assert ranks, "an approximate quartile must be one of the values"
+        assert min(abs(r - exact_rank) for r in ranks) <= 0.001 * n
+    by_group = {}
+    for r in run.nets.filter(F.col("cp_key").isNotNull()).collect():
+        by_group.setdefault((r.dataset_name, r.cp_key), []).append(r.net_value)
+    for g in rq.iqr_contextual_approx(spark, base).collect():
+        vals = sorted(by_group[(g.dataset_name, g.counterparty_ref)])
+        assert g.line_count == len(vals) >= 4
+        for q, p in ((g.q1, 0.25), (g.q3, 0.75)):
+            exact_rank = p * (len(vals) - 1)
+            ranks = [i for i, v in enumerate(vals) if v == q]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1.0, 0.001 * len(vals))
