@@ -1140,3 +1140,115 @@ pk AS (
 SELECT dataset_name, pick_order::INTEGER AS pick_order, issue_id, issue_type, row_index, column_name,
   coalesce(value, observed_value::VARCHAR) AS value FROM pk WHERE pick_order <= 5"""
 )
+
+
+# -- overview, highlights and look-ups (default parameters) ---------------------------------
+
+OVERVIEW_FACTS_SQL = _wf(
+    _TYPE_RANK
+    + """,
+q AS (
+  SELECT dataset_name, count(*) AS total_issues,
+    count(*) FILTER (WHERE review_state IN ('open','in_review','escalated')) AS unresolved_issues FROM qs GROUP BY 1
+),
+firsts AS (SELECT dataset_name, issue_type, arg_min(issue_id, (stage, row_index, sub)) AS first_issue_id,
+  arg_min(row_index, (stage, row_index, sub)) AS first_row_index FROM findings GROUP BY 1, 2)
+SELECT t.dataset_name, coalesce(r.total_records, 0) AS total_records, q.total_issues, q.unresolved_issues,
+  t.issue_type AS top_issue_type, t.n AS top_issue_count, f.first_issue_id, f.first_row_index
+FROM tr t JOIN firsts f USING (dataset_name, issue_type) JOIN q USING (dataset_name) LEFT JOIN recs r USING (dataset_name)
+WHERE t.type_rank = 1"""
+)
+
+HIGHLIGHTS_SQL = _with(
+    _ALL_FINDINGS
+    + _REPORT.rstrip()
+    + ",\n"
+    + _DECISIONS_CTE.strip()
+    + _TYPE_RANK
+    + """,
+m AS (
+  SELECT dataset_name, column_name AS field_name FROM report WHERE column_name IS NOT NULL
+  UNION ALL SELECT dataset_name, 'net_amount' FROM report WHERE rule_id = 'VR015'
+),
+mc AS (SELECT dataset_name, field_name, count(*) AS c FROM m GROUP BY 1, 2),
+mf AS (SELECT dataset_name, arg_min(field_name, (-c, field_name)) AS most_affected_field FROM mc GROUP BY 1),
+pend AS (SELECT dataset_name, count(*) FILTER (WHERE decision = 'pending') AS pending FROM qs GROUP BY 1),
+ls AS (SELECT dataset_name, arg_max(saved_at, decision_seq) AS last_saved_at FROM history GROUP BY 1)
+SELECT t.dataset_name, t.issue_type AS largest_driver, t.n AS driver_count, mf.most_affected_field,
+  coalesce(pend.pending, 0) AS pending, ls.last_saved_at
+FROM tr t LEFT JOIN mf USING (dataset_name) LEFT JOIN pend USING (dataset_name) LEFT JOIN ls USING (dataset_name)
+WHERE t.type_rank = 1"""
+)
+
+EVALUATION_OVERVIEW_SQL = (
+    "WITH a AS ("
+    + ASSERTION_SUMMARY_SQL.strip()
+    + "), u AS ("
+    + USEFULNESS_SUMMARY_SQL.strip()
+    + """)
+SELECT 'assertions' AS track, dataset_name, total_assertions, passed, exact_match_rate,
+  NULL::BIGINT AS items, NULL::BIGINT AS enhanced_better, NULL::DOUBLE AS mean_gap FROM a
+UNION ALL
+SELECT 'usefulness', dataset_name, NULL, NULL, NULL, items, enhanced_better, mean_gap FROM u"""
+)
+
+QUEUE_TYPE_FILTER_SQL = _with(
+    _ALL_FINDINGS
+    + _REPORT.rstrip()
+    + ",\n"
+    + _DECISIONS_CTE.strip()
+    + _QUEUE_ORDER
+    + """
+SELECT q.dataset_name, q.queue_position, q.issue_id, q.decision, q.issue_type
+FROM qo q JOIN report r USING (dataset_name, issue_id)
+WHERE q.decision = 'pending'
+  AND q.issue_type IN ('missing_transaction_date','missing_net_amount','missing_vat_amount','missing_required_review_field')
+  AND regexp_matches(lower(concat_ws(' ', q.issue_id, r.detection_summary, q.row_index::VARCHAR, q.issue_type)), 'date')"""
+)
+
+FINDING_LOOKUP_SQL = _wf(
+    """, first AS (SELECT min(dataset_name) AS dataset_name FROM qs),
+pick AS (SELECT q.dataset_name, min(q.issue_id) AS issue_id FROM qs q JOIN first USING (dataset_name) GROUP BY 1)
+SELECT q.dataset_name, q.issue_id, q.decision, q.review_state, q.risk_level, q.row_index, true AS found
+FROM qs q JOIN pick USING (dataset_name, issue_id)"""
+)
+
+DUPLICATE_GROUP_LOOKUP_SQL = _wf(
+    """, d AS (SELECT dataset_name, min(row_index) AS row_index FROM findings WHERE rule_id = 'VR008' GROUP BY 1),
+chosen AS (SELECT * FROM d ORDER BY dataset_name LIMIT 1),
+t AS (SELECT c.* FROM canon c JOIN chosen USING (dataset_name, row_index))
+SELECT c.dataset_name, c.row_index, c.line_id FROM canon c JOIN t ON c.dataset_name = t.dataset_name AND """
+    + " AND ".join(f"c.{col} = t.{col}" for col in CANONICAL_COLUMNS)
+)
+
+
+# -- final results of the streaming jobs (the same answer as a batch run) -------------------
+
+STREAM_DEDUP_LINES_SQL = """
+SELECT DISTINCT ON (line_id) line_id, dataset_name, row_index, date, net_amount, vat_amount, received_at
+FROM ledger_rows ORDER BY line_id
+"""
+
+STREAM_ROW_FINDINGS_SQL = _with(
+    _ALL_FINDINGS
+    + """
+SELECT dataset_name, issue_id, rule_id, issue_type, row_index FROM findings
+WHERE rule_id IN ('VR001','VR004','VR006','VR013','VR002','VR005','VR007','VR021','VR016','VR018')"""
+)
+
+STREAM_DATASET_FINDING_COUNTS_SQL = _with(
+    _ALL_FINDINGS
+    + """,
+seen AS (SELECT dataset_name, count(*) AS lines_seen FROM canon WHERE supported GROUP BY 1)
+SELECT f.dataset_name, f.rule_id, count(*) AS finding_count, any_value(s.lines_seen) AS lines_seen
+FROM findings f JOIN seen s USING (dataset_name)
+WHERE f.rule_id IN ('VR001','VR004','VR006','VR013','VR002','VR005','VR007','VR021','VR016','VR018')
+GROUP BY 1, 2"""
+)
+
+STREAM_LATEST_DECISIONS_SQL = (
+    "WITH "
+    + _DECISIONS_CTE.strip().split("queue AS (")[0].rstrip().rstrip(",")
+    + """
+SELECT dataset_name, issue_id, decision_seq, decision, note, evidence_checked, saved_at FROM latest"""
+)
