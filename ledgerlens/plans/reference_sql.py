@@ -1252,3 +1252,44 @@ STREAM_LATEST_DECISIONS_SQL = (
     + """
 SELECT dataset_name, issue_id, decision_seq, decision, note, evidence_checked, saved_at FROM latest"""
 )
+
+
+# -- published spend reviewed as ledgers ------------------------------------------------------
+
+_PUBLIC_CANON = f"""
+adapted AS (
+  SELECT *, CASE WHEN feed = 'B' THEN regexp_replace({_trim('amount_text')}, '[£,]', '', 'g') ELSE {_trim('amount_text')} END AS amt
+  FROM public_spend WHERE feed <> 'C' OR coalesce(contains(date_text, '/'), false)
+),
+adapted2 AS (
+  SELECT *, CASE WHEN amt IN ('', 'nan', 'None') THEN NULL
+    WHEN regexp_matches(amt, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN try_cast(amt AS DOUBLE) END AS net
+  FROM adapted
+),
+canon AS (
+  SELECT spend_id AS line_id, file_name AS dataset_name,
+    (row_number() OVER (PARTITION BY file_name ORDER BY spend_id) - 1) AS row_index,
+    date_text AS date, '' AS invoice_reference, description_text AS description,
+    net::DECIMAL(20,2)::VARCHAR AS net_amount, '0.00' AS vat_amount, '' AS vat_code, '' AS gross_amount,
+    '' AS counterparty_ref, '' AS document_reference, '' AS category, NULL::TIMESTAMP AS received_at, true AS supported
+  FROM adapted2
+),"""
+
+
+def _public_base() -> str:
+    base = REVIEW_BASE_CTE
+    start = base.index("\ndl AS (") + 1
+    end = base.index("\np AS (") + 1
+    return base[:start] + _PUBLIC_CANON.strip() + "\n" + base[end:]
+
+
+PUBLIC_SPEND_REVIEW_SQL = (
+    "WITH "
+    + _public_base().strip()
+    + ",\n"
+    + _ALL_FINDINGS.strip()
+    + """,
+sizes AS (SELECT dataset_name, count(*) AS rows FROM canon GROUP BY 1)
+SELECT f.dataset_name AS file_name, f.rule_id, count(*) AS finding_count, any_value(s.rows) AS rows
+FROM findings f JOIN sizes s USING (dataset_name) GROUP BY 1, 2"""
+)
