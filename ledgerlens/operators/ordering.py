@@ -29,6 +29,12 @@ from ledgerlens.operators.joins import join_small
 from ledgerlens.session import checkpoint_root
 
 
+def _shuffle_partitions(spark) -> int:
+    """The session's shuffle partition count, or 200 when it is not a plain number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
+
+
 def ordinal_positions(
     df: DataFrame,
     group_cols: list[str],
@@ -38,7 +44,7 @@ def ordinal_positions(
 ) -> DataFrame:
     """``df`` with a 1-based ``name`` column: the row's place in its group under ``order``."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _shuffle_partitions(spark)
     keys = [F.col(c) for c in group_cols] + list(order)
     tagged = (
         df.repartitionByRange(n, *keys)
