@@ -1293,3 +1293,16 @@ sizes AS (SELECT dataset_name, count(*) AS rows FROM canon GROUP BY 1)
 SELECT f.dataset_name AS file_name, f.rule_id, count(*) AS finding_count, any_value(s.rows) AS rows
 FROM findings f JOIN sizes s USING (dataset_name) GROUP BY 1, 2"""
 )
+
+PERIOD_COVERAGE_SQL = _with(
+    """x AS (
+  SELECT p.dataset_name, f.period_start, f.period_end, p.date_value FROM p JOIN fprof f USING (dataset_name)
+  WHERE f.period_start IS NOT NULL AND f.period_end IS NOT NULL
+)
+SELECT dataset_name, period_start, period_end, count(*) AS lines, count(date_value) AS dated_lines,
+  count(*) FILTER (WHERE date_value BETWEEN period_start AND period_end) AS inside_period,
+  CASE WHEN count(date_value) > 0
+       THEN count(*) FILTER (WHERE date_value BETWEEN period_start AND period_end) / count(date_value) END AS inside_share,
+  min(date_value) AS earliest_date, max(date_value) AS latest_date
+FROM x GROUP BY 1, 2, 3"""
+)

@@ -282,3 +282,39 @@ def vat_code_rate_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("net_ok") & F.col("vat_ok") & F.col("net_dec").isNotNull() & F.col("vat_dec").isNotNull() & (n >= 1)
     ).select("dataset_name", F.coalesce("code", F.lit("(none)")).alias("vat_code"), band.alias("observed_band"))
     return lines.groupBy("dataset_name", "vat_code", "observed_band").agg(F.count(F.lit(1)).alias("line_count"))
+
+
+def period_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each file's lines fit the VAT period it claims to cover.
+
+    One row per supported data set whose file names both period ends: lines,
+    lines with a valid date, those inside the period, the share inside (of the
+    dated lines, null when none is dated), and the earliest and latest date.
+    A file whose lines mostly fall outside its period was probably labelled
+    with the wrong quarter.
+    """
+    run = review_run(spark, base_dir)
+    periods = run.profile.filter(
+        F.col("supported") & F.col("period_start").isNotNull() & F.col("period_end").isNotNull()
+    ).select("dataset_name", "period_start", "period_end")
+    d = F.col("date_value")
+    inside = (d >= F.col("period_start")) & (d <= F.col("period_end"))
+    lines = run.parsed.select("dataset_name", "date_value").join(periods, "dataset_name")
+    agg = lines.groupBy("dataset_name", "period_start", "period_end").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("date_value").alias("dated_lines"),
+        F.count_if(inside).alias("inside_period"),
+        F.min("date_value").alias("earliest_date"),
+        F.max("date_value").alias("latest_date"),
+    )
+    return agg.select(
+        "dataset_name",
+        "period_start",
+        "period_end",
+        "lines",
+        "dated_lines",
+        "inside_period",
+        F.when(F.col("dated_lines") > 0, F.col("inside_period") / F.col("dated_lines")).alias("inside_share"),
+        "earliest_date",
+        "latest_date",
+    )
