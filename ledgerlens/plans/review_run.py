@@ -35,10 +35,22 @@ from ledgerlens.sources import tables
 class ReviewRun:
     """Frames of one review over ``base_dir`` (a folder holding the input tables)."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, persist: bool = True):
+    def __init__(self, spark: SparkSession, base_dir: str | None, persist: bool = True):
         self.spark = spark
         self.base_dir = base_dir
         self._persist = persist
+        self._frames: dict[str, DataFrame] = {}
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, persist: bool = False, **frames: DataFrame) -> ReviewRun:
+        """A review over DataFrames already at hand, given by table name.
+
+        ``ledger_rows``, ``ledger_files`` and ``rule_catalogue`` are needed for
+        findings; ``review_decisions`` for the queue and history.
+        """
+        run = cls(spark, None, persist)
+        run._frames = dict(frames)
+        return run
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialise a frame many reports read, cutting its lineage.
@@ -53,6 +65,10 @@ class ReviewRun:
         return df.checkpoint()
 
     def table(self, name: str) -> DataFrame:
+        if name in self._frames:
+            return self._frames[name]
+        if self.base_dir is None:
+            raise ValueError(f"no {name} frame was given to this review")
         return tables.read_table(self.spark, self.base_dir, name)
 
     # -- inputs -------------------------------------------------------------

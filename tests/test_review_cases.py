@@ -242,3 +242,28 @@ def test_approximate_quartiles_hold_their_rank_guarantee(spark, data_root):
             exact_rank = p * (len(vals) - 1)
             ranks = [i for i, v in enumerate(vals) if v == q]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1.0, 0.001 * len(vals))
+
+
+def test_review_over_frames_at_hand(spark, data_root):
+    import datetime as dt
+    import os
+
+    from tests.conftest import FILE_SCHEMA, ROW_SCHEMA
+
+    # Made-up ledger lines given as DataFrames rather than a folder of tables.
+    rows = spark.createDataFrame(
+        [
+            (1, "mem", 0, "2025-01-01", None, "a", "10", "2", None, None, None, None, None, dt.datetime(2025, 1, 1)),
+            (2, "mem", 1, "31/02/2025", None, "b", "-4", "x", None, None, None, None, None, dt.datetime(2025, 1, 1)),
+        ],
+        ROW_SCHEMA,
+    )
+    files = spark.createDataFrame(
+        [(1, "mem", "sales", "mem.csv", "utf-8", ["date", "description", "net_amount", "vat_amount"], None, None,
+          dt.datetime(2025, 1, 1))],
+        FILE_SCHEMA,
+    )
+    catalogue = spark.read.parquet(os.path.join(data_root, "sf0.001", "rule_catalogue.parquet"))
+    run = ReviewRun.from_frames(spark, ledger_rows=rows, ledger_files=files, rule_catalogue=catalogue)
+    got = sorted((r.rule_id, r.row_index) for r in run.findings.collect())
+    assert got == [("VR002", 1), ("VR007", 1), ("VR016", 1)]
