@@ -206,3 +206,11 @@ def review_run(spark: SparkSession, base_dir: str) -> ReviewRun:
         run = ReviewRun(spark, base_dir)
         _RUNS[key] = run
     return run
+
+
+def forget_run(spark: SparkSession, base_dir: str) -> None:
+    """Drop the session's review run over ``base_dir``, so the next report rebuilds it.
+
+    Use after new lines or decisions land in the input tables.
+    """
+    _RUNS.pop((spark.sparkContext.applicationId, base_dir), None)

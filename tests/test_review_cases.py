@@ -267,3 +267,15 @@ def test_review_over_frames_at_hand(spark, data_root):
     run = ReviewRun.from_frames(spark, ledger_rows=rows, ledger_files=files, rule_catalogue=catalogue)
     got = sorted((r.rule_id, r.row_index) for r in run.findings.collect())
     assert got == [("VR002", 1), ("VR007", 1), ("VR016", 1)]
+
+
+def test_forgotten_run_is_rebuilt(spark, data_root):
+    import os
+
+    from ledgerlens.plans.review_run import forget_run, review_run
+
+    base = os.path.join(data_root, "sf0.001")
+    first = review_run(spark, base)
+    assert review_run(spark, base) is first
+    forget_run(spark, base)
+    assert review_run(spark, base) is not first
