@@ -17,6 +17,8 @@ from ledgerlens.llm.exact_dedup import exact_groups
 from ledgerlens.llm.language_id import fit_languages, identify_languages
 from ledgerlens.llm.line_dedup import drop_repeated_lines
 from ledgerlens.llm.near_duplicates import near_duplicate_classes
+from ledgerlens.llm.pii_surrogates import replace_pii
+from ledgerlens.llm.repeated_passages import repeated_passages
 from ledgerlens.llm.source_mix import mixed_sizes
 from ledgerlens.llm.token_counts import token_counts
 from ledgerlens.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_scores
@@ -82,3 +84,13 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The class of near-duplicate documents that each document is in, and how many others it resembles."""
     return near_duplicate_classes(read_table(spark, tables, "documents"))
+
+
+def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that share passages of 50 words or more with others, and where these lie."""
+    return repeated_passages(read_table(spark, tables, "documents"))
+
+
+def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents with personal data replaced under the key in SURROGATE_KEY (a fixed one where that is unset)."""
+    return replace_pii(read_table(spark, tables, "documents"), os.environ.get("SURROGATE_KEY", "ledgerlens"))
