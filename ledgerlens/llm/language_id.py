@@ -93,13 +93,16 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     sums = rows.mapInPandas(count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(sums["lang"].unique())
+    if not languages:
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((N_FEATURES, 0)))
     shares = np.full((len(languages), N_FEATURES), 0.5)
     shares[[languages.index(x) for x in sums["lang"]], sums["feature"]] += sums["n"]
     shares /= shares.sum(axis=1, keepdims=True)
     code = codewords(len(languages))
-    ones = (code > 0).astype(float)
-    mean = lambda side: side.T @ shares / np.maximum(side.sum(axis=0), 1)[:, None]
-    return LanguageModel(languages, code, np.log(mean(ones) / mean(1 - ones)).T if code.size else np.zeros((N_FEATURES, 0)))
+    if not code.size:
+        return LanguageModel(languages, code, np.zeros((N_FEATURES, 0)))
+    one, other = (side.T @ shares / side.sum(axis=0)[:, None] for side in ((code > 0) * 1.0, (code < 0) * 1.0))
+    return LanguageModel(languages, code, np.log(one / other).T)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
