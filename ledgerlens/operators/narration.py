@@ -12,25 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Next-step prompts, offered in this order when the data set has findings of
-# one of the listed types; at most three are shown.
-NEXT_STEPS = [
-    (
-        ["missing_transaction_date", "missing_net_amount", "missing_vat_amount", "missing_required_review_field"],
-        "Complete or confirm the blank cells in the source file.",
-    ),
-    (["invalid_date_format"], "Correct dates that cannot be read as calendar dates."),
-    (["non_numeric_net_amount", "non_numeric_vat_amount"], "Correct amounts that are not plain numbers."),
-    (["exact_duplicate_row", "duplicate_invoice_reference"], "Decide whether repeated lines are genuine or keyed twice."),
-    (["inconsistent_totals", "conflicting_amount_sign_pattern"], "Reconcile net, VAT and gross amounts and their signs."),
-    (["missing_counterparty_reference", "missing_evidence_reference"], "Add counterparty and evidence references."),
-    (
-        ["unusual_net_amount", "negative_or_unusually_low_net_amount", "suspicious_zero_value_amount_combination"],
-        "Check flagged amounts against their documents; the flags are prompts, not proof.",
-    ),
-    (["vat_rate_review_prompt", "math_inconsistent"], "Check the VAT rate applied against the declared VAT code."),
-]
-FALLBACK_STEP = "Open the issue report and work through the review queue."
+from ledgerlens.operators.findings import fill_column_name
 
 
 def type_label(issue_type: Column) -> Column:
@@ -100,69 +82,35 @@ def narration_snapshot(
     )
 
 
-def _phrase(items: Column) -> Column:
-    """'a', 'a and b', or 'a, b, and c' from an array of up to three words."""
-    n = F.size(items)
-    return (
-        F.when(n == 1, items[0])
-        .when(n == 2, F.concat_ws(" and ", items))
-        .when(n >= 3, F.concat(F.array_join(F.slice(items, 1, n - 1), ", "), F.lit(", and "), F.element_at(items, -1)))
-    )
-
+def explanation_text(summary: DataFrame, findings: DataFrame, k: int = 3) -> DataFrame:
+    """What the review found in each supported data set, in words taken from its own rules.
 
-def explanation_text(summary: DataFrame, findings: DataFrame, top_types: DataFrame) -> DataFrame:
-    """Result sentence, main findings, meaning and up to three next steps per supported data set."""
-    present = findings.groupBy("dataset_name").agg(
-        *[F.bool_or(F.col("issue_type").isin(types)).alias(f"step_{i}") for i, (types, _) in enumerate(NEXT_STEPS)]
-    )
-    top3 = top_types.filter(F.col("rank") <= 3).groupBy("dataset_name").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "issue_type"))), lambda s: type_label(s["issue_type"])).alias(
-            "top"
-        )
-    )
-    j = summary.join(present, "dataset_name", "left").join(top3, "dataset_name", "left")
-    total = F.col("total_issues")
-    result = F.when(
-        total == 0,
-        F.format_string("%d lines were reviewed and no finding was raised.", F.col("total_records")),
-    ).otherwise(
-        F.format_string(
-            "%d lines were reviewed; %d findings were raised on %d lines.",
-            F.col("total_records"),
-            total,
-            F.col("records_with_issues"),
-        )
-    )
-    main = F.when(total == 0, F.lit("There is nothing to review.")).otherwise(
-        F.concat(
-            F.when(F.size("top") == 1, F.lit("The main finding is ")).otherwise(F.lit("The main findings are ")),
-            _phrase(F.col("top")),
-            F.lit("."),
-        )
-    )
-    meaning = (
-        F.when(total == 0, F.lit("The ledger can be used as it is."))
-        .when(
-            F.col("high_risk_open") > 0,
-            F.format_string(
-                "%d high-risk findings are still open and need a decision before the figures are relied on.",
-                F.col("high_risk_open"),
-            ),
-        )
-        .when(F.col("unresolved_issues") > 0, F.lit("Open findings remain, none of them high risk."))
-        .otherwise(F.lit("Every finding has been decided."))
-    )
-    steps = F.filter(
-        F.array(*[F.when(F.coalesce(F.col(f"step_{i}"), F.lit(False)), F.lit(text)) for i, (_, text) in enumerate(NEXT_STEPS)]),
-        lambda s: s.isNotNull(),
+    The ``k`` rules that matter most, those with high-risk findings first and
+    then by number of findings, give main_findings (how many lines each concerns),
+    meaning (why the first of them matters) and next_steps (the check that each
+    recommends). ``result`` gives the share of lines without any finding.
+    """
+    rules = findings.groupBy("dataset_name", "rule_id").agg(
+        F.count_if(F.lower("risk_level") == "high").alias("high"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("row_index").alias("lines"),
+        F.min("issue_type").alias("issue_type"),
+        F.min(fill_column_name(F.col("recommended_manual_check"), F.col("column_name"))).alias("check"),
+        F.min("why_it_matters").alias("why"),
     )
-    steps = F.when(total == 0, F.array().cast("array<string>")).when(F.size(steps) == 0, F.array(F.lit(FALLBACK_STEP))).otherwise(
-        F.slice(steps, 1, 3)
+    first = Window.partitionBy("dataset_name").orderBy((F.col("high") > 0).desc(), F.col("n").desc(), "rule_id")
+    ranked = rules.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= k)
+    said = F.format_string("%s on %d lines", type_label(F.col("issue_type")), F.col("lines"))
+    entries = ranked.groupBy("dataset_name").agg(
+        F.array_sort(F.collect_list(F.struct("place", said.alias("said"), "why", "check"))).alias("rules")
     )
-    return j.select(
+    clean = F.col("total_records") - F.col("records_with_issues")
+    share = F.when(F.col("total_records") > 0, 100.0 * clean / F.col("total_records")).otherwise(100.0)
+    known = F.filter("rules.check", lambda text: text.isNotNull())
+    return summary.join(entries, "dataset_name", "left").select(
         "dataset_name",
-        result.alias("result"),
-        main.alias("main_findings"),
-        meaning.alias("meaning"),
-        steps.alias("next_steps"),
+        F.format_string("%.1f %% of %d lines passed every rule.", share, F.col("total_records")).alias("result"),
+        F.coalesce(F.array_join("rules.said", "; "), F.lit("")).alias("main_findings"),
+        F.coalesce(F.get("rules.why", 0), F.lit("")).alias("meaning"),
+        F.coalesce(F.array_distinct(known), F.array().cast("array<string>")).alias("next_steps"),
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluation, public_spend, realism, review
 from ledgerlens.plans import evaluation_queries, review_queries, workflow_queries
-from ledgerlens.plans.review_run import review_run
+from ledgerlens.plans.review_run import forget_run, review_run
 from ledgerlens.sources import tables
 
 LOG_SCHEMA = (
@@ -59,6 +59,7 @@ def ingest_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     Lines already present (by line_id) are not written again, so the job can
     be resumed or rerun over newly delivered lines.
     """
+    forget_run(spark, tables_dir)  # lines may have landed since
     lines = review_queries.ledger_ingest(spark, tables_dir)
     append_new(spark, lines, os.path.join(out_dir, "canonical_lines"), ["line_id"], ["dataset_name"])
     review_queries.input_diagnostics(spark, tables_dir).write.mode("overwrite").parquet(
@@ -66,28 +67,32 @@ def ingest_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     )
 
 
+def write_summaries(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write every data set's review summary and findings summary."""
+    for name, query in (("review_summary", workflow_queries.review_summary), ("findings_summary", workflow_queries.findings_summary)):
+        query(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, name))
+
+
 def write_review_run(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write a whole review run.
 
     Per data set: the canonical snapshot; for supported data sets the issue
-    report, review and findings summaries, an empty decision log and history;
+    report, review and findings summaries, and an empty decision log and history
+    unless earlier decisions are there;
     for unsupported ones the input diagnostics and a snapshot of their lines.
     One run status row per data set.
     """
+    forget_run(spark, tables_dir)
     run = review_run(spark, tables_dir)
     run.lines.write.mode("overwrite").partitionBy("dataset_name").parquet(os.path.join(out_dir, "snapshot"))
     review_queries.issue_report(spark, tables_dir).write.mode("overwrite").partitionBy("dataset_name").parquet(
         os.path.join(out_dir, "issue_report")
     )
-    workflow_queries.review_summary(spark, tables_dir).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "review_summary")
-    )
-    workflow_queries.findings_summary(spark, tables_dir).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "findings_summary")
-    )
+    write_summaries(spark, tables_dir, out_dir)
     empty = spark.createDataFrame([], LOG_SCHEMA)
-    empty.write.mode("overwrite").parquet(os.path.join(out_dir, "review_log", "v=0"))
-    empty.write.mode("overwrite").parquet(os.path.join(out_dir, "review_history"))
+    for path in (os.path.join(out_dir, "review_log"), os.path.join(out_dir, "review_history")):
+        if not _exists(spark, path):
+            empty.write.parquet(os.path.join(path, "v=0") if path.endswith("log") else path)
     unsupported = review_queries.unsupported_input_gate(spark, tables_dir)
     review_queries.input_diagnostics(spark, tables_dir).join(unsupported.select("dataset_name"), "dataset_name", "left_semi").write.mode(
         "overwrite"
@@ -100,8 +105,9 @@ def persist_decisions(spark: SparkSession, tables_dir: str, out_dir: str) -> str
 
     Returns the folder of the new decision log version. Saves are checked by
     the save gate first: rejected ones go to a quarantine table with their
-    reason, accepted ones are passed on.
+    reason, accepted ones are passed on. The summaries are then written anew.
     """
+    forget_run(spark, tables_dir)
     run = review_run(spark, tables_dir)
     gate = review.save_gate(run.decisions, run.findings)
     append_new(spark, gate.filter(~F.col("accepted")), os.path.join(out_dir, "quarantine"), ["decision_seq"])
@@ -114,6 +120,7 @@ def persist_decisions(spark: SparkSession, tables_dir: str, out_dir: str) -> str
     ).select("dataset_name", "issue_id", "d.*")
     log_path = os.path.join(out_dir, "review_log", f"v={uuid.uuid4().hex[:12]}")
     latest.write.parquet(log_path)
+    write_summaries(spark, tables_dir, out_dir)
     return log_path
 
 

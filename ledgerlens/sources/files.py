@@ -19,12 +19,14 @@ from ledgerlens.functions.cells import strip_ws
 from ledgerlens.operators.joins import join_small
 from ledgerlens.operators.mapping import heading_matches
 from ledgerlens.schema import CANONICAL_COLUMNS
-from ledgerlens.sources.tables import FAULT_LOG_SCHEMA, normalise_heading, read_spreadsheet
+from ledgerlens.sources.tables import CSV_OPTIONS, FAULT_LOG_SCHEMA, normalise_heading, read_spreadsheet
 
 # Encodings tried in turn for an uploaded file, and the character a failed
 # UTF-8 decode leaves behind.
 UTF8 = "UTF-8"
 SINGLE_BYTE = "ISO-8859-1"
+#: Characters that Windows-1252 has where ISO-8859-1 has control characters.
+WINDOWS_CHARACTERS = {b: c for b in range(0x80, 0xA0) if (c := bytes([b]).decode("cp1252", "ignore"))}
 REPLACEMENT_CHAR = "�"
 
 ISSUE_REPORT_REQUIRED = ["row_index", "rule_id", "issue_type"]
@@ -50,7 +52,10 @@ def read_with_encoding_fallback(spark: SparkSession, path: str) -> tuple[DataFra
         bad = bad | F.coalesce(F.col(c).contains(REPLACEMENT_CHAR), F.lit(False))
     header_bad = any(REPLACEMENT_CHAR in c for c in df.columns)
     if header_bad or df.filter(bad).limit(1).count() > 0:
-        return read_spreadsheet(spark, path, SINGLE_BYTE), SINGLE_BYTE
+        raw = read_spreadsheet(spark, path, SINGLE_BYTE)
+        old, new = "".join(map(chr, WINDOWS_CHARACTERS)), "".join(WINDOWS_CHARACTERS.values())
+        cells = [F.translate(F.col(f"`{c}`"), old, new).alias(c.translate(WINDOWS_CHARACTERS)) for c in raw.columns]
+        return raw.select(*cells), SINGLE_BYTE
     return df, UTF8
 
 
@@ -104,7 +109,7 @@ def dataset_name_of(path_col: F.Column) -> F.Column:
 
 def read_case_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Delimited files matching a glob (one layout), with dataset_name from each file name and row_index."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(pattern)
+    raw = spark.read.options(**CSV_OPTIONS).csv(pattern)
     raw = raw.toDF(*[normalise_heading(c) for c in raw.columns])
     named = raw.withColumn("dataset_name", dataset_name_of(F.col("_metadata.file_name")))
     return with_file_row_index(named)
@@ -173,7 +178,9 @@ def ledger_tables_from_files(spark: SparkSession, paths: list[str], source_kind:
     for i, path in enumerate(paths):
         df, encoding = read_with_encoding_fallback(spark, path)
         name = os.path.splitext(os.path.basename(path))[0]
-        original = spark.read.option("header", True).option("encoding", encoding).csv(path).columns
+        original = spark.read.options(**CSV_OPTIONS, encoding=encoding).csv(path).columns
+        if encoding == SINGLE_BYTE:
+            original = [h.translate(WINDOWS_CHARACTERS) for h in original]
         file_rows.append((i + 1, name, source_kind, os.path.basename(path), encoding.lower(), original))
         row_frames.append((name, df, original))
     files = spark.createDataFrame(

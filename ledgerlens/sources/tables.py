@@ -25,6 +25,8 @@ MONTH_CALIBRATION = "month_calibration"
 RULE_CATALOGUE = "rule_catalogue"
 
 SPREADSHEET_SUFFIXES = (".csv", ".txt")
+#: Every cell as text; quotes are doubled inside quoted cells, which may hold line breaks.
+CSV_OPTIONS = {"header": True, "inferSchema": False, "escape": '"', "multiLine": True}
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -50,13 +52,7 @@ def read_spreadsheet(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     """
     if not path.lower().endswith(SPREADSHEET_SUFFIXES) and not os.path.isdir(path) and "*" not in path:
         raise ValueError(f"unsupported spreadsheet type: {path}")
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    raw = spark.read.options(**CSV_OPTIONS, encoding=encoding, mode="PERMISSIVE").csv(path)
     return raw.toDF(*[normalise_heading(c) for c in raw.columns])
 
 

@@ -6,9 +6,10 @@ Streaming. Every job keeps a checkpoint and writes each micro-batch with
 if the batch is replayed; a restart after a failure therefore neither loses
 nor repeats output.
 
-* Delivered copies of a line share ``line_id`` and ``received_at``, so
-  deduplicating on both with a watermark on ``received_at`` keeps the state
-  bounded: a line's key is dropped from state once arrivals have moved past it.
+* A line counts once, whenever its copies arrive. The ids of each batch's new
+  lines are kept in a table; a batch leaves out what other batches have
+  passed on, so a line is never too late, and a replayed batch finds its own
+  lines again.
 * Line-level rules need only the line and its file's mapping, so they run
   per micro-batch against the (small) file profile, read again for every
   batch so that files registered while the stream runs are mapped too.
@@ -30,41 +31,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import ingest, review, rules
 from ledgerlens.operators.findings import issue_id
-
-# How far arrivals may run out of order before a line's dedup key is forgotten.
-DEDUP_WATERMARK = "90 days"
-
+from ledgerlens.sources.files import path_exists
 
 def read_stream(spark: SparkSession, source: str, schema) -> DataFrame:
     """A streaming read of Parquet files under ``source`` (a folder or a glob)."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(source)
 
 
-def dedup_lines(stream: DataFrame) -> DataFrame:
-    """Each delivered line once, however often it is delivered.
+def new_lines(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """The batch's lines that no other batch has passed on, once each."""
+    spark = batch.sparkSession
+    lines = batch.dropDuplicates(["line_id"])
+    if path_exists(spark, seen_dir):
+        seen = spark.read.schema("line_id bigint, batch bigint").parquet(seen_dir)
+        lines = lines.join(seen.filter(F.col("batch") != batch_id), "line_id", "left_anti").select(*batch.columns)
+    return lines
 
-    The watermark runs on the arrival time as a zoned timestamp (event time
-    must be one); copies share the arrival time, so it is part of the key.
-    """
-    arrived = stream.withColumn("arrival", F.col("received_at").cast("timestamp"))
-    return (
-        arrived.withWatermark("arrival", DEDUP_WATERMARK)
-        .dropDuplicates(["line_id", "arrival"])
-        .drop("arrival")
-    )
 
+def _start(stream: DataFrame, out_dir: str, checkpoint: str, transform=None) -> StreamingQuery:
+    """Write each micro-batch's new lines, or what ``transform`` makes of them, to a folder of its own.
+
+    The ids of lines passed on are kept beside the checkpoint and written last:
+    a batch that fails before is replayed whole.
+    """
+    seen_dir = f"{checkpoint.rstrip('/')}-line-ids"
 
-def _batch_writer(out_dir: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        df = transform(batch) if transform is not None else batch
+        lines = new_lines(batch, batch_id, seen_dir).persist()
+        df = transform(lines) if transform is not None else lines
         df.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        lines.select("line_id").write.mode("overwrite").parquet(os.path.join(seen_dir, f"batch={batch_id}"))
+        lines.unpersist()
 
-    return write
-
-
-def _start(df: DataFrame, out_dir: str, checkpoint: str, transform=None) -> StreamingQuery:
     return (
-        df.writeStream.foreachBatch(_batch_writer(out_dir, transform))
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -73,7 +73,7 @@ def _start(df: DataFrame, out_dir: str, checkpoint: str, transform=None) -> Stre
 
 def start_line_dedup(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Append every new distinct line to the table at ``out_dir``."""
-    return _start(dedup_lines(read_stream(spark, source, schema)), out_dir, checkpoint)
+    return _start(read_stream(spark, source, schema), out_dir, checkpoint)
 
 
 ProfileSource = Callable[[], DataFrame]
@@ -100,7 +100,7 @@ def start_row_findings(
 
     ``profile`` returns the current file profile; it is called once per micro-batch.
     """
-    lines = dedup_lines(read_stream(spark, source, schema))
+    lines = read_stream(spark, source, schema)
     return _start(lines, out_dir, checkpoint, lambda b: line_findings_of_batch(b, profile()))
 
 
@@ -108,7 +108,7 @@ def start_finding_counts(
     spark: SparkSession, source: str, schema, profile: ProfileSource, out_dir: str, checkpoint: str
 ) -> StreamingQuery:
     """Per micro-batch, write partial counts of findings per (data set, rule) and of lines per data set."""
-    lines = dedup_lines(read_stream(spark, source, schema))
+    lines = read_stream(spark, source, schema)
 
     def partial(batch: DataFrame) -> DataFrame:
         current = profile()

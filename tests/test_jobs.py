@@ -34,3 +34,12 @@ def test_review_run_writes_every_output(spark, data_root, tmp_path):
     for name in ["snapshot", "issue_report", "review_summary", "findings_summary", "review_history", "run_status"]:
         assert os.path.isdir(os.path.join(out, name)), name
     assert os.path.isdir(os.path.join(out, "review_log", "v=0"))
+
+
+def test_a_second_review_keeps_saved_decisions(spark, data_root, tmp_path):
+    tables_dir, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "run")
+    jobs.write_review_run(spark, tables_dir, out)
+    jobs.persist_decisions(spark, tables_dir, out)
+    saved = spark.read.parquet(os.path.join(out, "review_history")).count()
+    jobs.write_review_run(spark, tables_dir, out)
+    assert spark.read.parquet(os.path.join(out, "review_history")).count() == saved > 0

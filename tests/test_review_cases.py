@@ -18,10 +18,10 @@ NINE = [
 
 def two_lines(overrides=None):
     rows = [
-        dict(date="2026-01-05", invoice_reference="INV-001", description="Client invoice", net_amount="100",
-             vat_amount="20", gross_amount="120", counterparty_ref="SUP-1", document_reference="DOC-1", category="Sales"),
-        dict(date="2026-01-06", invoice_reference="INV-002", description="Office supplies", net_amount="50",
-             vat_amount="10", gross_amount="60", counterparty_ref="SUP-2", document_reference="DOC-2", category="Expense"),
+        dict(date="2025-03-17", invoice_reference="A/7731", description="Boiler service, north wing", net_amount="415.50",
+             vat_amount="83.10", gross_amount="498.60", counterparty_ref="HEATCO", document_reference="scan-88", category="Repairs"),
+        dict(date="2025-04-02", invoice_reference="A/7790", description="Printed programmes", net_amount="72.25",
+             vat_amount="14.45", gross_amount="86.70", counterparty_ref="INKWELL", document_reference="scan-91", category="Events"),
     ]
     for (i, col), value in (overrides or {}).items():
         rows[i][col] = value
@@ -44,19 +44,19 @@ def test_blank_date(spark, ledger):
 
 
 def test_text_and_negative_amounts(spark, ledger):
-    lines = two_lines({(0, "net_amount"): "not_available", (1, "net_amount"): "-5",
-                         (1, "vat_amount"): "-1", (1, "gross_amount"): "-6"})
+    lines = two_lines({(0, "net_amount"): "see attached", (1, "net_amount"): "-72.25",
+                         (1, "vat_amount"): "-14.45", (1, "gross_amount"): "-86.70"})
     folder = ledger.add("n", NINE, lines).write()
     assert found(spark, folder) == [("VR005", 0), ("VR016", 1)]
 
 
 def test_inconsistent_gross(spark, ledger):
-    folder = ledger.add("g", NINE, two_lines({(0, "gross_amount"): "150"})).write()
+    folder = ledger.add("g", NINE, two_lines({(0, "gross_amount"): "501.10"})).write()
     assert found(spark, folder) == [("VR011", 0)]
 
 
 def test_equal_lines_are_both_flagged(spark, ledger):
-    line = dict(date="2026-01-05", description="Same", net_amount="10", vat_amount="2")
+    line = dict(date="2025-05-30", description="Stall deposit", net_amount="35", vat_amount="7")
     folder = ledger.add("dup", ["date", "description", "net_amount", "vat_amount"], [line, dict(line)]).write()
     assert found(spark, folder) == [("VR008", 0), ("VR008", 1)]
 
@@ -80,19 +80,19 @@ def test_alias_headings_map_and_missing_required_stop(spark, ledger):
 
 
 def test_contextual_outlier_uses_counterparty_fences(spark, ledger):
-    nets = ["100", "101", "99", "100", "500"]
+    nets = ["61.2", "60.9", "61.6", "61.1", "930"]
     lines = [dict(date="2026-01-05", description="x", net_amount=n, vat_amount=str(float(n) * 0.2),
-                  counterparty_ref="SUP-1") for n in nets]
+                  counterparty_ref="BAKER") for n in nets]
     folder = ledger.add("ctx", ["date", "description", "net_amount", "vat_amount", "counterparty_ref"], lines).write()
     rows = rq.iqr_contextual(spark, folder).collect()
-    assert [(r.row_index, r.detection_scope, r.context_label) for r in rows] == [(4, "contextual", "counterparty_ref=SUP-1")]
+    assert [(r.row_index, r.detection_scope, r.context_label) for r in rows] == [(4, "contextual", "counterparty_ref=BAKER")]
     values = np.array([float(n) for n in nets])
     q1, q3 = np.percentile(values, [25, 75])
     assert abs(rows[0].upper_bound - (q3 + 1.5 * (q3 - q1))) < 1e-9
 
 
 def test_small_counterparties_fall_back_to_global_fences(spark, ledger):
-    nets = ["100", "101", "99", "100", "5000"]
+    nets = ["18.4", "18.9", "18.1", "18.6", "2750"]
     lines = [dict(date="2026-01-05", description="x", net_amount=n, vat_amount=str(float(n) * 0.2),
                   counterparty_ref=f"C{i}") for i, n in enumerate(nets)]
     folder = ledger.add("glob", ["date", "description", "net_amount", "vat_amount", "counterparty_ref"], lines).write()

@@ -106,3 +106,12 @@ def test_case_files_and_assertions(spark, tmp_path):
     p = write(tmp_path / "expected.csv", "dataset_name,row_index,rule_id\nalpha_case, 1 ,VR001\nalpha_case,n/a,VR002\n")
     rows = files.read_expected_assertions(spark, p).collect()
     assert [r.row_index for r in rows] == [1, None]
+
+
+def test_quoted_cells_and_windows_characters(spark, tmp_path):
+    """A made-up upload with doubled quotes, a line break inside a cell and Windows punctuation."""
+    path = tmp_path / "stall.csv"
+    path.write_bytes('date,description,net_amount,vat_amount\n2025-05-01,"a ""b"", c",10,2\n2025-05-02,"two\nlines",20,4\n2025-05-03,\u20ac5 men\u2019s,30,6\n'.encode("cp1252"))
+    rows, _ = files.ledger_tables_from_files(spark, [str(path)])
+    got = [(r.row_index, r.description, r.net_amount) for r in rows.orderBy("row_index").collect()]
+    assert got == [(0, 'a "b", c', "10"), (1, "two\nlines", "20"), (2, "\u20ac5 men\u2019s", "30")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -62,3 +63,14 @@ def test_decision_upsert_keeps_largest_sequence(spark, data_root, tmp_path):
     want = raw.groupBy("dataset_name", "issue_id").agg(F.max("decision_seq").alias("decision_seq"))
     assert got.count() == want.count()
     assert got.select("dataset_name", "issue_id", "decision_seq").exceptAll(want).count() == 0
+
+
+def test_late_and_repeated_lines_arrive_once(spark, tmp_path):
+    """Three made-up deliveries: June, then January, then June again."""
+    schema = "line_id bigint, received_at timestamp_ntz"
+    landing, out, ck = (str(tmp_path / x) for x in ("landing", "lines", "ck"))
+    for ids, month in (((1, 2), 6), ((3, 4), 1), ((1, 2), 6)):
+        rows = spark.createDataFrame([(i, dt.datetime(2025, month, 1)) for i in ids], schema)
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        ledger_stream.start_line_dedup(spark, landing, rows.schema, out, ck).awaitTermination()
+    assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4]
