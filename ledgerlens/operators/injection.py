@@ -70,8 +70,8 @@ def clean_baseline(parsed: DataFrame) -> DataFrame:
         .otherwise(F.lit("0.00"))
         .cast("decimal(4,2)")
     )
-    net = F.round(F.col("net_dec"), 2).cast("decimal(20,2)")
-    vat = F.round(net * rate, 2).cast("decimal(20,2)")
+    net = F.round(F.col("net_dec"), 2).cast("decimal(30,2)")
+    vat = F.round(net * rate, 2).cast("decimal(30,2)")
     base = parsed.filter(ok).select(
         "dataset_name",
         "row_index",
@@ -81,7 +81,7 @@ def clean_baseline(parsed: DataFrame) -> DataFrame:
         net.cast("string").alias("net_amount"),
         vat.cast("string").alias("vat_amount"),
         F.coalesce(code, F.lit("EXEMPT")).alias("vat_code"),
-        (net + vat).cast("decimal(20,2)").cast("string").alias("gross_amount"),
+        (net + vat).cast("decimal(30,2)").cast("string").alias("gross_amount"),
         strip_ws("counterparty_ref").alias("counterparty_ref"),
         strip_ws("document_reference").alias("document_reference"),
         strip_ws("category").alias("category"),
@@ -114,11 +114,11 @@ def _in_place(base: DataFrame, seed: int) -> DataFrame:
         .when(F.col("fault") == "semantic_risk", F.lit("description"))
     )
     df = df.withColumn("field_changed", field)
-    net = F.col("net_amount").cast("decimal(20,2)")
-    gross = F.col("gross_amount").cast("decimal(20,2)")
+    net = F.col("net_amount").cast("decimal(30,2)")
+    gross = F.col("gross_amount").cast("decimal(30,2)")
     new_value = (
-        F.when(F.col("fault") == "vat_math_inconsistency", F.round(net * F.lit("0.12").cast("decimal(4,2)"), 2).cast("decimal(20,2)").cast("string"))
-        .when(F.col("fault") == "gross_inconsistency", (gross + F.lit(5).cast("decimal(20,2)")).cast("string"))
+        F.when(F.col("fault") == "vat_math_inconsistency", F.round(net * F.lit("0.12").cast("decimal(4,2)"), 2).cast("decimal(30,2)").cast("string"))
+        .when(F.col("fault") == "gross_inconsistency", (gross + F.lit(5).cast("decimal(30,2)")).cast("string"))
         .when(F.col("fault") == "missing_value", F.lit(""))
         .when(F.col("fault") == "invalid_numeric", _pick(JUNK_NUMBERS, seed + 2))
         .when(F.col("fault") == "invalid_date_format", _pick(JUNK_DATES, seed + 3))
@@ -171,13 +171,13 @@ def inject(parsed: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     dup_pick = lines.filter(F.col("fault").isNull() & (_unit(seed + 6, "dataset_name", "row_index") < DUPLICATE_SHARE))
     tops = lines.groupBy("dataset_name").agg(F.max("row_index").alias("top"))
     shifted = _unit(seed + 7, "dataset_name", "row_index") < 0.5
-    cent = F.lit("0.01").cast("decimal(20,2)")
+    cent = F.lit("0.01").cast("decimal(30,2)")
     numbered = ordinal_positions(dup_pick, ["dataset_name"], [F.col("row_index")], "copy_number")
     dups = numbered.join(tops, "dataset_name").select(
         "dataset_name",
         (F.col("top") + F.col("copy_number")).cast("bigint").alias("row_index"),
         *[
-            F.when(shifted, (F.col(c).cast("decimal(20,2)") + cent).cast("string")).otherwise(F.col(c)).alias(c)
+            F.when(shifted, (F.col(c).cast("decimal(30,2)") + cent).cast("string")).otherwise(F.col(c)).alias(c)
             if c in ("net_amount", "gross_amount")
             else F.col(c)
             for c in CANONICAL_COLUMNS

@@ -162,17 +162,33 @@ def finding(
     return F.struct(*[values[k].alias(k) for k in ["rule_id", "issue_type", *_DETAIL]])
 
 
-def _band(v: Column, n: Column, b: str) -> Column:
-    """abs(v/n - b) <= 0.01 for n > 0, evaluated without division in exact decimals."""
-    rate = F.lit(b).cast("decimal(4,2)")
-    return F.abs(v - rate * n) <= F.lit("0.01").cast("decimal(4,2)") * n
+def _sign(amount: str) -> Column:
+    """-1, 0 or 1 for a numeric amount (net, vat or gross).
+
+    Amounts that the decimal type cannot hold, or rounds to zero, are judged by their digits.
+    """
+    value, text = F.col(f"{amount}_dec"), F.col(f"{amount}_amount")
+    by_digits = F.when(~text.rlike("^[^eE]*[1-9]"), 0).when(text.rlike(r"(?U)^\s*-"), -1).otherwise(1)
+    return F.when(value > 0, 1).when(value < 0, -1).otherwise(by_digits)
+
+
+def _band(v: Column, n: Column, rate: Column, b: str) -> Column:
+    """abs(v/n - b) <= 0.01 for n > 0, in exact decimals without division; by ``rate`` if v or n is too large for these."""
+    tolerance = F.lit("0.01").cast("decimal(4,2)")
+    exact = F.abs(v - F.lit(b).cast("decimal(4,2)") * n) <= tolerance * n
+    return F.coalesce(exact, F.abs(rate - float(b)) <= 0.01)
 
 
 def _vat_rate_finding() -> Column:
     n = F.abs(F.col("net_dec"))
     v = F.abs(F.col("vat_dec"))
-    gate = F.col("net_ok") & F.col("vat_ok") & n.isNotNull() & v.isNotNull() & (n >= F.lit(1).cast(MONEY))
-    at20, at5, at0 = _band(v, n, "0.20"), _band(v, n, "0.05"), _band(v, n, "0")
+    # A numeric net without a decimal value is larger than any decimal.
+    gate = F.col("net_ok") & F.col("vat_ok") & F.coalesce(n >= F.lit(1).cast(MONEY), F.lit(True))
+    rate = F.coalesce(
+        F.try_divide(v.cast("double"), n.cast("double")),
+        F.try_divide(F.abs(to_double("vat_amount")), F.abs(F.col("net_value"))),
+    )
+    at20, at5, at0 = (_band(v, n, rate, b) for b in ("0.20", "0.05", "0"))
     code = F.col("code")
 
     def declared(codes: list[str]) -> Column:
@@ -186,20 +202,28 @@ def _vat_rate_finding() -> Column:
         ["net_amount", "vat_amount"],
         status=F.when(prompt, VAT_PROMPT_STATUS[0]).otherwise(VAT_MISMATCH_STATUS[0]),
         risk=F.when(prompt, VAT_PROMPT_STATUS[1]).otherwise(VAT_MISMATCH_STATUS[1]),
-        rate=v.cast("double") / n.cast("double"),
+        rate=rate,
         band=F.when(at5, "5%").when(at0, "0%"),
     )
     return F.when(gate & ~silent, f)
 
 
 def _sign_conflict() -> Column:
-    n, v, g = F.col("net_dec"), F.col("vat_dec"), F.col("gross_dec")
-    return (
-        ((n > 0) & ((v < 0) | (g < 0)))
-        | ((n < 0) & ((v > 0) | (g > 0)))
-        | ((v > 0) & (g < 0))
-        | ((v < 0) & (g > 0))
-    )
+    """One amount above zero and another below."""
+    signs = [_sign(amount) for amount in ("net", "vat", "gross")]
+    return (F.greatest(*signs) > 0) & (F.least(*signs) < 0)
+
+
+def _total_gap() -> tuple[Column, Column]:
+    """Gross less net and VAT, and whether that is more than a penny.
+
+    Amounts too large for exact decimals are compared to twelve digits.
+    """
+    exact = F.col("gross_dec") - (F.col("net_dec") + F.col("vat_dec"))
+    gross = to_double("gross_amount")
+    rough = gross - (F.col("net_value") + to_double("vat_amount"))
+    wrong = F.coalesce(F.abs(exact) > F.lit("0.01").cast(MONEY), F.abs(rough) > F.abs(gross) * 1e-12 + 0.01)
+    return F.coalesce(exact.cast("double"), rough), wrong
 
 
 def line_rule_structs(rules: Iterable[str] = LINE_RULES) -> list[Column]:
@@ -243,7 +267,7 @@ def line_rule_structs(rules: Iterable[str] = LINE_RULES) -> list[Column]:
     if "VR016" in rules:
         out.append(
             F.when(
-                F.col("net_ok") & (F.col("net_dec") < 0),
+                F.col("net_ok") & (_sign("net") < 0),
                 finding(
                     "VR016",
                     "negative_or_unusually_low_net_amount",
@@ -255,17 +279,17 @@ def line_rule_structs(rules: Iterable[str] = LINE_RULES) -> list[Column]:
     if "VR018" in rules:
         out.append(
             F.when(
-                F.col("net_ok") & F.col("vat_ok") & (F.col("net_dec") == 0) & (F.col("vat_dec") == 0),
+                F.col("net_ok") & F.col("vat_ok") & (_sign("net") == 0) & (_sign("vat") == 0),
                 finding("VR018", "suspicious_zero_value_amount_combination", ["net_amount"]),
             )
         )
     all_three = F.col("net_ok") & F.col("vat_ok") & F.col("gross_ok")
     if "VR011" in rules:
-        diff = F.col("gross_dec") - (F.col("net_dec") + F.col("vat_dec"))
+        gap, wrong = _total_gap()
         out.append(
             F.when(
-                F.col("enabled_gross_amount") & all_three & (F.abs(diff) > F.lit("0.01").cast(MONEY)),
-                finding("VR011", "inconsistent_totals", ["gross_amount"], amount=diff.cast("double")),
+                F.col("enabled_gross_amount") & all_three & wrong,
+                finding("VR011", "inconsistent_totals", ["gross_amount"], amount=gap),
             )
         )
     if "VR020" in rules:
