@@ -35,15 +35,15 @@ _LISTED = {name: group for group, names in GIVEN_NAMES.items() for name in names
 _TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
 _NAME = r"[^\W\d_a-zа-яё][^\W\d_A-ZА-ЯЁ]+"
 
-#: Kinds of entity: a character that every one of them holds (or none) and a pattern. What a group ``keep`` matches stays.
+#: Kinds of entity: a quick pattern that occurs in every text with one, and their own. What a group ``keep`` matches stays.
 PATTERNS = {
-    "email": ("@", re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")),
-    "ip": (".", re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")),
-    "card": ("", re.compile(r"(?<![\w.])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\w)")),
-    "phone": ("", re.compile(r"(?<!\w)(?P<keep>\+\d{1,3}|0)[ (.-]{0,2}\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)")),
-    "national id": ("-", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
-    "secret": ("", re.compile(r"(?P<keep>\b(?:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?)[^\s\"',;]{4,}|\bA[KS]IA[0-9A-Z]{12,}", re.IGNORECASE)),
-    "name": ("", re.compile(rf"(?P<keep>\b(?:{'|'.join(_TITLE)})\.? ){_NAME}(?: {_NAME}){{0,2}}|\b(?:{'|'.join(_LISTED)}) {_NAME}")),
+    "email": (re.compile("@"), re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")),
+    "ip": (re.compile(r"\.\d{1,3}\.\d"), re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")),
+    "card": (re.compile(r"\d{4}"), re.compile(r"(?<![\w.])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\w)")),
+    "phone": (re.compile(r"\d\d"), re.compile(r"(?<!\w)(?P<keep>\+\d{1,3}|0)[ (.-]{0,2}\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)")),
+    "national id": (re.compile(r"-\d\d-"), re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
+    "secret": (re.compile("[=:]|[Aa][KkSsKſ][Iiİı][Aa]"), re.compile(r"(?P<keep>\b(?:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?)[^\s\"',;]{4,}|\bA[KS]IA[0-9A-Z]{12,}", re.IGNORECASE)),
+    "name": (re.compile("|".join([*_TITLE, *_LISTED])), re.compile(rf"(?P<keep>\b(?:{'|'.join(_TITLE)})\.? ){_NAME}(?: {_NAME}){{0,2}}|\b(?:{'|'.join(_LISTED)}) {_NAME}")),
 }
 
 #: Characters that are exchanged with each other; all others stay.
@@ -128,8 +128,8 @@ def surrogate(key: str, kind: str, text: str) -> str:
 def entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and apart; of entities that overlap the first, then the longest, counts."""
     found = []
-    for kind, (sign, pattern) in PATTERNS.items():
-        if sign in text:
+    for kind, (hint, pattern) in PATTERNS.items():
+        if hint.search(text):
             found += [(m.end("keep") if "keep" in pattern.groupindex and m["keep"] else m.start(), m.end(), kind) for m in pattern.finditer(text)]
     names = {word for start, end, kind in found if kind == "name" for word in text[start:end].split(" ")}
     if names:
