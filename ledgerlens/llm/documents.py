@@ -12,6 +12,9 @@ from ledgerlens.session import work_dir
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+#: Bits of the table that ``sifted`` broadcasts: 16 MB.
+SIFT_BITS = 1 << 27
+
 _KEPT = (string.digits + string.ascii_lowercase).encode()
 #: Bytes of UTF-8 text to words: A-Z become a-z, other ASCII characters that are neither letters nor digits become spaces.
 _WORD_BYTES = bytes(b if b > 127 or b in _KEPT else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -50,6 +53,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sifted(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be among the ids in ``wanted``, a table of one column; some others pass too.
+
+    A join with ``wanted`` that follows then shuffles few rows in vain. The ids
+    set bits of a table of SIFT_BITS, whose size doesn't grow with them.
+    """
+
+    def slot(name: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(SIFT_BITS))
+
+    slots = wanted.select(slot(wanted.columns[0]).alias("_slot")).withColumn("_bucket", F.bitmap_bucket_number("_slot"))
+    marks = slots.repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits"))
+    held = df.withColumn("_bucket", F.bitmap_bucket_number(slot(column))).join(F.broadcast(marks), "_bucket")
+    at = F.bitmap_bit_position(slot(column)).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return held.where(F.getbit(byte, at % 8) == 1).select(*df.columns)
+
+
 def running_total(df: DataFrame, group: str, bucket: str, order: list[str], value: str, name: str) -> DataFrame:
     """``df`` with ``name``: the sum of ``value`` over the rows of the same group that come before a row.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.documents import identified, stored
+from ledgerlens.llm.documents import identified, sifted, stored
 from ledgerlens.llm.ngrams import mix, ngram_hashes
 
 SHINGLE_WORDS = 5
@@ -159,7 +159,7 @@ def _compared(docs: DataFrame, near: DataFrame, threshold: float) -> DataFrame:
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
     dealt = near.join(totals.select("root", blocks.alias("blocks")), "root")
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("text_id"), F.col("blocks")))
-    whole = docs.select(F.col("doc_id").alias("text_id"), "text").join(dealt, "text_id")
+    whole = sifted(docs.select(F.col("doc_id").alias("text_id"), "text"), "text_id", near.select("text_id")).join(dealt, "text_id")
     whole = whole.select("text_id", "copies", "root", "own", "blocks", sets("text").alias("found"))
     placed = whole.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     placed = placed.select(

@@ -10,7 +10,7 @@ import re
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import decontamination, exact_dedup, language_id, line_dedup, near_duplicates, pii_surrogates, repeated_passages, source_mix, token_counts, toxicity
+from ledgerlens.llm import decontamination, documents, exact_dedup, language_id, line_dedup, near_duplicates, pii_surrogates, repeated_passages, source_mix, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, KEPT string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -121,6 +121,14 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert found[6].class_id == found[3].class_id == 6 and found[0].class_id == 0
 
 
+def test_sifting_keeps_every_wanted_row_and_few_others(spark):
+    ids = spark.range(-5000, 5000).selectExpr("id as doc_id", "'x' as text")
+    wanted = spark.range(-5000, 5000, 7).selectExpr("id as text_id")
+    found = {r.doc_id for r in documents.sifted(ids, "doc_id", wanted).collect()}
+    assert set(range(-5000, 5000, 7)) <= found and len(found) < 1500
+    assert documents.sifted(ids, "doc_id", wanted.limit(0)).isEmpty()
+
+
 def test_blocks_find_the_links_that_one_place_finds(docs, monkeypatch):
     whole = by_id(near_duplicates.near_duplicate_classes(docs))
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 1)
