@@ -26,7 +26,9 @@ RUN, SPAN = 8, 32
 #: Bytes that stand for a word in the stored surroundings of a suffix.
 WORD_BYTES = 2
 #: Suffixes on either side with which one is compared until one matches: the nearest may lack words on the left.
-NEIGHBOURS = 4
+NEIGHBOURS = 32
+#: The first minimiser of a shared passage has at least so many of its words from there on; with fewer, no more neighbours matter.
+LEAST_AFTER = MIN_WORDS - SPAN + 1
 ORDER = ["run", "after", "before", "doc_id", "at"]
 
 
@@ -95,14 +97,18 @@ def _sweep(rows: Iterable[tuple]) -> Iterator[tuple]:
         lowest = doc
         for rival in reversed(recent):
             if rival[3] != doc:
-                right, left = _common(after, rival[1]), _common(before, rival[2])
+                right = _common(after, rival[1])
+                if right < LEAST_AFTER:
+                    break
+                left = _common(before, rival[2])
                 if right + left >= MIN_WORDS:
                     lowest = min(doc, rival[5])
                     yield doc, at - left, at + right, rival[5]
                     break
         if recent and recent[-1][3] == doc:
             recent.pop()
-        recent = [*recent[1 - NEIGHBOURS :], (run, after, before, doc, at, lowest)]
+        recent.append((run, after, before, doc, at, lowest))
+        del recent[:-NEIGHBOURS]
 
 
 def _matches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
