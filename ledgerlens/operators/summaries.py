@@ -36,13 +36,15 @@ def issues_by_rule(findings: DataFrame) -> DataFrame:
     )
 
 
-def top_issue_types(findings: DataFrame, k: int = 5) -> DataFrame:
-    """Most frequent issue types per data set; ties to the type raised first."""
+def top_issue_types(findings: DataFrame, k: int | None = 5) -> DataFrame:
+    """Most frequent issue types per data set (all of them if ``k`` is None); ties to the type raised first."""
     counts = findings.groupBy("dataset_name", "issue_type").agg(
         F.count(F.lit(1)).alias("finding_count"), F.min("emit_order").alias("first_seen")
     )
     w = Window.partitionBy("dataset_name").orderBy(F.col("finding_count").desc(), F.col("first_seen"))
-    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = counts.withColumn("rank", F.row_number().over(w))
+    if k is not None:
+        ranked = ranked.filter(F.col("rank") <= k)
     return ranked.select(
         "dataset_name",
         "rank",
