@@ -70,10 +70,8 @@ def _telling(labelled: DataFrame, most: int) -> list[bytes]:
         for rows in parts:
             for text, toxic in zip(rows["text"], rows["toxic"], strict=True):
                 seen[toxic].update(_features(split_words(text)))
-        names = list(seen[1])
+        names = list(seen[0] | seen[1])
         yield pd.DataFrame({"feature": names, "n_toxic": [seen[1][x] for x in names], "n_other": [seen[0][x] for x in names]})
-        rest = [x for x in seen[0] if x not in seen[1] and seen[0][x] > 1]
-        yield pd.DataFrame({"feature": rest, "n_toxic": 0, "n_other": [seen[0][x] for x in rest]})
 
     totals = labelled.groupBy("toxic").count().collect()
     toxic, other = (sum(r["count"] for r in totals if r["toxic"] == x) for x in (1, 0))

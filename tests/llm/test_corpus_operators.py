@@ -188,6 +188,14 @@ def test_toxic_sentences_are_learned_from_documents(spark):
     assert ["zzfool" in text[s["start"] : s["end"]] for s in found[160].sentences] == [True]
 
 
+def test_telling_words_do_not_depend_on_how_documents_are_dealt(spark):
+    """Made-up insults; the other words are as frequent in toxic documents as elsewhere."""
+    rows = [(f"plain{i % 10:02} words{i % 7}" + (" zzfool" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(80)]
+    for tasks in (1, len(rows)):
+        labelled = spark.createDataFrame(spark.sparkContext.parallelize(rows, tasks), "text string, toxic int")
+        assert set(toxicity._telling(labelled, 100)) == {b"zzfo", b"zzfoo", b"zzfool"}
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     """Made-up people and numbers."""
     text = "Mr. John Doe (jd.7@mail.example.com, +1 (212) 555-0101, 10.1.2.3) pays by 4111 1111 1111 1111. Later Doe wrote from JD.7@mail.example.com."
