@@ -142,6 +142,24 @@ def test_repeated_passages(docs):
     assert (found[10].n_repeated, found[11].n_repeated, found[11].passages[0]["start"]) == (60, 60, 0)
 
 
+def test_passages_that_end_in_a_frequent_run_equal_all_pairs(spark):
+    """Made-up texts with 45 words in common; some pairs share the 12 words before these, too."""
+    notice = prose(1, 45)
+    texts = [f"{prose(100 + i, 20)} {prose(1000 + i % 100 if i < 120 else 2000 + i, 12)} {notice} {prose(3000 + i, 9)}".split() for i in range(300)]
+    texts += [[*prose(5000 + i, 5).split(), *texts[i % 3][: 52 + i], *prose(6000 + i, 30).split()] for i in range(9)]
+    holders = {}
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            holders.setdefault(tuple(words[at : at + 50]), set()).add(i)
+    shared = {}
+    for i, words in enumerate(texts):
+        if own := {at + k for at in range(len(words) - 49) if len(holders[tuple(words[at : at + 50])]) > 1 for k in range(50)}:
+            shared[i] = own
+    found = by_id(repeated_passages.repeated_passages(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")))
+    assert {i: {k for x in r.passages for k in range(x.start, x.end)} for i, r in found.items()} == shared
+    assert len(shared) >= 40
+
+
 def test_source_mix(docs, rows):
     found = by_id(source_mix.mixed_sizes(docs, block_words=50))
     again = by_id(source_mix.mixed_sizes(docs.repartition(2), block_words=50))
