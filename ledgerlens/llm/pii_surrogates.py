@@ -46,8 +46,18 @@ PATTERNS = {
     "name": (re.compile("|".join([*_TITLE, *_LISTED])), re.compile(rf"(?P<keep>\b(?:{'|'.join(_TITLE)})\.? ){_NAME}(?: {_NAME}){{0,2}}|\b(?:{'|'.join(_LISTED)}) {_NAME}")),
 }
 
+
+def _range(first: str, last: str) -> str:
+    return "".join(map(chr, range(ord(first), ord(last) + 1)))
+
+
 #: Characters that are exchanged with each other; all others stay.
-ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "áéíóúàèìòùâêîôûäëïöü"]
+ALPHABETS = [
+    "aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "áéíóúàèìòùâêîôûäëïöü",
+    "ãõåæøœąęěůőűāēīōū", "çñčďňřšťžćńśźżłşğ", "ёіїє",
+    "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ", _range("א", "ת"), _range("ء", "غ") + _range("ف", "ي") + "پچژگکی",
+    _range("一", "鿿"), _range("ぁ", "ゖ"), _range("ァ", "ヺ"), _range("가", "힣"), _range("ա", "ֆ"), _range("ა", "ჰ"), _range("ก", "ฮ"), _range("अ", "ह"),
+]
 _PLACE = {x: (alphabet, i) for alphabet in ALPHABETS for i, x in enumerate(alphabet)}
 
 
@@ -62,12 +72,15 @@ def _stream(key: str, *parts: object) -> Iterator[int]:
 def _permuted(key: str, kind: str, values: list[int], sizes: list[int]) -> list[int]:
     """A permutation of all lists of numbers under ``sizes``: each half is moved, in turn, by amounts that the other gives."""
     values, half = list(values), (len(values) + 1) // 2
-    for turn in range(6):
+    if len(values) == 1:
+        return [(values[0] + 1 + next(_stream(key, kind)) % max(sizes[0] - 1, 1)) % sizes[0]]
+    # A step between the turns and their reverse leaves no list where it was.
+    for turn, sign in [*((t, 1) for t in range(6)), *((t, -1) for t in reversed(range(6)))] if values else ():
         moved, other = (range(half), values[half:]) if turn % 2 else (range(half, len(values)), values[:half])
         for i, step in zip(moved, _stream(key, kind, turn, sizes, other)):
-            values[i] = (values[i] + step) % sizes[i]
-    if len(values) == 1:
-        values[0] = (values[0] + 1 + next(_stream(key, kind)) % max(sizes[0] - 1, 1)) % sizes[0]
+            values[i] = (values[i] + sign * step) % sizes[i]
+        if (turn, sign) == (5, 1):
+            values[0] = (values[0] + 1) % sizes[0]
     return values
 
 
@@ -125,6 +138,11 @@ def surrogate(key: str, kind: str, text: str) -> str:
     return MAKERS[kind](key, text) if kind in MAKERS else _letters(key, kind, text)
 
 
+def _mention(name: str) -> str:
+    """A pattern for a name; in East Asian scripts other words may follow without a space."""
+    return re.escape(name) if name[0] >= "\u3040" else rf"\b{re.escape(name)}\b"
+
+
 def entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and apart; of entities that overlap the first, then the longest, counts."""
     found = []
@@ -134,7 +152,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     names = {word for start, end, kind in found if kind == "name" for word in text[start:end].split(" ")}
     if names:
         # Later mentions by one of the names alone.
-        found += [(m.start(), m.end(), "name") for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b", text)]
+        found += [(m.start(), m.end(), "name") for m in re.finditer("|".join(map(_mention, sorted(names))), text)]
     out: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found, key=lambda x: (x[0], -x[1])):
         if not out or start >= out[-1][1]:

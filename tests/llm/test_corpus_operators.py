@@ -230,6 +230,18 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert card[0] == "4" and pii_surrogates._luhn(card) == 0
 
 
+def test_names_of_all_scripts_are_replaced():
+    """Made-up people."""
+    names = ["Παπαδόπουλος", "محمود", "כהן", "李明", "たなか", "タナカ", "김철수", "Ørsted", "Коваль", "Ed"]
+    for name in names:
+        text = f"Mr. {name} pays."
+        assert [text[a:b] for a, b, _ in pii_surrogates.entities(text)] == [name]
+        assert all(pii_surrogates.surrogate(str(key), "name", name) != name for key in range(300))
+    assert len(pii_surrogates.entities("Mr. 李明 pays. 昨天李明说")) == 2
+    two = {pii_surrogates.surrogate("key", "name", a + b) for a in "אבגד" for b in "אבגד"}
+    assert len(two) == 16
+
+
 def test_empty_tables(empty, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     labels, benchmark = (spark.createDataFrame([], f"{x}, text string") for x in ("doc_id long, toxic int", "item_id long"))
