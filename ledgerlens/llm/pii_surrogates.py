@@ -35,12 +35,19 @@ _LISTED = {name: group for group, names in GIVEN_NAMES.items() for name in names
 _TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
 _NAME = r"[^\W\d_a-zа-яё][^\W\d_A-ZА-ЯЁ]+"
 
+#: Phone numbers without + or 0 before them: an area code in brackets, 3-3-4 digits, or nine digits in groups. Without separators they look like any number.
+_NATIONAL = (
+    r"(?<!\w)\((?:[1-9]\d\)[ .-]?\d{3,5}[ .-]?\d{4}|[1-9]\d\d\)[ .-]?\d{3}[ .-]?\d{3,4})(?![.,-]?\d|\w)"
+    r"|(?<!\w)(?<!\d[.,])[2-9]\d\d([ .-])\d{3}\2\d{4}(?![.,-]?\d|\w)"
+    r"|(?<!\w)(?<!\d[ .,-])[4-9]\d(?:\d(?:([ -])\d{3}\3\d{3}|(?: \d\d){3})|[ ]\d{3}(?: \d\d){2})(?![ .,-]?\d|\w)"
+)
+
 #: Kinds of entity: a quick pattern that occurs in every text with one, and their own. What a group ``keep`` matches stays.
 PATTERNS = {
     "email": (re.compile("@"), re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")),
     "ip": (re.compile(r"\.\d{1,3}\.\d"), re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")),
     "card": (re.compile(r"\d{4}"), re.compile(r"(?<![\w.])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\w)")),
-    "phone": (re.compile(r"\d\d"), re.compile(r"(?<!\w)(?P<keep>\+\d{1,3}|0)[ (.-]{0,2}\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)")),
+    "phone": (re.compile(r"\d\d"), re.compile(r"(?<!\w)(?P<keep>\+\d{1,3}|0)[ (.-]{0,2}\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|" + _NATIONAL)),
     "national id": (re.compile(r"-\d\d-"), re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
     "secret": (re.compile("[=:]|[Aa][KkSsKſ][Iiİı][Aa]"), re.compile(r"(?P<keep>\b(?:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?)[^\s\"',;]{4,}|\bA[KS]IA[0-9A-Z]{12,}", re.IGNORECASE)),
     "name": (re.compile("|".join([*_TITLE, *_LISTED])), re.compile(rf"(?P<keep>\b(?:{'|'.join(_TITLE)})\.? ){_NAME}(?: {_NAME}){{0,2}}|\b(?:{'|'.join(_LISTED)}) {_NAME}")),

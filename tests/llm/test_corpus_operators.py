@@ -242,6 +242,18 @@ def test_names_of_all_scripts_are_replaced():
     assert len(two) == 16
 
 
+def test_national_phone_numbers():
+    """Made-up numbers."""
+    phones = ["(212) 555-0187", "212-555-0187", "212.555.0187", "212 555 0187", "912 345 678", "612 34 56 78", "91 234 56 78", "(11) 91234-5678"]
+    for phone in phones:
+        text = f"In 2024, call {phone}, or write."
+        assert [(text[a:b], kind) for a, b, kind in pii_surrogates.entities(text)] == [(phone, "phone")]
+    text = "Call 1-800-555-0199."
+    assert [text[a:b] for a, b, _ in pii_surrogates.entities(text)] == ["800-555-0199"]
+    for text in ("2024-05-17", "17.05.2024", "version 3.11.2", "1 912 345 678 people", "912 345 678 901", "12 345 678", "912,345,678.50", "1234567890", "(2019) 572-5780", "pages 212-555", "978-3-16-148410-0"):
+        assert pii_surrogates.entities(text) == [], text
+
+
 def test_empty_tables(empty, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     labels, benchmark = (spark.createDataFrame([], f"{x}, text string") for x in ("doc_id long, toxic int", "item_id long"))
