@@ -17,6 +17,7 @@ from ledgerlens.llm.exact_dedup import exact_groups
 from ledgerlens.llm.language_id import fit_languages, identify_languages
 from ledgerlens.llm.line_dedup import drop_repeated_lines
 from ledgerlens.llm.near_duplicates import near_duplicate_classes
+from ledgerlens.llm.piece_encoding import encode_pieces
 from ledgerlens.llm.pii_surrogates import replace_pii
 from ledgerlens.llm.repeated_passages import repeated_passages
 from ledgerlens.llm.source_mix import mixed_sizes
@@ -25,6 +26,7 @@ from ledgerlens.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_scores
 from ledgerlens.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _sha256(text: Column) -> Column:
@@ -74,6 +76,14 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     return token_counts(read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of each document's ids under PIECE_MODEL in the folder that TOKENIZER_DIR names, and of the text they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        found = encode_pieces(read_table(spark, tables, "documents"), file.read())
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _sha256(ids).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"), "agreed")
+
+
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of each document with its toxic sentences; a quarter of the ids is held out from learning."""
     docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
