@@ -63,13 +63,13 @@ def is_missing(c: str | Column) -> Column:
 
 
 def missing_as_null(c: str | Column) -> Column:
-    """The cell text, with the reader's missing tokens as null.
+    """The cell text, with empty cells as null.
 
-    Used to compare whole lines: a missing token equals only another missing
-    token or null; any other text, the empty string included, compares exactly.
+    Used to compare whole lines: null, the empty text and the reader's missing
+    tokens all stand for an empty cell; other text, white space included, compares exactly.
     """
     c = col_of(c)
-    return F.when(c.isNull() | c.isin(MISSING_TOKENS), F.lit(None)).otherwise(c)
+    return F.when(c.isin("", *MISSING_TOKENS), F.lit(None)).otherwise(c)
 
 
 def is_numeric(c: str | Column) -> Column:

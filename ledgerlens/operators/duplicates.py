@@ -8,7 +8,7 @@ the partitions of very large groups instead of sorting them in one task, as
 a window over the group would.
 
 Whole-line equality compares a SHA-256 fingerprint of the ten canonical cells
-(missing tokens folded to null, other text exact) instead of the cells, so the
+(empty cells as null, other text exact) instead of the cells, so the
 two shuffles move about 40 bytes per line however wide the descriptions are.
 """
 

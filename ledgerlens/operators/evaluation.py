@@ -252,6 +252,6 @@ def usefulness_task_pack(report: DataFrame, cases: DataFrame) -> DataFrame:
             " | ",
             F.concat(F.lit("row "), F.col("row_index").cast("string")),
             F.col("issue_type"),
-            F.coalesce(F.col("column_name"), F.lit("")),
+            F.coalesce(F.col("column_name"), F.lit("full row")),
         ).alias("short_error"),
     )

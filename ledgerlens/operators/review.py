@@ -22,8 +22,8 @@ def _lookup(mapping: dict, key: Column) -> Column:
 
 
 def decision_word(c: Column) -> Column:
-    """Trimmed lower-case decision text, null as pending; unknown words kept."""
-    return F.coalesce(F.lower(strip_ws(c)), F.lit("pending"))
+    """Trimmed lower-case decision text, null or '' as pending; unknown words kept, white space alone gives ''."""
+    return F.when(c.isNull() | (c == ""), "pending").otherwise(F.lower(strip_ws(c)))
 
 
 def normalise_decision(c: Column) -> Column:

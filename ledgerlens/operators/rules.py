@@ -53,15 +53,15 @@ _DETAIL = FINDING_COLUMNS[4:]
 # Presence rules of stage 1: (rule, issue type, column, order inside the stage, optional?).
 PRESENCE_RULES = [
     ("VR001", "missing_transaction_date", "date", 0, False),
-    ("VR004", "missing_net_amount", "net_amount", 10, False),
-    ("VR006", "missing_vat_amount", "vat_amount", 20, False),
-    ("VR013", "blank_description", "description", 30, False),
-    ("VR017", "missing_required_review_field", "invoice_reference", 40, True),
-    ("VR017", "missing_required_review_field", "gross_amount", 41, True),
-    ("VR017", "missing_required_review_field", "vat_code", 42, True),
-    ("VR012", "missing_counterparty_reference", "counterparty_ref", 50, True),
-    ("VR014", "missing_evidence_reference", "document_reference", 60, True),
-    ("VR019", "missing_transaction_category_support_field", "category", 70, True),
+    ("VR004", "missing_net_amount", "net_amount", 3, False),
+    ("VR006", "missing_vat_amount", "vat_amount", 4, False),
+    ("VR013", "blank_description", "description", 2, False),
+    ("VR017", "missing_required_review_field", "invoice_reference", 1, True),
+    ("VR017", "missing_required_review_field", "gross_amount", 6, True),
+    ("VR017", "missing_required_review_field", "vat_code", 5, True),
+    ("VR012", "missing_counterparty_reference", "counterparty_ref", 7, True),
+    ("VR014", "missing_evidence_reference", "document_reference", 8, True),
+    ("VR019", "missing_transaction_category_support_field", "category", 9, True),
 ]
 OPTIONAL_PRESENCE = {"VR017", "VR012", "VR014", "VR019"}
 LINE_RULES = ["VR001", "VR004", "VR006", "VR013", "VR017", "VR012", "VR014", "VR019",

@@ -151,15 +151,15 @@ def _id(rule: str, fields: list[str]) -> str:
 # Findings of each rule, one CTE each, in the shared long layout.
 _PRESENCE = [
     ("VR001", "missing_transaction_date", "date", 0, None),
-    ("VR004", "missing_net_amount", "net_amount", 10, None),
-    ("VR006", "missing_vat_amount", "vat_amount", 20, None),
-    ("VR013", "blank_description", "description", 30, None),
-    ("VR017", "missing_required_review_field", "invoice_reference", 40, "invoice_reference"),
-    ("VR017", "missing_required_review_field", "gross_amount", 41, "gross_amount"),
-    ("VR017", "missing_required_review_field", "vat_code", 42, "vat_code"),
-    ("VR012", "missing_counterparty_reference", "counterparty_ref", 50, "counterparty_ref"),
-    ("VR014", "missing_evidence_reference", "document_reference", 60, "document_reference"),
-    ("VR019", "missing_transaction_category_support_field", "category", 70, "category"),
+    ("VR004", "missing_net_amount", "net_amount", 3, None),
+    ("VR006", "missing_vat_amount", "vat_amount", 4, None),
+    ("VR013", "blank_description", "description", 2, None),
+    ("VR017", "missing_required_review_field", "invoice_reference", 1, "invoice_reference"),
+    ("VR017", "missing_required_review_field", "gross_amount", 6, "gross_amount"),
+    ("VR017", "missing_required_review_field", "vat_code", 5, "vat_code"),
+    ("VR012", "missing_counterparty_reference", "counterparty_ref", 7, "counterparty_ref"),
+    ("VR014", "missing_evidence_reference", "document_reference", 8, "document_reference"),
+    ("VR019", "missing_transaction_category_support_field", "category", 9, "category"),
 ]
 
 
@@ -247,7 +247,7 @@ ZERO_AMOUNTS_SQL = _with(
 )
 
 _norm_cells = ", ".join(
-    f"CASE WHEN {c} IS NULL OR {c} IN ({', '.join(_q(t) for t in MISSING_TOKENS)}) THEN NULL ELSE {c} END AS k_{c}"
+    f"CASE WHEN {c} IN ({', '.join(_q(t) for t in ['', *MISSING_TOKENS])}) THEN NULL ELSE {c} END AS k_{c}"
     for c in CANONICAL_COLUMNS
 )
 _kcols = ", ".join(f"k_{c}" for c in CANONICAL_COLUMNS)
@@ -519,7 +519,7 @@ FROM history"""
 DECISION_SAVE_GATE_SQL = _wf(
     f""", g AS (
   SELECT r.decision_seq, r.dataset_name, coalesce(r.issue_id, r.finding_id) AS issue_id,
-    coalesce(lower({_trim('r.decision')}), 'pending') AS decision, r.note, r.evidence_checked,
+    CASE WHEN coalesce(r.decision, '') = '' THEN 'pending' ELSE lower({_trim('r.decision')}) END AS decision, r.note, r.evidence_checked,
     k.issue_id IS NOT NULL AS known
   FROM review_decisions r LEFT JOIN (SELECT DISTINCT dataset_name, issue_id FROM findings) k
     ON r.dataset_name = k.dataset_name AND coalesce(r.issue_id, r.finding_id) = k.issue_id
@@ -1082,7 +1082,7 @@ USEFULNESS_TASK_PACK_SQL = _with(
     + """,
 n AS (SELECT *, row_number() OVER (PARTITION BY dataset_name ORDER BY row_index, rule_id, issue_id) AS k FROM side)
 SELECT dataset_name, upper(dataset_name) || '-' || lpad(k::VARCHAR, greatest(2, length(k::VARCHAR))::INTEGER, '0') AS task_id, issue_id,
-  'row ' || row_index || ' | ' || issue_type_text || ' | ' || coalesce(baseline_field, '') AS short_error
+  'row ' || row_index || ' | ' || issue_type_text || ' | ' || coalesce(baseline_field, 'full row') AS short_error
 FROM (SELECT *, baseline_error AS issue_type_text FROM n)"""
 )
 
@@ -1271,7 +1271,8 @@ canon AS (
     (row_number() OVER (PARTITION BY file_name ORDER BY spend_id) - 1) AS row_index,
     date_text AS date, '' AS invoice_reference, description_text AS description,
     net::DECIMAL(20,2)::VARCHAR AS net_amount, '0.00' AS vat_amount, '' AS vat_code, '' AS gross_amount,
-    '' AS counterparty_ref, '' AS document_reference, '' AS category, NULL::TIMESTAMP AS received_at, true AS supported
+    '' AS counterparty_ref, '' AS document_reference,
+    CASE WHEN feed = 'C' THEN merchant_category ELSE expense_type END AS category, NULL::TIMESTAMP AS received_at, true AS supported
   FROM adapted2
 ),"""
 
@@ -1280,7 +1281,8 @@ def _public_base() -> str:
     base = REVIEW_BASE_CTE
     start = base.index("\ndl AS (") + 1
     end = base.index("\np AS (") + 1
-    return base[:start] + _PUBLIC_CANON.strip() + "\n" + base[end:]
+    only_category = base[end:].replace("JOIN fprof USING (dataset_name) GROUP", "CROSS JOIN (SELECT ['category'] AS fields) GROUP")
+    return base[:start] + _PUBLIC_CANON.strip() + "\n" + only_category
 
 
 PUBLIC_SPEND_REVIEW_SQL = (
