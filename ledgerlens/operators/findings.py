@@ -80,6 +80,11 @@ def fill_column_name(text: Column, column_name: Column) -> Column:
     return F.when(column_name.isNull(), text).otherwise(F.replace(text, F.lit("{column_name}"), column_name))
 
 
+def report_value() -> Column:
+    """The text of the cell that a finding points at; 'blank' without one, null if it names no column."""
+    return F.when(F.col("column_name").isNotNull(), F.when(is_blank("cell"), "blank").otherwise(F.col("cell")))
+
+
 def issue_report(findings: DataFrame) -> DataFrame:
     """One report row per finding: checked column and value, catalogue texts, bounds for outliers."""
     is_outlier = F.col("rule_id") == "VR015"
@@ -91,7 +96,7 @@ def issue_report(findings: DataFrame) -> DataFrame:
         "issue_type",
         "row_index",
         "column_name",
-        F.when(cn.isNull(), F.lit(None)).when(is_blank("cell"), F.lit("blank")).otherwise(F.col("cell")).alias("value"),
+        report_value().alias("value"),
         "status",
         "risk_level",
         fill_column_name(F.col("detection_summary"), cn).alias("detection_summary"),

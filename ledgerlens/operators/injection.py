@@ -1,40 +1,38 @@
 """Fault injection: corrupt a clean ledger in controlled proportions and log every change.
 
-The clean baseline is built from well-formed lines: a valid date, plain
-numeric amounts, a description and a counterparty. VAT is re-derived from
-the declared code (20 % standard, 5 % reduced, 0 % otherwise) and gross from
-net plus VAT, so the baseline raises no line finding of its own. Lines keep
-their positions in the file.
-
-Which line gets which fault is decided by a seeded hash of (data set, line),
-not by random sampling: the choice is the same however the data is
-partitioned and on every rerun. Shares of the hash range are disjoint, so a
-line carries at most one in-place fault; duplicates are appended as new lines
-at the end of their data set, and outliers pick one line in up to five
-counterparties with at least three lines.
+Clean lines are those that the review has nothing to say about and that hold
+every value a fault may spoil. Of n such lines, each kind of fault takes an exact
+share, at least one line, in random order by a seeded hash: no line gets two
+faults, and every rerun makes the same ones. Copies are added as new lines at
+the end of their data set.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.cells import is_missing, strip_ws
+from ledgerlens.functions.cells import strip_ws
 from ledgerlens.operators.ordering import ordinal_positions
-from ledgerlens.schema import CANONICAL_COLUMNS, REDUCED_CODES, STANDARD_CODES
-
-# Share of lines given each in-place fault, in hash-range order.
-FAULT_SHARES = [
-    ("vat_math_inconsistency", 0.04),
-    ("gross_inconsistency", 0.03),
-    ("missing_value", 0.04),
-    ("invalid_numeric", 0.025),
-    ("invalid_date_format", 0.025),
-    ("semantic_risk", 0.005),
-]
-DUPLICATE_SHARE = 0.01
-OUTLIER_COUNTERPARTIES = 5
-OUTLIER_MIN_LINES = 3
+from ledgerlens.operators.sampling import draw_rows
+from ledgerlens.schema import CANONICAL_COLUMNS
+from ledgerlens.session import checkpoint_root
+
+#: Lines in a thousand that get each kind of fault.
+FAULTS = {
+    "vat_math_inconsistency": 40,
+    "gross_inconsistency": 30,
+    "missing_value": 40,
+    "invalid_numeric": 25,
+    "invalid_date_format": 25,
+    "semantic_risk": 5,
+    "group_outlier_amount": 5,
+    "duplicate": 10,
+}
+#: An outlier is so many times its counterparty's middle amount.
+OUTLIER_FACTOR = 15
 
 # Replacement texts for the malformed-value faults (made-up junk values).
 JUNK_NUMBERS = ["twelve", "0x1F", "12 50", "#VALUE!", "GBP?", "1.2.3"]
@@ -42,186 +40,96 @@ JUNK_DATES = ["31/02/2025", "Q3-2025", "2025/13/45", "TBC", "next tuesday", "00/
 # Made-up wording that a reviewer should notice in a description.
 SENSITIVE_WORDING = ["personal gift", "cash withdrawal for director", "family holiday"]
 BLANKED_FIELDS = ["description", "counterparty_ref", "date"]
-
-
-def _unit(seed: int, *cols: str) -> Column:
-    """A repeatable number in [0, 1) from a seeded hash of the given columns."""
-    return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1_000_000)) / F.lit(1_000_000.0)
-
-
-def _pick(options: list[str], seed: int) -> Column:
-    arr = F.array(*[F.lit(o) for o in options])
-    return F.element_at(arr, (F.pmod(F.xxhash64(F.lit(seed), "dataset_name", "row_index"), F.lit(len(options))) + 1).cast("int"))
-
-
-def clean_baseline(parsed: DataFrame) -> DataFrame:
-    """Well-formed lines with VAT and gross re-derived from net and the VAT code."""
-    ok = (
-        F.col("net_ok")
-        & F.col("date_value").isNotNull()
-        & ~is_missing("description")
-        & ~is_missing("counterparty_ref")
-        & F.col("net_dec").isNotNull()
-    )
-    code = F.col("code")
-    rate = (
-        F.when(F.coalesce(code.isin(STANDARD_CODES), F.lit(False)), F.lit("0.20"))
-        .when(F.coalesce(code.isin(REDUCED_CODES), F.lit(False)), F.lit("0.05"))
-        .otherwise(F.lit("0.00"))
-        .cast("decimal(4,2)")
-    )
-    net = F.round(F.col("net_dec"), 2).cast("decimal(20,2)")
-    vat = F.round(net * rate, 2).cast("decimal(20,2)")
-    base = parsed.filter(ok).select(
-        "dataset_name",
-        "row_index",
-        F.date_format("date_value", "yyyy-MM-dd").alias("date"),
-        strip_ws("invoice_reference").alias("invoice_reference"),
-        strip_ws("description").alias("description"),
-        net.cast("string").alias("net_amount"),
-        vat.cast("string").alias("vat_amount"),
-        F.coalesce(code, F.lit("EXEMPT")).alias("vat_code"),
-        (net + vat).cast("decimal(20,2)").cast("string").alias("gross_amount"),
-        strip_ws("counterparty_ref").alias("counterparty_ref"),
-        strip_ws("document_reference").alias("document_reference"),
-        strip_ws("category").alias("category"),
-        F.when(code.isin(STANDARD_CODES), True).otherwise(False).alias("standard"),
-    )
-    return base
-
-
-def _in_place(base: DataFrame, seed: int) -> DataFrame:
-    """Apply at most one in-place fault per line; keep original and new values."""
-    u = _unit(seed, "dataset_name", "row_index")
-    bounds, lo = [], 0.0
-    for name, share in FAULT_SHARES:
-        bounds.append((name, lo, lo + share))
-        lo += share
-    kind = None
-    for name, a, b in bounds:
-        cond = (u >= a) & (u < b)
-        if name == "vat_math_inconsistency":
-            cond = cond & F.col("standard")
-        kind = F.when(cond, F.lit(name)) if kind is None else kind.when(cond, F.lit(name))
-    df = base.withColumn("fault", kind)
-    blank_field = _pick(BLANKED_FIELDS, seed + 1)
-    field = (
-        F.when(F.col("fault") == "vat_math_inconsistency", F.lit("vat_amount"))
-        .when(F.col("fault") == "gross_inconsistency", F.lit("gross_amount"))
-        .when(F.col("fault") == "missing_value", blank_field)
-        .when(F.col("fault") == "invalid_numeric", F.lit("net_amount"))
-        .when(F.col("fault") == "invalid_date_format", F.lit("date"))
-        .when(F.col("fault") == "semantic_risk", F.lit("description"))
-    )
-    df = df.withColumn("field_changed", field)
-    net = F.col("net_amount").cast("decimal(20,2)")
-    gross = F.col("gross_amount").cast("decimal(20,2)")
-    new_value = (
-        F.when(F.col("fault") == "vat_math_inconsistency", F.round(net * F.lit("0.12").cast("decimal(4,2)"), 2).cast("decimal(20,2)").cast("string"))
-        .when(F.col("fault") == "gross_inconsistency", (gross + F.lit(5).cast("decimal(20,2)")).cast("string"))
-        .when(F.col("fault") == "missing_value", F.lit(""))
-        .when(F.col("fault") == "invalid_numeric", _pick(JUNK_NUMBERS, seed + 2))
-        .when(F.col("fault") == "invalid_date_format", _pick(JUNK_DATES, seed + 3))
-        .when(F.col("fault") == "semantic_risk", F.concat(F.col("description"), F.lit(" - "), _pick(SENSITIVE_WORDING, seed + 4)))
-    )
+SPOILT_AMOUNTS = ["net_amount", "vat_amount"]
+#: What a line must hold to be a clean one.
+NEEDED = ["date", "description", "net_amount", "vat_amount", "gross_amount", "counterparty_ref"]
+LINE = ["dataset_name", "row_index"]
+
+
+def clean_lines(parsed: DataFrame, findings: DataFrame) -> DataFrame:
+    """Parsed lines without findings that hold all values in NEEDED, cells as written."""
+    whole = reduce(lambda a, b: a & b, [~F.col(f"m_{c}") for c in NEEDED])
+    return parsed.where(whole).join(findings.select(*LINE), LINE, "left_anti").select(*LINE, *CANONICAL_COLUMNS)
+
+
+def _number(salt: int, n: int) -> Column:
+    """A repeatable number from 0 to n - 1 for a line."""
+    return F.pmod(F.xxhash64(F.lit(salt), *LINE), F.lit(n)).cast("int")
+
+
+def _pick(options: list[str], salt: int) -> Column:
+    return F.get(F.array(*map(F.lit, options)), _number(salt, len(options)))
+
+
+def _money(amount: Column) -> Column:
+    """An amount as text with two decimals, whatever its size."""
+    return F.coalesce(amount.try_cast("decimal(38,2)").cast("string"), F.format_string("%.2f", amount.cast("double")))
+
+
+def _wrong_total(salt: int) -> Column:
+    """Net and VAT together plus 0.50 to 20.00, by exact decimals where they hold the amounts."""
+    extra = (_number(salt, 1951) + 50).cast("decimal(10,0)") * F.lit("0.01").cast("decimal(3,2)")
+    net, vat = (strip_ws(c) for c in SPOILT_AMOUNTS)
+    exact = F.try_add(F.try_add(net.try_cast("decimal(38,6)"), vat.try_cast("decimal(38,6)")), extra.cast("decimal(38,6)"))
+    return F.coalesce(_money(exact), F.format_string("%.2f", (net.cast("double") + vat.cast("double")) * 2))
+
+
+def inject(lines: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """(lines with faults, fault log) from ``clean_lines``; with fewer than eight lines, the last kinds find none left."""
+    sizes = [lambda n, part=part: F.greatest(F.lit(1), F.floor(n * part / 1000)) for part in FAULTS.values()]
+    drawn = draw_rows(lines, [], LINE, lambda n: sum(size(n) for size in sizes), seed)
+    kind, upto = F.when(F.lit(False), ""), F.lit(0)
+    for name, size in zip(FAULTS, sizes, strict=True):
+        upto = upto + size(F.col("population_size"))
+        kind = kind.when(F.col("draw_number") <= upto, name)
+    net = strip_ws("net_amount").cast("double")
+    usual = lines.groupBy("dataset_name", "counterparty_ref").agg(F.approx_percentile(F.abs(net), 0.5).alias("usual"))
+    drawn = drawn.withColumn("fault", kind).join(usual, ["dataset_name", "counterparty_ref"])
+
+    changes = {
+        "vat_math_inconsistency": (F.lit("vat_amount"), _money(net * 0.12)),
+        "gross_inconsistency": (F.lit("gross_amount"), _wrong_total(seed + 1)),
+        "missing_value": (_pick(BLANKED_FIELDS, seed + 2), F.lit("")),
+        "invalid_numeric": (_pick(SPOILT_AMOUNTS, seed + 3), _pick(JUNK_NUMBERS, seed + 4)),
+        "invalid_date_format": (F.lit("date"), _pick(JUNK_DATES, seed + 5)),
+        "semantic_risk": (F.lit("description"), F.concat("description", F.lit(" - "), _pick(SENSITIVE_WORDING, seed + 6))),
+        "group_outlier_amount": (F.lit("net_amount"), _money((F.col("usual") + 1) * OUTLIER_FACTOR)),
+    }
+    field, new = (F.coalesce(*[F.when(F.col("fault") == k, v[i]) for k, v in changes.items()]) for i in (0, 1))
+    checkpoint_root(lines.sparkSession)
+    drawn = drawn.withColumns({"field_changed": field, "new_value": new}).checkpoint()
     original = F.coalesce(*[F.when(F.col("field_changed") == c, F.col(c)) for c in CANONICAL_COLUMNS])
-    df = df.withColumn("original_value", original).withColumn("new_value", new_value)
     cells = [F.when(F.col("field_changed") == c, F.col("new_value")).otherwise(F.col(c)).alias(c) for c in CANONICAL_COLUMNS]
-    return df.select("dataset_name", "row_index", *cells, "fault", "field_changed", "original_value", "new_value", "standard")
-
-
-def _outliers(lines: DataFrame, seed: int) -> DataFrame:
-    """One clean line in up to five counterparties with three or more lines, net set to 15x the median."""
-    clean = lines.filter(F.col("fault").isNull())
-    groups = clean.groupBy("dataset_name", "counterparty_ref").agg(
-        F.count(F.lit(1)).alias("n"), F.median(F.col("net_amount").cast("double")).alias("median")
-    ).filter((F.col("n") >= OUTLIER_MIN_LINES) & (F.col("median") > 0))
-    gw = Window.partitionBy("dataset_name").orderBy(F.xxhash64(F.lit(seed), "counterparty_ref"))
-    chosen = groups.withColumn("g", F.row_number().over(gw)).filter(F.col("g") <= OUTLIER_COUNTERPARTIES)
-    cand = clean.join(chosen.select("dataset_name", "counterparty_ref", "median"), ["dataset_name", "counterparty_ref"])
-    lw = Window.partitionBy("dataset_name", "counterparty_ref").orderBy(F.xxhash64(F.lit(seed + 5), "row_index"))
-    picked = cand.withColumn("k", F.row_number().over(lw)).filter(F.col("k") == 1)
-    return picked.select(
-        "dataset_name",
-        "row_index",
-        F.format_string("%.2f", F.col("median") * 15).alias("outlier_net"),
-    )
-
-
-def inject(parsed: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """(corrupted lines, fault log) from parsed canonical lines."""
-    base = clean_baseline(parsed)
-    lines = _in_place(base, seed)
-    outl = _outliers(lines, seed)
-    lines = lines.join(outl, ["dataset_name", "row_index"], "left")
-    is_out = F.col("outlier_net").isNotNull()
-    lines = lines.select(
-        "dataset_name",
-        "row_index",
-        *[
-            F.when(is_out, F.col("outlier_net")).otherwise(F.col(c)).alias(c) if c == "net_amount" else F.col(c)
-            for c in CANONICAL_COLUMNS
-        ],
-        F.when(is_out, F.lit("group_outlier_amount")).otherwise(F.col("fault")).alias("fault"),
-        F.when(is_out, F.lit("net_amount")).otherwise(F.col("field_changed")).alias("field_changed"),
-        F.when(is_out, F.col("net_amount")).otherwise(F.col("original_value")).alias("original_value"),
-        F.when(is_out, F.col("outlier_net")).otherwise(F.col("new_value")).alias("new_value"),
+    details = ["fault", "field_changed", "original_value", "new_value"]
+    changed = drawn.where("fault != 'duplicate'").withColumn("original_value", original).select(*LINE, *cells, *details)
+
+    ends = lines.groupBy("dataset_name").agg(F.max("row_index").alias("end"))
+    copies = ordinal_positions(drawn.where("fault = 'duplicate'"), ["dataset_name"], [F.col("row_index")], "copy").join(ends, "dataset_name")
+    added = copies.select(
+        "dataset_name", (F.col("end") + F.col("copy")).alias("row_index"), *CANONICAL_COLUMNS, "fault", F.lit("row").alias("field_changed"),
+        F.col("row_index").cast("string").alias("original_value"), F.lit("copy of an earlier row").alias("new_value"),
     )
-    # Duplicates: copy chosen clean lines to the end of their data set, half of them with net and gross 0.01 higher.
-    dup_pick = lines.filter(F.col("fault").isNull() & (_unit(seed + 6, "dataset_name", "row_index") < DUPLICATE_SHARE))
-    tops = lines.groupBy("dataset_name").agg(F.max("row_index").alias("top"))
-    shifted = _unit(seed + 7, "dataset_name", "row_index") < 0.5
-    cent = F.lit("0.01").cast("decimal(20,2)")
-    numbered = ordinal_positions(dup_pick, ["dataset_name"], [F.col("row_index")], "copy_number")
-    dups = numbered.join(tops, "dataset_name").select(
-        "dataset_name",
-        (F.col("top") + F.col("copy_number")).cast("bigint").alias("row_index"),
-        *[
-            F.when(shifted, (F.col(c).cast("decimal(20,2)") + cent).cast("string")).otherwise(F.col(c)).alias(c)
-            if c in ("net_amount", "gross_amount")
-            else F.col(c)
-            for c in CANONICAL_COLUMNS
-        ],
-        F.lit("duplicate").alias("fault"),
-        F.lit("row").alias("field_changed"),
-        F.col("row_index").cast("string").alias("original_value"),
-        F.when(shifted, F.lit("copy with amounts 0.01 higher")).otherwise(F.lit("copy of an earlier row")).alias("new_value"),
+    faulty = changed.unionByName(added)
+    untouched = lines.join(changed.select(*LINE), LINE, "left_anti")
+    log = faulty.select(
+        "dataset_name", F.format_string("REC-%05d", F.col("row_index") + 1).alias("record_id"), "row_index",
+        F.col("fault").alias("poison_type"), "field_changed", "original_value", "new_value",
     )
-    out = lines.unionByName(dups)
-    log = out.filter(F.col("fault").isNotNull()).select(
-        "dataset_name",
-        F.format_string("REC-%05d", F.col("row_index") + 1).alias("record_id"),
-        "row_index",
-        F.col("fault").alias("poison_type"),
-        "field_changed",
-        "original_value",
-        "new_value",
-    )
-    return out.select("dataset_name", "row_index", *CANONICAL_COLUMNS), log
-
+    return untouched.unionByName(faulty.select(*untouched.columns)), log
 
-def as_review_tables(corrupted: DataFrame, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Corrupted lines as (ledger_rows, ledger_files) tables of fault-injected data sets.
 
-    Each source data set becomes ``<name>_testbed`` with all ten canonical
-    headings, so the review can be run on it and scored against the log.
-    """
-    rows = corrupted.select(
-        F.xxhash64("dataset_name", "row_index").alias("line_id"),
-        F.concat("dataset_name", F.lit("_testbed")).alias("dataset_name"),
-        "row_index",
-        *CANONICAL_COLUMNS,
-        F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("received_at"),
-    )
-    files = profile.join(corrupted.select("dataset_name").distinct(), "dataset_name", "left_semi").select(
-        F.xxhash64("dataset_name").alias("file_id"),
-        F.concat("dataset_name", F.lit("_testbed")).alias("dataset_name"),
-        F.lit("testbed").alias("source_kind"),
-        F.concat("dataset_name", F.lit("_testbed.csv")).alias("file_name"),
-        F.lit("utf-8").alias("encoding"),
-        F.array(*[F.lit(c) for c in CANONICAL_COLUMNS]).alias("headings"),
-        "period_start",
-        "period_end",
-        F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("uploaded_at"),
+def as_review_tables(lines: DataFrame, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines as (ledger_rows, ledger_files) of data sets that hold all canonical columns, ready for a review."""
+    rows = lines.select(F.xxhash64(*LINE).alias("line_id"), *lines.columns, F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("received_at"))
+    files = profile.join(lines.select("dataset_name").distinct(), "dataset_name", "left_semi").select(
+        F.xxhash64("dataset_name").alias("file_id"), "dataset_name", F.lit("testbed").alias("source_kind"), "file_name", F.lit("utf-8").alias("encoding"),
+        F.array(*map(F.lit, CANONICAL_COLUMNS)).alias("headings"), "period_start", "period_end", F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("uploaded_at"),
     )
     return rows, files
+
+
+def recall_by_kind(log: DataFrame, findings: DataFrame) -> DataFrame:
+    """For each kind of fault, its lines, those with any finding, and the share found."""
+    flagged = findings.select(*LINE, F.lit(True).alias("found")).distinct()
+    counts = log.join(flagged, LINE, "left").groupBy("poison_type").agg(F.count(F.lit(1)).alias("injected_rows"), F.count("found").alias("detected_rows"))
+    return counts.withColumn("recall", F.col("detected_rows") / F.col("injected_rows"))

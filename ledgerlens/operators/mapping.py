@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.cells import strip_ws
 from ledgerlens.schema import CANONICAL_COLUMNS, HEADING_ALIASES, REQUIRED_COLUMNS
 
 
@@ -48,15 +49,15 @@ def field_entries() -> F.Column:
     )
 
 
+def normalised(heading: str | F.Column) -> F.Column:
+    """A heading as it is compared: trimmed, lower case, spaces as underscores."""
+    return F.replace(F.lower(strip_ws(heading)), F.lit(" "), F.lit("_"))
+
+
 def heading_matches(files: DataFrame) -> DataFrame:
     """Best heading per (dataset_name, canonical_field) that has one."""
     spark = files.sparkSession
-    headings = files.select(
-        "dataset_name", F.posexplode("headings").alias("pos", "heading")
-    ).withColumn(
-        "norm",
-        F.replace(F.lower(F.regexp_replace("heading", r"(?U)^\s+|\s+$", "")), F.lit(" "), F.lit("_")),
-    )
+    headings = files.select("dataset_name", F.posexplode("headings").alias("pos", "heading")).withColumn("norm", normalised("heading"))
     cands = F.broadcast(candidate_table(spark))
     matched = headings.join(cands, headings["norm"] == cands["candidate"])
     return matched.groupBy("dataset_name", "canonical_field").agg(
@@ -153,3 +154,38 @@ def unsupported_inputs(files: DataFrame) -> DataFrame:
         F.lit("unsupported_input").alias("run_status"),
         F.lit("unsupported_input").alias("stop_reason"),
     )
+
+
+#: Letters that a heading may differ in and still be taken for a misspelling.
+TYPING_ERRORS = 2
+
+
+def heading_repair_guide(files: DataFrame) -> DataFrame:
+    """For each file and canonical field: which headings could feed it, and what to change.
+
+    Headings that no field knows but that are a few letters off an accepted name
+    are pointed out. All of it is worked out in each file's own row.
+    """
+    names = F.create_map(*[x for c in CANONICAL_COLUMNS for x in (F.lit(c), F.array(*map(F.lit, [c, *HEADING_ALIASES[c]])))])
+    known = F.array(*[F.lit(n) for c in CANONICAL_COLUMNS for n in [c, *HEADING_ALIASES[c]]])
+    own = files.select("dataset_name", F.transform("headings", normalised).alias("own"))
+    grid = input_diagnostics(files).join(own, "dataset_name").withColumn("accepted", names[F.col("canonical_field")])
+
+    def misspelt(heading: F.Column) -> F.Column:
+        return F.exists("accepted", lambda name: (F.levenshtein(heading, name, TYPING_ERRORS) >= 0) & (F.length(name) > 2 * TYPING_ERRORS))
+
+    close = F.filter(F.array_except("own", known), misspelt)
+    field, source = F.col("canonical_field"), normalised("source_heading")
+    status = F.when(F.col("source_heading").isNotNull(), "mapped").when(F.col("required"), "missing_required").otherwise("not_mapped")
+    listed = F.array_join("accepted", ", ")
+    hint = F.when(F.size(close) > 0, F.concat(F.lit(" Is "), F.array_join(close, " or "), F.lit(" a misspelling of it?"))).otherwise("")
+    advice = (
+        F.when(F.col("mapping_type") == "exact", F.concat(field, F.lit(" is read from the heading of the same name; nothing needs changing.")))
+        .when(F.col("mapping_type") == "alias", F.concat(field, F.lit(" is read from the heading "), source, F.lit("; rename it only if that is the wrong column.")))
+        .when(F.col("required"), F.concat(F.lit("The file can't be reviewed without "), field, F.lit(": name its column one of "), listed, F.lit("."), hint))
+        .otherwise(F.concat(field, F.lit(" is optional; to have it reviewed, name its column one of "), listed, F.lit("."), hint))
+    )
+    return grid.select(
+        "dataset_name", "canonical_field", status.alias("field_status"), F.array_intersect("accepted", "own").alias("candidate_headings"),
+        F.slice("accepted", 2, 100).alias("accepted_aliases"), advice.alias("repair_guidance"),
+    )

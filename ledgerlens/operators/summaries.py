@@ -236,3 +236,43 @@ def field_focus_counts(report: DataFrame, k: int = 8) -> DataFrame:
     w = Window.partitionBy("dataset_name").orderBy(F.col("mention_count").desc(), F.col("field_name"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("dataset_name", "rank", "field_name", "mention_count")
+
+
+#: Issue category of each rule, for the summary's counts.
+RULE_CATEGORIES = {
+    "Required field presence": ["VR001", "VR004", "VR006"],
+    "Date validity and period review": ["VR002"],
+    "Numeric validity": ["VR005", "VR007"],
+    "Duplicate transaction risk": ["VR008", "VR009"],
+    "Amount consistency": ["VR011", "VR020"],
+    "Reference and evidence traceability": ["VR012", "VR014"],
+    "Digital record completeness": ["VR013", "VR017", "VR019"],
+    "Unusual transaction review": ["VR015", "VR016", "VR018"],
+    "VAT rate review": ["VR021"],
+}
+
+
+def issue_breakdown(queue: DataFrame) -> DataFrame:
+    """Findings per data set by status, risk level, review state and category, in one pass."""
+    category = F.coalesce(*[F.when(F.col("rule_id").isin(rules), name) for name, rules in RULE_CATEGORIES.items()])
+    seen = queue.select("dataset_name", "status", "risk_level", "review_state", category.alias("category"))
+    long = seen.unpivot("dataset_name", ["status", "risk_level", "review_state", "category"], "dimension", "value")
+    return long.where("value IS NOT NULL").groupBy("dataset_name", "dimension", "value").agg(F.count(F.lit(1)).alias("finding_count"))
+
+
+def dashboard_priorities(queue: DataFrame, outliers: DataFrame, k: int = 12) -> DataFrame:
+    """The first ``k`` findings per data set for the dashboard, severe outliers ahead of mild ones."""
+    scores = outliers.select("dataset_name", "row_index", F.lit("VR015").alias("rule_id"), "anomaly_score")
+    scored = queue.join(scores, ["dataset_name", "row_index", "rule_id"], "left").fillna(0.0, ["anomaly_score"])
+    order = [
+        rank_of(DECISION_RANK, F.col("decision"), 99),
+        rank_of(RISK_RANK, F.col("risk_level"), 3),
+        rank_of(ISSUE_TYPE_RANK, F.col("issue_type"), 99),
+        F.col("anomaly_score").desc(),
+        F.col("row_index"),
+        F.col("issue_id"),
+    ]
+    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("dataset_name").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select(
+        "dataset_name", "rank", "issue_id", "issue_type", "risk_level", "decision", "row_index", "anomaly_score"
+    )

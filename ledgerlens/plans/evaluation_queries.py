@@ -139,16 +139,7 @@ def public_spend_review(spark: SparkSession, base_dir: str) -> DataFrame:
 def fault_injection_testbed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fault log of a controlled corruption of the supported sales and purchase ledgers."""
     run = review_run(spark, base_dir)
-    kinds = run.profile.filter(F.col("source_kind").isin("sales", "purchases")).select("dataset_name", "source_kind")
-    source = run.parsed.join(kinds.select("dataset_name"), "dataset_name", "left_semi")
-    _, log = injection.inject(source)
-    return log.join(kinds, "dataset_name").select(
-        "dataset_name",
-        "record_id",
-        "row_index",
-        "poison_type",
-        "field_changed",
-        "original_value",
-        "new_value",
-        F.col("source_kind").alias("source_type"),
-    )
+    kinds = run.profile.filter(F.col("source_kind").isin("sales", "purchases")).select("dataset_name", F.col("source_kind").alias("source_type"))
+    source = run.parsed.join(kinds, "dataset_name", "left_semi")
+    _, log = injection.inject(injection.clean_lines(source, run.findings))
+    return log.join(kinds, "dataset_name")

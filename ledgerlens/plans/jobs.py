@@ -21,12 +21,14 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import evaluation, public_spend, realism, review
+from ledgerlens.operators import evaluation, injection, mapping, public_spend, realism, release, review
+from ledgerlens.operators.sampling import draw_rows
 from ledgerlens.plans import evaluation_queries, review_queries, workflow_queries
-from ledgerlens.plans.review_run import forget_run, review_run
+from ledgerlens.plans.review_run import ReviewRun, forget_run, review_run
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import tables
 
 LOG_SCHEMA = (
@@ -67,10 +69,10 @@ def ingest_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     )
 
 
-def write_summaries(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+def write_summaries(run: ReviewRun, out_dir: str) -> None:
     """Write every data set's review summary and findings summary."""
-    for name, query in (("review_summary", workflow_queries.review_summary), ("findings_summary", workflow_queries.findings_summary)):
-        query(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    for name, summary in (("review_summary", run.summary), ("findings_summary", workflow_queries.findings_summary_of(run))):
+        summary.write.mode("overwrite").parquet(os.path.join(out_dir, name))
 
 
 def write_review_run(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -88,7 +90,7 @@ def write_review_run(spark: SparkSession, tables_dir: str, out_dir: str) -> None
     review_queries.issue_report(spark, tables_dir).write.mode("overwrite").partitionBy("dataset_name").parquet(
         os.path.join(out_dir, "issue_report")
     )
-    write_summaries(spark, tables_dir, out_dir)
+    write_summaries(run, out_dir)
     empty = spark.createDataFrame([], LOG_SCHEMA)
     for path in (os.path.join(out_dir, "review_log"), os.path.join(out_dir, "review_history")):
         if not _exists(spark, path):
@@ -105,14 +107,17 @@ def persist_decisions(spark: SparkSession, tables_dir: str, out_dir: str) -> str
 
     Returns the folder of the new decision log version. Saves are checked by
     the save gate first: rejected ones go to a quarantine table with their
-    reason, accepted ones are passed on. The summaries are then written anew.
+    reason and change nothing else; log, history and the summaries, which are
+    then written anew, follow from accepted saves alone.
     """
     forget_run(spark, tables_dir)
     run = review_run(spark, tables_dir)
-    gate = review.save_gate(run.decisions, run.findings)
+    checkpoint_root(spark)
+    gate = review.save_gate(run.decisions, run.findings).checkpoint()
     append_new(spark, gate.filter(~F.col("accepted")), os.path.join(out_dir, "quarantine"), ["decision_seq"])
     accepted = run.decisions.join(gate.filter("accepted").select("decision_seq"), "decision_seq", "left_semi")
-    history = review.decision_history(review.keyed_decisions(accepted), run.findings)
+    decided = run.with_decisions(accepted)
+    history = decided.history
     history_path = os.path.join(out_dir, "review_history")
     append_new(spark, history, history_path, ["decision_seq"])
     latest = spark.read.parquet(history_path).groupBy("dataset_name", "issue_id").agg(
@@ -120,7 +125,7 @@ def persist_decisions(spark: SparkSession, tables_dir: str, out_dir: str) -> str
     ).select("dataset_name", "issue_id", "d.*")
     log_path = os.path.join(out_dir, "review_log", f"v={uuid.uuid4().hex[:12]}")
     latest.write.parquet(log_path)
-    write_summaries(spark, tables_dir, out_dir)
+    write_summaries(decided, out_dir)
     return log_path
 
 
@@ -172,7 +177,80 @@ def write_fault_scores(spark: SparkSession, tables_dir: str, out_dir: str) -> No
     )
 
 
+def write_testbed(spark: SparkSession, tables_dir: str, out_dir: str, seed: int = 42) -> dict[str, int]:
+    """Write a fault-injected ledger, the clean lines it was made from and the log of its faults.
+
+    The sales and purchase ledgers give the lines. The output folder holds
+    review tables, so any report can be run on it. Returns the rows written by
+    table, as counted by the writes themselves.
+    """
+    run = review_run(spark, tables_dir)
+    kinds = run.profile.where(F.col("source_kind").isin("sales", "purchases")).select("dataset_name")
+    clean = os.path.join(out_dir, "clean_lines.parquet")
+    counts = {}
+
+    def write(name: str, df: DataFrame) -> None:
+        seen = Observation(name)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.parquet"))
+        counts[name] = seen.get["rows"]
+
+    write("clean_lines", injection.clean_lines(run.parsed.join(kinds, "dataset_name", "left_semi"), run.findings))
+    lines, log = injection.inject(spark.read.parquet(clean), seed)
+    rows, files = injection.as_review_tables(lines, run.profile)
+    for name, df in ((tables.LEDGER_ROWS, rows), (tables.FAULT_LOG, log), (tables.LEDGER_FILES, files), (tables.RULE_CATALOGUE, run.catalogue)):
+        write(name, df)
+    added = spark.read.parquet(os.path.join(out_dir, f"{tables.FAULT_LOG}.parquet")).where("poison_type = 'duplicate'").count()
+    if counts[tables.LEDGER_ROWS] != counts["clean_lines"] + added:
+        raise RuntimeError(f"the test bed has lost or repeated lines: {counts}, {added} of them added")
+    return counts
+
+
+EVALUATION_TABLES = {
+    name: getattr(evaluation_queries, name)
+    for name in (
+        "detection_quality", "recall_by_fault_type", "missed_cases", "assertion_eval",
+        "assertion_summary", "usefulness_side_by_side", "usefulness_summary", "evaluation_overview",
+    )
+}
+
+
+def write_evaluation(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Every table that scores the review, all from one review run; a rerun replaces them."""
+    forget_run(spark, tables_dir)
+    for name, query in EVALUATION_TABLES.items():
+        query(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, name))
+
+
+def write_release(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """The reviewed ledger in three tables: usable, held and excluded lines."""
+    run = review_run(spark, tables_dir)
+    lines = release.release_status(run.lines.where("supported"), run.queue)
+    group = F.when(F.col("release_status").isin("normal", "cleared"), "usable").otherwise(F.col("release_status"))
+    lines.withColumn("use", group).write.mode("overwrite").partitionBy("use").parquet(os.path.join(out_dir, "released_lines"))
+
+
+def write_recheck_sample(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """A random sample of the lines without findings, with all their cells, for checking by hand."""
+    run = review_run(spark, tables_dir)
+    lines = release.lines_to_recheck(run.lines.where("supported"), run.findings)
+    draw_rows(lines, ["dataset_name"], ["line_id"], release.recheck_size, release.RECHECK_SEED).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "recheck_sample")
+    )
+
+
+def write_repair_guide(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """What to change in the headings of every file that can't be reviewed."""
+    files = review_run(spark, tables_dir).files
+    stopped = mapping.unsupported_inputs(files).select("dataset_name")
+    mapping.heading_repair_guide(files).join(stopped, "dataset_name", "left_semi").write.mode("overwrite").parquet(os.path.join(out_dir, "heading_repair_guide"))
+
+
 JOBS = {
+    "testbed": write_testbed,
+    "evaluation": write_evaluation,
+    "release": write_release,
+    "recheck-sample": write_recheck_sample,
+    "repair-guide": write_repair_guide,
     "review": write_review_run,
     "ingest": ingest_ledger,
     "decisions": persist_decisions,

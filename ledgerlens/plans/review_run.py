@@ -27,7 +27,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import duplicates, findings, ingest, mapping, outliers, review, rules
+from ledgerlens.operators import duplicates, findings, ingest, mapping, outliers, review, rules, summaries
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import tables
 
@@ -71,6 +71,19 @@ class ReviewRun:
             raise ValueError(f"no {name} frame was given to this review")
         return tables.read_table(self.spark, self.base_dir, name)
 
+    def with_decisions(self, decisions: DataFrame) -> ReviewRun:
+        """The same review, its lines and findings shared, under other saved decisions."""
+        shared = ("files", "catalogue", "profile", "lines", "optional_profile", "findings", "supported")
+        other = ReviewRun.from_frames(self.spark, self._persist, **{**self._frames, tables.REVIEW_DECISIONS: decisions})
+        other.base_dir = self.base_dir
+        other.__dict__.update({name: getattr(self, name) for name in shared})
+        return other
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """One row per supported data set: records, open work, decision counts and completion."""
+        return summaries.review_summary(self.lines, self.findings, self.queue, self.keyed_decisions, self.supported)
+
     # -- inputs -------------------------------------------------------------
     @cached_property
     def files(self) -> DataFrame:

@@ -6,98 +6,86 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cells import is_missing, is_numeric, parse_date, strip_ws
+from ledgerlens.plans import job_queries
 from ledgerlens.plans import review_queries as rq
 from ledgerlens.plans import workflow_queries as wq
 from ledgerlens.plans.review_run import ReviewRun
-
-NINE = [
-    "date", "invoice_reference", "description", "net_amount", "vat_amount",
-    "gross_amount", "counterparty_ref", "document_reference", "category",
+from ledgerlens.schema import CANONICAL_COLUMNS
+
+def book_sale(i, **changes):
+    """A made-up sale of a bookshop that the review has nothing to say about."""
+    net = 40 + i
+    return dict(date=f"{i % 28 + 1} Jun 2025", invoice_reference=f"B-{i}", description=f"Atlas {i}", net_amount=f"{net}", vat_amount=f"{net / 5:.2f}",
+                vat_code="SR", gross_amount=f"{net * 1.2:.2f}", counterparty_ref="READERS", document_reference=f"till {i}", category="Maps") | changes
+
+
+# What is odd about a sale, and the rules that must say so.
+ODD_SALES = [
+    ({}, ""),
+    (dict(date="30/02/2025"), "VR002"),
+    (dict(date=None), "VR001"),
+    (dict(net_amount="forty"), "VR005"),
+    (dict(vat_amount="20 %"), "VR007"),
+    (dict(vat_amount="n/a"), "VR006"),
+    (dict(net_amount="-45", vat_amount="-9", gross_amount="-54"), "VR016"),
+    (dict(net_amount="0", vat_amount="0.00", gross_amount="0"), "VR018"),
+    (dict(net_amount="50", vat_amount="10", gross_amount="60.02"), "VR011"),
+    (dict(net_amount="50", vat_amount="10", gross_amount="60.01"), ""),
+    (dict(net_amount="50", vat_amount="10", gross_amount="-60"), "VR011 VR020"),
+    (dict(net_amount="50", vat_amount="6", gross_amount="56"), "VR021"),
+    (dict(category=" ", document_reference="", counterparty_ref=None, description="\t", vat_code="NULL"), "VR012 VR013 VR014 VR017 VR019"),
+    (dict(invoice_reference=" B-0 "), "VR009"),
 ]
 
 
-def two_lines(overrides=None):
-    rows = [
-        dict(date="2025-03-17", invoice_reference="A/7731", description="Boiler service, north wing", net_amount="415.50",
-             vat_amount="83.10", gross_amount="498.60", counterparty_ref="HEATCO", document_reference="scan-88", category="Repairs"),
-        dict(date="2025-04-02", invoice_reference="A/7790", description="Printed programmes", net_amount="72.25",
-             vat_amount="14.45", gross_amount="86.70", counterparty_ref="INKWELL", document_reference="scan-91", category="Events"),
-    ]
-    for (i, col), value in (overrides or {}).items():
-        rows[i][col] = value
-    return rows
-
-
-def found(spark, folder):
-    run = ReviewRun(spark, folder, persist=False)
-    return sorted((r.rule_id, r.row_index) for r in run.findings.select("rule_id", "row_index").collect())
-
-
-def test_clean_ledger_has_no_findings(spark, ledger):
-    folder = ledger.add("clean", NINE, two_lines()).write()
-    assert found(spark, folder) == []
-
-
-def test_blank_date(spark, ledger):
-    folder = ledger.add("d", NINE, two_lines({(0, "date"): "  "})).write()
-    assert found(spark, folder) == [("VR001", 0)]
-
-
-def test_text_and_negative_amounts(spark, ledger):
-    lines = two_lines({(0, "net_amount"): "see attached", (1, "net_amount"): "-72.25",
-                         (1, "vat_amount"): "-14.45", (1, "gross_amount"): "-86.70"})
-    folder = ledger.add("n", NINE, lines).write()
-    assert found(spark, folder) == [("VR005", 0), ("VR016", 1)]
-
-
-def test_inconsistent_gross(spark, ledger):
-    folder = ledger.add("g", NINE, two_lines({(0, "gross_amount"): "501.10"})).write()
-    assert found(spark, folder) == [("VR011", 0)]
-
-
-def test_equal_lines_are_both_flagged(spark, ledger):
-    line = dict(date="2025-05-30", description="Stall deposit", net_amount="35", vat_amount="7")
-    folder = ledger.add("dup", ["date", "description", "net_amount", "vat_amount"], [line, dict(line)]).write()
-    assert found(spark, folder) == [("VR008", 0), ("VR008", 1)]
-
-
-def test_alias_headings_map_and_missing_required_stop(spark, ledger):
-    aliases = ["transaction_date", " invoice_no ", "details", "Amount", "tax_amount",
-               "total_amount", "supplier_ref", "receipt_reference"]
-    ledger.add("alias", aliases, two_lines())
-    ledger.add("bare", ["invoice_no", "amount"], two_lines())
+def test_each_odd_sale_draws_its_own_findings_only(spark, ledger):
+    lines = [book_sale(i, **changes) for i, (changes, _) in enumerate(ODD_SALES)]
+    folder = ledger.add("books", CANONICAL_COLUMNS, [*lines, book_sale(90), book_sale(90)]).write()
+    expected = {i: set(rules.split()) for i, (_, rules) in enumerate(ODD_SALES)} | {len(lines): {"VR008", "VR009"}, len(lines) + 1: {"VR008", "VR009"}}
+    expected[0] = {"VR009"}  # a later sale repeats its reference
+    got = {i: set() for i in expected}
+    for r in ReviewRun(spark, folder, persist=False).findings.where("rule_id != 'VR015'").collect():
+        got[r.row_index].add(r.rule_id)
+    assert got == expected
+
+
+def test_outliers_lie_outside_their_own_or_the_ledgers_fences(spark, ledger):
+    """Against numpy, for counterparties of one to twelve lines, some with an extreme amount."""
+    rng = np.random.default_rng(21)
+    lines = [book_sale(0, counterparty_ref=f"P{p}", net_amount=f"{rng.normal(100 * p, 9):.2f}") for p in range(1, 13) for _ in range(p)]
+    for i in (0, 20, 50):
+        lines[i]["net_amount"] = f"{4000 + i}"
+    folder = ledger.add("parties", CANONICAL_COLUMNS, lines).write()
+
+    def fences(nets):
+        low, high = np.percentile(nets, [25, 75])
+        return low - 1.5 * (high - low), high + 1.5 * (high - low)
+
+    nets = [float(line["net_amount"]) for line in lines]
+    expected = {}
+    for i, line in enumerate(lines):
+        own = [n for n, other in zip(nets, lines, strict=True) if other["counterparty_ref"] == line["counterparty_ref"]]
+        scope = "contextual" if len(own) >= 4 else "global"
+        low, high = fences(own if len(own) >= 4 else nets)
+        if not low <= nets[i] <= high:
+            expected[i] = scope
+    assert {r.row_index: r.detection_scope for r in rq.iqr_contextual(spark, folder).collect()} == expected
+    assert {expected[i] for i in (0, 20, 50)} == {"contextual", "global"}
+
+
+def test_headings_decide_what_can_be_reviewed(spark, ledger):
+    ledger.add("till", [" Narrative", "INVOICE DATE", "net", "Amount", "vat", "colour"], [book_sale(1)])
+    ledger.add("notes", ["descriptoin", "amount"], [book_sale(1)])
     folder = ledger.write()
-    diag = {(r.dataset_name, r.canonical_field): r for r in rq.input_diagnostics(spark, folder).collect()}
-    assert diag[("alias", "date")].source_heading == "transaction_date"
-    assert diag[("alias", "invoice_reference")].mapping_type == "alias"
-    assert diag[("alias", "category")].mapping_type == "missing"
-    assert diag[("alias", "date")].file_status == "mapped"
-    gate = {r.dataset_name: r.missing_required for r in rq.unsupported_input_gate(spark, folder).collect()}
-    assert gate == {"bare": ["date", "description", "vat_amount"]}
-    ingest = rq.ledger_ingest(spark, folder).filter("dataset_name = 'alias'").collect()
-    assert {r.category for r in ingest} == {""}
-    assert {r.dataset_name for r in ReviewRun(spark, folder, persist=False).findings.collect()} <= {"alias"}
-
-
-def test_contextual_outlier_uses_counterparty_fences(spark, ledger):
-    nets = ["61.2", "60.9", "61.6", "61.1", "930"]
-    lines = [dict(date="2026-01-05", description="x", net_amount=n, vat_amount=str(float(n) * 0.2),
-                  counterparty_ref="BAKER") for n in nets]
-    folder = ledger.add("ctx", ["date", "description", "net_amount", "vat_amount", "counterparty_ref"], lines).write()
-    rows = rq.iqr_contextual(spark, folder).collect()
-    assert [(r.row_index, r.detection_scope, r.context_label) for r in rows] == [(4, "contextual", "counterparty_ref=BAKER")]
-    values = np.array([float(n) for n in nets])
-    q1, q3 = np.percentile(values, [25, 75])
-    assert abs(rows[0].upper_bound - (q3 + 1.5 * (q3 - q1))) < 1e-9
-
-
-def test_small_counterparties_fall_back_to_global_fences(spark, ledger):
-    nets = ["18.4", "18.9", "18.1", "18.6", "2750"]
-    lines = [dict(date="2026-01-05", description="x", net_amount=n, vat_amount=str(float(n) * 0.2),
-                  counterparty_ref=f"C{i}") for i, n in enumerate(nets)]
-    folder = ledger.add("glob", ["date", "description", "net_amount", "vat_amount", "counterparty_ref"], lines).write()
-    rows = rq.anomaly_cap(spark, folder).collect()
-    assert [(r.row_index, r.detection_scope, r.value_flag) for r in rows] == [(4, "global", "High Value")]
+    guide = {(r.dataset_name, r.canonical_field): r for r in job_queries.heading_repair_guide(spark, folder).collect()}
+    assert guide["till", "net_amount"].candidate_headings == ["net", "amount"]
+    assert guide["till", "date"].field_status == "mapped" and "invoice_date" in guide["till", "date"].repair_guidance
+    assert guide["till", "category"].field_status == "not_mapped" and guide["till", "category"].accepted_aliases == ["type"]
+    stopped = guide["notes", "description"]
+    assert stopped.field_status == "missing_required" and all(x in stopped.repair_guidance for x in ("details", "narrative", "descriptoin"))
+    assert len(guide) == 20 and all(r.canonical_field in r.repair_guidance for r in guide.values())
+    assert {r.dataset_name: r.missing_required for r in rq.unsupported_input_gate(spark, folder).collect()} == {"notes": ["date", "description", "vat_amount"]}
+    assert {r.dataset_name for r in ReviewRun(spark, folder, persist=False).findings.collect()} <= {"till"}
 
 
 def test_vat_rate_bands_and_codes(spark, ledger):
