@@ -74,15 +74,13 @@ def _climb(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
         up = (F.col("at") / FANOUT).cast("long"), F.ceil(F.col("size") / FANOUT)
         nodes = first.select("tree", up[0].alias("at"), up[1].alias("size"), digest(F.col("digest"), F.col("after")).alias("digest"))
 
-    paths = None
-    for level in reversed(levels):
-        own = F.array(F.struct("before", "after")).cast(STEP)
-        if paths is None:
-            paths = level.select("tree", "at", F.array().cast(STEP).alias("path"))
-            continue
-        parents = paths.select("tree", F.col("at").alias("parent"), F.col("path").alias("rest"))
+    none = F.array().cast(STEP)
+    paths = levels[-1].select("tree", "at", none.alias("path"))
+    for level in reversed(levels[:-1]):
+        parents = stored(paths, "manifest-paths").select("tree", F.col("at").alias("parent"), F.col("path").alias("rest"))
         joined = level.withColumn("parent", F.floor(F.col("at") / FANOUT)).join(parents, ["tree", "parent"], "left")
-        paths = joined.select("tree", "at", F.when(F.col("size") > 1, F.concat(own, "rest")).otherwise(F.array().cast(STEP)).alias("path"))
+        whole = F.concat(F.array(F.struct("before", "after")).cast(STEP), "rest")
+        paths = joined.select("tree", "at", F.when(F.col("size") > 1, whole).otherwise(none).alias("path"))
     tops = levels[0].where("size = 1").select("tree", F.col("digest").alias("top"))
     for level in levels[1:]:
         tops = tops.unionByName(level.where("size = 1").select("tree", F.col("digest").alias("top")))

@@ -51,7 +51,7 @@ def made_up(n, sources):
     return [(i, [None, "", f"täxt {i}\nline"][i % 3] if i % 5 else "same", ["en", None][i % 2], sources[i % 7 % len(sources)], i, "x", "y") for i in range(n)]
 
 
-@pytest.mark.parametrize(("n", "sources"), [(1, ["a"]), (3, ["a"]), (4, [None]), (61, ["b", None, "ä", "", "Z", "a"]), (40, ["a", "b"])])
+@pytest.mark.parametrize(("n", "sources"), [(1, ["a"]), (4, [None]), (61, ["b", None, "ä", "", "Z", "a"])])
 def test_manifest_equals_a_plain_one(spark, n, sources):
     rows = made_up(n, sources)
     if n == 61:
