@@ -19,21 +19,29 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Given names by gender and script; names in a list are exchanged with each other.
+#: Common given names by gender and script; names in a list are exchanged with each other.
 GIVEN_NAMES = {
-    ("female", "latin"): "Alice Anna Carla Clara Elena Emma Eva Greta Hannah Jane Julia Laura Lucia Maria Marie Mary Nina Nora Olivia Paula Sara Sofia Susan".split(),
-    ("male", "latin"): "Adam Andreas Bruno Carlos David Emil Felix Hans Hugo Ivan James Jan John Karl Leo Louis Luis Marco Mark Martin Oscar Paul Peter Thomas".split(),
+    ("female", "latin"): (
+        "Alice Amelia Amy Andrea Angela Anna Anne Barbara Camille Carla Carmen Carol Caroline Charlotte Christine Clara Claudia Diana Elena Elisabeth Elizabeth Emily "
+        "Emma Eva Fatima Grace Greta Hannah Helen Helena Isabel Isabella Jane Jennifer Jessica Julia Karen Kate Katharina Laura Lena Linda Lisa Lucia Lucy "
+        "Margaret Maria Marie Marta Mary Michelle Monica Nicole Nina Nora Olivia Patricia Paula Rachel Sandra Sara Sarah Sofia Sophie Susan Susanne Teresa Victoria"
+    ).split(),
+    ("male", "latin"): (
+        "Adam Ahmed Alan Alexander Andreas Andrew Anthony Antonio Ben Benjamin Brian Bruno Carlos Charles Christian Christopher Daniel David Diego Edward Emil Eric "
+        "Felix Francisco Frank George Hans Henry Hugo Ivan Jack Jacques James Jan Javier Jean Jens John Jorge Joseph Juan Karl Kevin Leo Louis Luis Manuel Marco "
+        "Mark Martin Matthew Max Michael Miguel Mohamed Nicolas Oliver Oscar Pablo Paul Pedro Peter Philip Pierre Richard Robert Samuel Simon Stefan Steven Thomas Tom Walter William"
+    ).split(),
     ("female", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Софья Юлия".split(),
     ("male", "cyrillic"): "Антон Борис Иван Игорь Максим Олег Павел Пётр Роман Юрий".split(),
 }
-#: Forms of address before a name, with the gender that they tell.
-TITLES = {
-    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа".split(),
-    "male": "Mr Herr Monsieur Señor Sr Господин".split(),
-}
+#: Forms of address before a name. They stay, so the surrogate is addressed as the person was.
+TITLES = "Mrs Ms Miss Mr Dr Prof Professor Frau Herr Madame Mme Monsieur Señora Señor Sra Sr Госпожа Господин Доктор".split()
+#: Small words inside family names, which stay too.
+PARTICLES = "van von der den de del della di da dos du la le ter ten zu bin ibn al el".split()
 _LISTED = {name: group for group, names in GIVEN_NAMES.items() for name in names}
-_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
-_NAME = r"[^\W\d_a-zа-яё][^\W\d_A-ZА-ЯЁ]+"
+#: A capital, then letters; parts may be joined by hyphens and apostrophes.
+_NAME = r"[^\W\d_a-zа-яё][^\W\d_]*(?:['’-][^\W\d_]+)*"
+_FAMILY = rf"(?:(?: (?:{'|'.join(PARTICLES)}))* {_NAME})"
 
 #: Phone numbers without + or 0 before them: an area code in brackets, 3-3-4 digits, or nine digits in groups. Without separators they look like any number.
 _NATIONAL = (
@@ -42,15 +50,19 @@ _NATIONAL = (
     r"|(?<!\w)(?<!\d[ .,-])[4-9]\d(?:\d(?:([ -])\d{3}\3\d{3}|(?: \d\d){3})|[ ]\d{3}(?: \d\d){2})(?![ .,-]?\d|\w)"
 )
 
+_HEX = "[0-9a-fA-F]{1,4}"
+
 #: Kinds of entity: a quick pattern that occurs in every text with one, and their own. What a group ``keep`` matches stays.
 PATTERNS = {
     "email": (re.compile("@"), re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")),
     "ip": (re.compile(r"\.\d{1,3}\.\d"), re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")),
+    "ipv6": (re.compile(":[0-9a-fA-F]*:"), re.compile(rf"(?<![\w:])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])")),
+    "iban": (re.compile(r"[A-Z]{2}\d\d"), re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")),
     "card": (re.compile(r"\d{4}"), re.compile(r"(?<![\w.])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\w)")),
     "phone": (re.compile(r"\d\d"), re.compile(r"(?<!\w)(?P<keep>\+\d{1,3}|0)[ (.-]{0,2}\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|" + _NATIONAL)),
     "national id": (re.compile(r"-\d\d-"), re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
     "secret": (re.compile("[=:]|[Aa][KkSsKſ][Iiİı][Aa]"), re.compile(r"(?P<keep>\b(?:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?)[^\s\"',;]{4,}|\bA[KS]IA[0-9A-Z]{12,}", re.IGNORECASE)),
-    "name": (re.compile("|".join([*_TITLE, *_LISTED])), re.compile(rf"(?P<keep>\b(?:{'|'.join(_TITLE)})\.? ){_NAME}(?: {_NAME}){{0,2}}|\b(?:{'|'.join(_LISTED)}) {_NAME}")),
+    "name": (re.compile("|".join([*TITLES, *_LISTED, *(x.upper() for x in _LISTED)])), re.compile(rf"(?P<keep>\b(?:{'|'.join(TITLES)})\.? )(?:(?:{'|'.join(PARTICLES)}) )*{_NAME}{_FAMILY}{{0,2}}|\b(?:{'|'.join([*_LISTED, *(x.upper() for x in _LISTED)])}){_FAMILY}")),
 }
 
 
@@ -58,9 +70,9 @@ def _range(first: str, last: str) -> str:
     return "".join(map(chr, range(ord(first), ord(last) + 1)))
 
 
-#: Characters that are exchanged with each other; all others stay.
+#: Characters that are exchanged with each other; all others stay. Common consonants keep to themselves, so names stay easy to say.
 ALPHABETS = [
-    "aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "áéíóúàèìòùâêîôûäëïöü",
+    "aeiou", "bdfgklmnprst", "ch", "jvwz", "qxy", "0123456789", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "áéíóúàèìòùâêîôûäëïöü",
     "ãõåæøœąęěůőűāēīōū", "çñčďňřšťžćńśźżłşğ", "ёіїє",
     "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ", _range("א", "ת"), _range("ء", "غ") + _range("ف", "ي") + "پچژگکی",
     _range("一", "鿿"), _range("ぁ", "ゖ"), _range("ァ", "ヺ"), _range("가", "힣"), _range("ա", "ֆ"), _range("ა", "ჰ"), _range("ก", "ฮ"), _range("अ", "ह"),
@@ -120,13 +132,31 @@ def _card(key: str, text: str) -> str:
     return re.sub(r"\d", lambda _: next(rest), text)
 
 
+def _ipv6(key: str, text: str) -> str:
+    new = iter(_permuted(key, "ipv6", [int(x, 16) for x in text if x != ":"], [16] * len(text.replace(":", ""))))
+    return re.sub("[^:]", lambda _: f"{next(new):x}", text)
+
+
+def _iban(key: str, text: str) -> str:
+    """An account of the same country, length and spacing, with the check digits that belong to it."""
+    plain = text.replace(" ", "")
+    account = _letters(key, "iban", plain[4:])
+    number = "".join(str(int(x, 36)) for x in f"{account}{plain[:2]}00")
+    rest = iter(f"{plain[:2]}{98 - int(number) % 97:02}{account}")
+    return re.sub(r"\w", lambda _: next(rest), text)
+
+
 def _name(key: str, text: str) -> str:
     """One word of a name: a listed given name becomes another of its list, any other word is spelt anew."""
+    if text in PARTICLES:
+        return text
+    if text.isupper() and text.capitalize() in _LISTED:
+        return _name(key, text.capitalize()).upper()
     if group := _LISTED.get(text):
         order = sorted(GIVEN_NAMES[group], key=lambda x: next(_stream(key, "order", x)))
         return order[(order.index(text) + 1) % len(order)]
     new = _letters(key, "name", text)
-    while new in _LISTED:
+    while new in _LISTED or new.capitalize() in _LISTED and new.isupper():
         new = _letters(key, "name", new)
     return new
 
@@ -136,7 +166,7 @@ def _email(key: str, text: str) -> str:
     return _letters(key, "email", text.lower()) + ".example"
 
 
-MAKERS: dict[str, Callable[[str, str], str]] = {"email": _email, "ip": _ip, "card": _card, "name": lambda key, text: " ".join(_name(key, x) for x in text.split(" "))}
+MAKERS: dict[str, Callable[[str, str], str]] = {"email": _email, "ip": _ip, "ipv6": _ipv6, "iban": _iban, "card": _card, "name": lambda key, text: " ".join(_name(key, x) for x in text.split(" "))}
 
 
 @functools.lru_cache(maxsize=100_000)
@@ -156,7 +186,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     for kind, (hint, pattern) in PATTERNS.items():
         if hint.search(text):
             found += [(m.end("keep") if "keep" in pattern.groupindex and m["keep"] else m.start(), m.end(), kind) for m in pattern.finditer(text)]
-    names = {word for start, end, kind in found if kind == "name" for word in text[start:end].split(" ")}
+    names = {word for start, end, kind in found if kind == "name" for word in text[start:end].split(" ") if word not in PARTICLES}
     if names:
         # Later mentions by one of the names alone.
         found += [(m.start(), m.end(), "name") for m in re.finditer("|".join(map(_mention, sorted(names))), text)]

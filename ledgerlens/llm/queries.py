@@ -7,6 +7,7 @@ and the other tables it names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,5 +103,5 @@ def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
-    """Documents with personal data replaced under the key in SURROGATE_KEY (a fixed one where that is unset)."""
-    return replace_pii(read_table(spark, tables, "documents"), os.environ.get("SURROGATE_KEY", "ledgerlens"))
+    """Documents with personal data replaced under the key in SURROGATE_KEY, or a new one that nobody keeps."""
+    return replace_pii(read_table(spark, tables, "documents"), os.environ.get("SURROGATE_KEY") or secrets.token_hex())
