@@ -31,7 +31,7 @@ WHOLE = re.compile(r".+", re.DOTALL)
 #: A character that joins no other.
 FENCE = "\n"
 #: Words that a Python worker remembers, and characters of text that it takes at a time.
-MEMORY, BLOCK_CHARS = 500_000, 1_000_000
+MEMORY, BLOCK_CHARS = 400_000, 300_000
 #: Up to this length, looking through a plain list finds the best pair sooner than a heap does.
 SHORT = 40
 NEVER = math.inf
@@ -151,8 +151,8 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = encoder_of(settings.value)
         for texts in parts:
-            found = chain.from_iterable(map(encoder.encode, _blocks(texts)))
-            rows = [(np.array(ids, dtype="int32"), encoder.library.decode(ids), agreed) for ids, agreed in found]
-            yield pd.DataFrame(rows, columns=["ids", "decoded", "agreed"])
+            for block in _blocks(texts):
+                rows = [(np.array(ids, dtype="int32"), encoder.library.decode(ids), agreed) for ids, agreed in encoder.encode(block)]
+                yield pd.DataFrame(rows, columns=["ids", "decoded", "agreed"])
 
     return docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "found.*")
