@@ -65,6 +65,7 @@ def heading_matches(files: DataFrame) -> DataFrame:
     ).select(
         "dataset_name",
         "canonical_field",
+        F.col("best.pos").alias("position"),
         F.col("best.heading").alias("source_heading"),
         F.when(F.col("best.rank") == 0, "exact").otherwise("alias").alias("mapping_type"),
     )

@@ -80,71 +80,3 @@ def previous_in_group(
         *group_cols, (F.col("_pos") + 1).alias("_pos"), *[F.col(c).alias(prefix + c) for c in carry]
     )
     return pos.join(prev, [*group_cols, "_pos"], "left").drop("_pos")
-
-
-# Largest group for which quartiles are taken with the in-memory ``percentile``
-# aggregate (its state holds at most one entry per row of the group).
-IN_MEMORY_GROUP_LIMIT = 2_000_000
-
-
-def exact_quartiles(values: DataFrame, group_cols: list[str], value: str, tie: str) -> DataFrame:
-    """Per group: n, q1 and q3 by linear interpolation between order statistics.
-
-    When every group is proven to hold at most ``IN_MEMORY_GROUP_LIMIT`` rows
-    (one small aggregate over the group sizes), the partially aggregated
-    ``percentile`` is used; otherwise the order statistics come from a
-    range-partitioned sort, so no task holds a whole group.
-    """
-    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0]
-    if largest is None or largest <= IN_MEMORY_GROUP_LIMIT:
-        q = values.groupBy(*group_cols).agg(
-            F.count(F.lit(1)).alias("n"), F.percentile(value, [0.25, 0.75]).alias("q")
-        )
-        return q.select(*group_cols, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
-    return sorted_quartiles(values, group_cols, value, tie, sizes)
-
-
-def sorted_quartiles(
-    values: DataFrame, group_cols: list[str], value: str, tie: str, sizes: DataFrame | None = None
-) -> DataFrame:
-    """Per group: n, q1 and q3 by linear interpolation between order statistics.
-
-    The quartile at fraction p sits at 0-based position h = p * (n - 1); it is
-    the value there when h is whole, else (ceil(h) - h) * v[floor(h)] +
-    (h - floor(h)) * v[ceil(h)]. Values are ordered with ``tie`` as the final
-    key; only the four ranks each group needs are joined back.
-    """
-    ranked = ordinal_positions(values.select(*group_cols, value, tie), group_cols, [F.col(value), F.col(tie)])
-    if sizes is None:
-        sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    wanted = sizes.select(
-        *group_cols,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(tag).alias("tag"),
-                        (F.lit(p) * (F.col("n") - 1)).alias("h"),
-                    )
-                    for tag, p in (("q1", 0.25), ("q3", 0.75))
-                ]
-            )
-        ).alias("t"),
-    ).select(*group_cols, "n", F.col("t.tag").alias("tag"), F.col("t.h").alias("h"))
-    wanted = wanted.select(
-        "*", (F.floor("h") + 1).cast("bigint").alias("lo"), (F.ceil("h") + 1).cast("bigint").alias("hi")
-    )
-    needed = wanted.select(*group_cols, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("position"))
-    picked = ranked.join(needed.distinct(), [*group_cols, "position"], "left_semi").select(
-        *group_cols, "position", value
-    )
-    lo = picked.select(*group_cols, F.col("position").alias("lo"), F.col(value).alias("v_lo"))
-    hi = picked.select(*group_cols, F.col("position").alias("hi"), F.col(value).alias("v_hi"))
-    j = wanted.join(lo, [*group_cols, "lo"]).join(hi, [*group_cols, "hi"])
-    h0 = F.col("h") - (F.col("lo") - 1)
-    q = F.when(F.col("lo") == F.col("hi"), F.col("v_lo")).otherwise(
-        (F.lit(1.0) - h0) * F.col("v_lo") + h0 * F.col("v_hi")
-    )
-    return j.groupBy(*group_cols, "n").pivot("tag", ["q1", "q3"]).agg(F.first(q))

@@ -5,10 +5,8 @@ counterparty) with enough lines ("contextual"); each line is judged against
 its counterparty's fences when that group is large enough, else against the
 data set's. Quartiles use linear interpolation between order statistics.
 
-Scale notes: exact quartiles (``ordering.exact_quartiles``) use the
-in-memory ``percentile`` aggregate only after the largest group is proven
-small; otherwise they come from a range-partitioned sort of the amounts,
-picking only the four order statistics a group needs, so no task ever holds
+Scale notes: quartiles are exact and found by counting
+(``quantiles.exact_quantiles``), so no task ever orders
 a whole group, however large a data set or counterparty is. The ``*_approx`` variants use
 ``percentile_approx`` (a bounded sketch per group) when one pass is preferred
 to a sort. The severity cap keeps the top rows per data set with a
@@ -25,10 +23,11 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.cells import strip_ws
 from ledgerlens.operators.duplicates import _as_findings
 from ledgerlens.operators.joins import join_small
-from ledgerlens.operators.ordering import exact_quartiles
+from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.schema import CAP_MAX, CAP_MIN, CAP_SHARE, CONTEXT_MIN_ROWS, IQR_FENCE, ZSCORE_LIMIT
 
 _Q = [0.25, 0.75]
+_QUARTILES = dict(zip(("q1", "q3"), _Q, strict=True))
 
 
 def numeric_nets(parsed: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def global_fences(nets: DataFrame) -> DataFrame:
         F.avg("net_value").alias("mean"),
         F.stddev_pop("net_value").alias("std_pop"),
     )
-    quart = exact_quartiles(nets, ["dataset_name"], "net_value", "row_index").drop("n")
+    quart = exact_quantiles(nets, ["dataset_name"], "net_value", _QUARTILES).drop("n")
     return moments.join(quart, "dataset_name").select(
         "dataset_name", "valid_count", *_fences(F.col("q1"), F.col("q3")), "mean", "std_pop"
     )
@@ -69,7 +68,7 @@ def global_fences(nets: DataFrame) -> DataFrame:
 def contextual_fences(nets: DataFrame) -> DataFrame:
     """Per (data set, counterparty) with at least four numeric lines: fences of the group."""
     keyed = nets.filter(F.col("cp_key").isNotNull())
-    quart = exact_quartiles(keyed, ["dataset_name", "cp_key"], "net_value", "row_index")
+    quart = exact_quantiles(keyed, ["dataset_name", "cp_key"], "net_value", _QUARTILES)
     return quart.filter(F.col("n") >= CONTEXT_MIN_ROWS).select(
         "dataset_name", "cp_key", F.col("n").alias("line_count"), *_fences(F.col("q1"), F.col("q3"))
     )

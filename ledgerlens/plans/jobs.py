@@ -19,12 +19,16 @@ from __future__ import annotations
 import argparse
 import json
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import evaluation, injection, mapping, public_spend, realism, release, review
+from ledgerlens.operators import (
+    baseline, columns, evaluation, ingest, injection, mapping, near_duplicates, public_spend, realism, release, rereview, review, sharing, submission,
+)
+from ledgerlens.operators.joins import join_small
 from ledgerlens.operators.sampling import draw_rows
 from ledgerlens.plans import evaluation_queries, review_queries, workflow_queries
 from ledgerlens.plans.review_run import ReviewRun, forget_run, review_run
@@ -245,7 +249,92 @@ def write_repair_guide(spark: SparkSession, tables_dir: str, out_dir: str) -> No
     mapping.heading_repair_guide(files).join(stopped, "dataset_name", "left_semi").write.mode("overwrite").parquet(os.path.join(out_dir, "heading_repair_guide"))
 
 
+def write_baseline(spark: SparkSession, tables_dir: str, out_dir: str, seed: int = 42) -> str:
+    """A clean ledger from domestic sales and purchase lines, with drawn dates and VAT codes; returns its folder."""
+    run = review_run(spark, tables_dir)
+    kind = run.profile.where("supported AND source_kind = 'purchases'").select("dataset_name")
+    purchases = ingest.distinct_lines(join_small(run.rows, kind, "dataset_name", "left_semi"))
+    path = os.path.join(out_dir, "baseline_ledger")
+    baseline.clean_baseline(tables.read_table(spark, tables_dir, tables.RETAIL_LINES), purchases, seed).write.mode("overwrite").parquet(path)
+    return path
+
+
+def write_column_profile(files: DataFrame, uploads: DataFrame, out_dir: str) -> str:
+    """What every column of the uploads holds, and a finding for each missing cell that no canonical field covers.
+
+    ``uploads`` is laid out as ``operators.columns`` says. Returns the folder of the profile.
+    """
+    path = os.path.join(out_dir, "column_profile")
+    columns.column_profile(files, uploads).write.mode("overwrite").parquet(path)
+    columns.missing_extra_values(files, uploads).write.mode("overwrite").parquet(os.path.join(out_dir, "missing_extra_values"))
+    return path
+
+
+def write_rereview(run: ReviewRun, corrections: DataFrame, out_dir: str) -> str:
+    """Take in corrected lines, review their data sets again and write what became of every finding.
+
+    ``corrections`` holds line_id and the canonical columns as they should be.
+    Also written: the corrected ledger, every changed cell, and the findings that
+    are marked as corrected but still hold. Returns the folder of the outcomes.
+    """
+    checkpoint_root(run.spark)
+    touched = run.lines.join(corrections.select("line_id"), "line_id", "left_semi").select("dataset_name").distinct().checkpoint()
+    again = run.with_lines(rereview.corrected_lines(join_small(run.lines, touched, "dataset_name", "left_semi"), corrections))
+    same_lines, same_findings = (join_small(df, touched, "dataset_name", "left_anti") for df in (run.lines, run.findings))
+    path = os.path.join(out_dir, "rereview")
+    outcomes = rereview.compare_findings(run.findings, again.findings.unionByName(same_findings), run.latest_decisions)
+    reopened = (F.col("decision") == "corrected") & (F.col("outcome") != "resolved")
+    outcomes.withColumn("reopened", reopened).write.mode("overwrite").parquet(path)
+    written = {
+        "corrected_ledger": again.lines.unionByName(same_lines),
+        "changed_cells": rereview.changed_cells(run.lines, corrections),
+        "reopened_findings": run.spark.read.parquet(path).where("reopened").orderBy("dataset_name", "row_index", "issue_id"),
+    }
+    for name, df in written.items():
+        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    return path
+
+
+def write_corrections(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Review the ledgers again with the corrected lines of the table ``ledger_corrections``."""
+    write_rereview(review_run(spark, tables_dir), tables.read_table(spark, tables_dir, tables.LEDGER_CORRECTIONS), out_dir)
+
+
+def write_submission_pack(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """What is needed to close a review: amounts by use, open findings with their lines, and usable lines dated outside their period.
+
+    Returns the folder of the pack, one row per data set.
+    """
+    run = review_run(spark, tables_dir)
+    checkpoint_root(spark)
+    released = release.release_status(run.lines.where("supported"), run.queue).checkpoint()
+    outside = near_duplicates.date_outside_period(run.parsed, run.profile)
+    written = {
+        "submission_pack": submission.submission_pack(released, outside, run.summary),
+        "open_findings": submission.open_findings(run.queue, run.lines),
+        "usable_outside_period": submission.usable_outside(released, outside),
+    }
+    for name, df in written.items():
+        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    return os.path.join(out_dir, "submission_pack")
+
+
+def write_shareable_copy(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """The ledgers without references, names and descriptions, yet with the same findings under review; returns the folder.
+
+    LEDGER_SHARE_KEY is the secret behind the replacements, and isn't written; without it each run takes a new one.
+    """
+    key = os.environ.get("LEDGER_SHARE_KEY") or secrets.token_hex(32)
+    path = os.path.join(out_dir, "shareable_ledger")
+    sharing.shareable_copy(review_queries.ledger_ingest(spark, tables_dir), key).write.mode("overwrite").parquet(path)
+    return path
+
+
 JOBS = {
+    "baseline": write_baseline,
+    "corrections": write_corrections,
+    "submission-pack": write_submission_pack,
+    "shareable-copy": write_shareable_copy,
     "testbed": write_testbed,
     "evaluation": write_evaluation,
     "release": write_release,

@@ -79,6 +79,14 @@ class ReviewRun:
         other.__dict__.update({name: getattr(self, name) for name in shared})
         return other
 
+    def with_lines(self, lines: DataFrame) -> ReviewRun:
+        """A review of other canonical lines of the same files, with the same catalogue and decisions."""
+        other = ReviewRun.from_frames(self.spark, self._persist, **self._frames)
+        other.base_dir = self.base_dir
+        other.__dict__.update({name: getattr(self, name) for name in ("files", "catalogue", "profile", "supported")})
+        other.__dict__["lines"] = self._keep(lines)
+        return other
+
     @cached_property
     def summary(self) -> DataFrame:
         """One row per supported data set: records, open work, decision counts and completion."""

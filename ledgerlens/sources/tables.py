@@ -23,6 +23,8 @@ RETAIL_LINES = "retail_lines"
 PUBLIC_SPEND = "public_spend"
 MONTH_CALIBRATION = "month_calibration"
 RULE_CATALOGUE = "rule_catalogue"
+#: Optional: line_id and the canonical columns of lines as they should be.
+LEDGER_CORRECTIONS = "ledger_corrections"
 
 SPREADSHEET_SUFFIXES = (".csv", ".txt")
 #: Every cell as text; quotes are doubled inside quoted cells, which may hold line breaks.

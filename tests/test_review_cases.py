@@ -189,21 +189,18 @@ def test_near_duplicates_match_brute_force(spark, ledger):
         assert groups[k] == groups[0]
 
 
-def test_sorted_quartiles_equal_in_memory_quartiles(spark):
-    from ledgerlens.operators.ordering import exact_quartiles, sorted_quartiles
+def test_quartiles_by_counting_equal_those_of_sorted_values(spark):
+    from ledgerlens.operators.quantiles import exact_quantiles
 
     rng = np.random.default_rng(11)
-    rows = [(f"g{i % 7}", int(i), float(rng.integers(-500, 500)) / 4) for i in range(700)]
-    rows += [("tiny", 10_000, 5.0), ("pair", 10_001, 1.0), ("pair", 10_002, 3.0)]
-    df = spark.createDataFrame(rows, "g string, row_index bigint, v double")
-    a = {r.g: (r.n, r.q1, r.q3) for r in exact_quartiles(df, ["g"], "v", "row_index").collect()}
-    b = {r.g: (r.n, r.q1, r.q3) for r in sorted_quartiles(df, ["g"], "v", "row_index").collect()}
-    assert a.keys() == b.keys()
-    for g in a:
-        assert a[g][0] == b[g][0]
-        assert abs(a[g][1] - b[g][1]) < 1e-9 and abs(a[g][2] - b[g][2]) < 1e-9
-    vals = np.array([r[2] for r in rows if r[0] == "g3"])
-    assert abs(b["g3"][1] - np.percentile(vals, 25)) < 1e-9
+    groups = {f"g{i}": [float(x) / 4 for x in rng.integers(-500, 500, 100)] for i in range(7)}
+    groups |= {"one": [5.0], "pair": [1.0, 3.0], "same": [-2.5] * 900 + [7.0], "wide": [-1e300, -0.01, 0.0, 0.01, 1e26, 1e300]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double").repartition(5)
+    found = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75}).collect()}
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert found[g].n == len(values)
+        assert np.allclose([found[g].q1, found[g].q2, found[g].q3], np.percentile(values, [25, 50, 75]), rtol=1e-12)
 
 
 def test_approximate_quartiles_hold_their_rank_guarantee(spark, data_root):
