@@ -20,7 +20,7 @@ LINE_COLUMNS = ["line_id", "dataset_name", "row_index", *CANONICAL_COLUMNS, "rec
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
     """One row per line_id (copies of a line are identical in every column)."""
-    return rows.dropDuplicates(["line_id"])
+    return rows.distinct()
 
 
 def place_canonical(lines: DataFrame, profile: DataFrame) -> DataFrame:

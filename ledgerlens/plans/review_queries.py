@@ -299,11 +299,15 @@ def period_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("dataset_name", "period_start", "period_end")
     d = F.col("date_value")
     inside = (d >= F.col("period_start")) & (d <= F.col("period_end"))
-    lines = run.parsed.select("dataset_name", "date_value").join(periods, "dataset_name")
-    agg = lines.groupBy("dataset_name", "period_start", "period_end").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("date_value").alias("dated_lines"),
-        F.count_if(inside).alias("inside_period"),
+    days = run.parsed.groupBy("dataset_name", "date_value").agg(F.count(F.lit(1)).alias("n")).join(periods, "dataset_name")
+
+    def lines(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    agg = days.groupBy("dataset_name", "period_start", "period_end").agg(
+        F.sum("n").alias("lines"),
+        lines(d.isNotNull()).alias("dated_lines"),
+        lines(inside).alias("inside_period"),
         F.min("date_value").alias("earliest_date"),
         F.max("date_value").alias("latest_date"),
     )

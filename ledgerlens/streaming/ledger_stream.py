@@ -7,17 +7,18 @@ if the batch is replayed; a restart after a failure therefore neither loses
 nor repeats output.
 
 * A line counts once, whenever its copies arrive. The ids of each batch's new
-  lines are kept in a table; a batch leaves out what other batches have
-  passed on, so a line is never too late, and a replayed batch finds its own
+  lines are kept in a table by month of arrival, which copies share; a batch
+  reads the months of its own lines and leaves out what other batches have
+  passed on. So a line is never too late, and a replayed batch finds its own
   lines again.
 * Line-level rules need only the line and its file's mapping, so they run
   per micro-batch against the (small) file profile, read again for every
   batch so that files registered while the stream runs are mapped too.
 * Running counts are written as per-batch partial counts; the current totals
   are their sum, so a replayed batch overwrites its own partial only.
-* Decisions are upserted by issue: each batch's latest decision per issue is
-  merged with the previous table version into a new version folder, keeping
-  the save with the largest ``decision_seq``.
+* Decisions are upserted by issue: each batch adds its latest save per issue,
+  and readers take the one with the largest ``decision_seq``. No batch reads or
+  rewrites what earlier ones wrote.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,18 +34,26 @@ from ledgerlens.operators import ingest, review, rules
 from ledgerlens.operators.findings import issue_id
 from ledgerlens.sources.files import path_exists
 
+
 def read_stream(spark: SparkSession, source: str, schema) -> DataFrame:
     """A streaming read of Parquet files under ``source`` (a folder or a glob)."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(source)
 
 
+def _month() -> Column:
+    """The month in which a line arrived, the same for all of its copies."""
+    return F.coalesce(F.substring(F.col("received_at").cast("string"), 1, 7), F.lit("none"))
+
+
 def new_lines(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
     """The batch's lines that no other batch has passed on, once each."""
     spark = batch.sparkSession
+    months = [os.path.join(seen_dir, f"month={r.month}") for r in batch.select(_month().alias("month")).distinct().collect()]
+    known = [path for path in months if path_exists(spark, path)]
     lines = batch.dropDuplicates(["line_id"])
-    if path_exists(spark, seen_dir):
-        seen = spark.read.schema("line_id bigint, batch bigint").parquet(seen_dir)
-        lines = lines.join(seen.filter(F.col("batch") != batch_id), "line_id", "left_anti").select(*batch.columns)
+    if known:
+        seen = spark.read.schema("line_id bigint, month string, batch bigint").option("basePath", seen_dir).parquet(*known)
+        lines = lines.join(seen.filter(F.col("batch") != batch_id).select("line_id"), "line_id", "left_anti").select(*batch.columns)
     return lines
 
 
@@ -60,7 +69,8 @@ def _start(stream: DataFrame, out_dir: str, checkpoint: str, transform=None) ->
         lines = new_lines(batch, batch_id, seen_dir).persist()
         df = transform(lines) if transform is not None else lines
         df.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
-        lines.select("line_id").write.mode("overwrite").parquet(os.path.join(seen_dir, f"batch={batch_id}"))
+        ids = lines.select("line_id", _month().alias("month"), F.lit(batch_id).alias("batch"))
+        ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch").parquet(seen_dir)
         lines.unpersist()
 
     return (
@@ -137,6 +147,7 @@ def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 DECISION_COLUMNS = ["dataset_name", "issue_id", "decision_seq", "decision", "note", "evidence_checked", "saved_at"]
+DECISION_SCHEMA = "dataset_name string, issue_id string, decision_seq bigint, decision string, note string, evidence_checked string, saved_at timestamp_ntz"
 
 
 def _latest(df: DataFrame) -> DataFrame:
@@ -146,41 +157,19 @@ def _latest(df: DataFrame) -> DataFrame:
     return latest.select("dataset_name", "issue_id", "d.*")
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Complete versions (folders with a _SUCCESS marker) of a table, through the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def start_decision_upsert(spark: SparkSession, source: str, schema, table_dir: str, checkpoint: str) -> StreamingQuery:
-    """Merge each micro-batch of saved decisions into a latest-decision-per-issue table.
+    """Add each micro-batch's latest save per issue to the table that ``current_decisions`` reads.
 
-    Version ``v=<batch_id>`` is built from the newest version older than the
-    batch and the batch itself, and written to its own folder, so the table
-    being read is never overwritten and a replayed batch rebuilds the same
-    version.
+    A batch writes its own folder; if it is replayed, it replaces that folder.
     """
     stream = read_stream(spark, source, schema)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         keyed = review.keyed_decisions(batch).filter(F.col("issue_id").isNotNull()).select(*DECISION_COLUMNS)
-        older = [v for v in _versions(spark, table_dir) if v < batch_id]
-        if older:
-            prev = spark.read.parquet(os.path.join(table_dir, f"v={older[-1]}")).select(*DECISION_COLUMNS)
-            keyed = prev.unionByName(keyed)
-        _latest(keyed).write.mode("overwrite").parquet(os.path.join(table_dir, f"v={batch_id}"))
+        _latest(keyed).write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_id}"))
 
     return (
-        stream.writeStream.foreachBatch(merge)
+        stream.writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -188,9 +177,7 @@ def start_decision_upsert(spark: SparkSession, source: str, schema, table_dir: s
 
 
 def current_decisions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest complete version of the latest-decision table."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return spark.createDataFrame([], "dataset_name string, issue_id string, decision_seq bigint, decision string, "
-                                         "note string, evidence_checked string, saved_at timestamp_ntz")
-    return spark.read.parquet(os.path.join(table_dir, f"v={versions[-1]}"))
+    """The latest save of every issue over all batches; empty before the first batch."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], DECISION_SCHEMA)
+    return _latest(spark.read.schema(DECISION_SCHEMA).parquet(table_dir))
