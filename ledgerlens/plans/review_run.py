@@ -148,7 +148,7 @@ class ReviewRun:
 
     @cached_property
     def nets(self) -> DataFrame:
-        return outliers.numeric_nets(self.parsed)
+        return self._keep(outliers.numeric_nets(self.parsed))
 
     @cached_property
     def global_fences(self) -> DataFrame:
