@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from ledgerlens.operators import ingest
 from ledgerlens.plans.review_run import ReviewRun
 
 
@@ -13,3 +16,11 @@ def test_shared_frames_are_read_from_files_by_column(spark, data_root):
         assert frame.inputFiles()
         plan = frame.select("row_index")._jdf.queryExecution().executedPlan().toString()
         assert "ReadSchema: struct<row_index:bigint" in plan
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_only_equal_rows_are_copies(spark, monkeypatch, limit):
+    monkeypatch.setattr(ingest, "REPEATED_ID_LIMIT", limit)
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None), (3, "c"), (None, "d"), (None, "d"), (None, "e")]
+    found = ingest.distinct_lines(spark.createDataFrame(rows, "line_id bigint, cell string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(set(rows), key=str)
