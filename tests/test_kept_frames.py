@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import ingest
+from ledgerlens.operators.near_duplicates import connected_components
 from ledgerlens.plans.review_run import ReviewRun
 
 
@@ -24,3 +26,17 @@ def test_only_equal_rows_are_copies(spark, monkeypatch, limit):
     rows = [(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None), (3, "c"), (None, "d"), (None, "d"), (None, "e")]
     found = ingest.distinct_lines(spark.createDataFrame(rows, "line_id bigint, cell string")).collect()
     assert sorted(map(tuple, found), key=str) == sorted(set(rows), key=str)
+
+
+def test_edges_are_found_once_however_long_a_chain_is(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(node):
+        seen.add(1)
+        return node
+
+    pairs = [(a, b) for i in range(6) for a, b in ((i, i + 1), (i + 1, i))]
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint").select(F.lit("x").alias("dataset_name"), F.udf(count, "bigint")("src").alias("src"), "dst")
+    groups = connected_components(edges).collect()
+    assert {(r.row_index, r.group_id) for r in groups} == {(i, 0) for i in range(7)}
+    assert seen.value == len(pairs)
