@@ -32,7 +32,7 @@ from ledgerlens.operators.joins import join_small
 from ledgerlens.operators.sampling import draw_rows
 from ledgerlens.plans import evaluation_queries, review_queries, workflow_queries
 from ledgerlens.plans.review_run import ReviewRun, forget_run, review_run
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, kept
 from ledgerlens.sources import tables
 
 LOG_SCHEMA = (
@@ -116,8 +116,7 @@ def persist_decisions(spark: SparkSession, tables_dir: str, out_dir: str) -> str
     """
     forget_run(spark, tables_dir)
     run = review_run(spark, tables_dir)
-    checkpoint_root(spark)
-    gate = review.save_gate(run.decisions, run.findings).checkpoint()
+    gate = kept(review.save_gate(run.decisions, run.findings), "gate")
     append_new(spark, gate.filter(~F.col("accepted")), os.path.join(out_dir, "quarantine"), ["decision_seq"])
     accepted = run.decisions.join(gate.filter("accepted").select("decision_seq"), "decision_seq", "left_semi")
     decided = run.with_decisions(accepted)
@@ -306,8 +305,7 @@ def write_submission_pack(spark: SparkSession, tables_dir: str, out_dir: str) ->
     Returns the folder of the pack, one row per data set.
     """
     run = review_run(spark, tables_dir)
-    checkpoint_root(spark)
-    released = release.release_status(run.lines.where("supported"), run.queue).checkpoint()
+    released = kept(release.release_status(run.lines.where("supported"), run.queue), "released")
     outside = near_duplicates.date_outside_period(run.parsed, run.profile)
     written = {
         "submission_pack": submission.submission_pack(released, outside, run.summary),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +10,11 @@ from ledgerlens.operators.near_duplicates import connected_components
 from ledgerlens.plans.review_run import ReviewRun
 
 
-def test_shared_frames_are_read_from_files_by_column(spark, data_root):
-    run = ReviewRun(spark, os.path.join(data_root, "sf0.001"))
+def test_shared_frames_are_read_from_files_by_column(spark, ledger):
+    cells = {"date": "2025-01-02", "description": "Paper", "net_amount": "10.00", "vat_amount": "2.00"}
+    ledger.add("a", list(cells), [cells, cells, cells | {"date": "soon"}])
+    run = ReviewRun(spark, ledger.decide(1, "a", "ISSUE-VR002-ROW-2-DATE", "corrected", "typed anew", "invoice").write())
+    assert run.queue.where("decision = 'corrected'").count() == 1
     for frame in (run.lines, run.parsed, run.findings, run.queue):
         assert frame.inputFiles()
         plan = frame.select("row_index")._jdf.queryExecution().executedPlan().toString()
