@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.cells import strip_ws
 from ledgerlens.operators import ingest
 from ledgerlens.operators.near_duplicates import connected_components
 from ledgerlens.plans.review_run import ReviewRun
@@ -41,3 +42,25 @@ def test_edges_are_found_once_however_long_a_chain_is(spark):
     groups = connected_components(edges).collect()
     assert {(r.row_index, r.group_id) for r in groups} == {(i, 0) for i in range(7)}
     assert seen.value == len(pairs)
+
+
+def test_lines_are_fingerprinted_once_and_rules_are_compiled(spark, ledger):
+    cells = {"date": "2025-01-02", "description": "Paper", "net_amount": "10.00", "vat_amount": "2.00"}
+    run = ReviewRun(spark, ledger.add("a", list(cells), [cells, cells]).write())
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (run.exact_duplicates, run.line_findings())]
+    assert "sha2" not in plans[0] and "lambda" not in plans[1]
+    assert {r.row_index for r in run.exact_duplicates.collect()} == {0, 1}
+
+
+def test_cells_lose_exactly_unicode_white_space(spark):
+    texts = [(f"{chr(c)}a{chr(c)}b{chr(c)}",) for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    df = spark.createDataFrame(texts, "c string")
+    assert df.where(strip_ws("c") != F.regexp_replace("c", r"(?U)^\s+|\s+$", "")).count() == 0
+
+
+def test_vat_at_the_edge_of_a_known_rate_is_judged_exactly(spark, ledger):
+    vats = ["21.00", "21.000001", "19.00", "18.999999", "6.00", "6.000001"]
+    lines = [{"date": "2025-01-02", "description": "Paper", "net_amount": "100", "vat_amount": vat} for vat in vats]
+    run = ReviewRun(spark, ledger.add("a", list(lines[0]), lines).write())
+    found = {r.row_index: r.issue_type for r in run.line_findings(["VR021"]).collect()}
+    assert found == {1: "math_inconsistent", 3: "math_inconsistent", 4: "vat_rate_review_prompt", 5: "math_inconsistent"}
