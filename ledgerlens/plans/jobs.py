@@ -263,6 +263,7 @@ def write_column_profile(files: DataFrame, uploads: DataFrame, out_dir: str) ->
 
     ``uploads`` is laid out as ``operators.columns`` says. Returns the folder of the profile.
     """
+    uploads = kept(uploads, "uploads")  # both tables read every cell
     path = os.path.join(out_dir, "column_profile")
     columns.column_profile(files, uploads).write.mode("overwrite").parquet(path)
     columns.missing_extra_values(files, uploads).write.mode("overwrite").parquet(os.path.join(out_dir, "missing_extra_values"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.cells import strip_ws
 from ledgerlens.operators import ingest
 from ledgerlens.operators.near_duplicates import connected_components
+from ledgerlens.plans.jobs import write_column_profile
 from ledgerlens.plans.review_run import ReviewRun
 
 
@@ -64,3 +65,20 @@ def test_vat_at_the_edge_of_a_known_rate_is_judged_exactly(spark, ledger):
     run = ReviewRun(spark, ledger.add("a", list(lines[0]), lines).write())
     found = {r.row_index: r.issue_type for r in run.line_findings(["VR021"]).collect()}
     assert found == {1: "math_inconsistent", 3: "math_inconsistent", 4: "vat_rate_review_prompt", 5: "math_inconsistent"}
+
+
+def test_uploads_are_read_once_for_both_column_reports(spark, ledger, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(cell):
+        seen.add(1)
+        return cell
+
+    files = ReviewRun(spark, ledger.add("a", ["date", "Colour"], [{"date": "2025-01-02"}]).write()).files
+    rows = spark.createDataFrame([("a", 0, "2025-01-02", "red"), ("a", 1, "", " "), ("a", 2, "soon", None)], "dataset_name string, row_index bigint, date string, colour string")
+    uploads = rows.select("dataset_name", "row_index", F.array(F.udf(count, "string")("date"), "colour").alias("cells"))
+    profile = spark.read.parquet(write_column_profile(files, uploads, str(tmp_path / "out")))
+    assert {(r.position, r.line_count, r.missing_count, r.date_count) for r in profile.collect()} == {(0, 3, 1, 1), (1, 3, 2, 0)}
+    extra = spark.read.parquet(str(tmp_path / "out" / "missing_extra_values")).collect()
+    assert {(r.row_index, r.position, r.column_name) for r in extra} == {(1, 1, "Colour"), (2, 1, "Colour")}
+    assert seen.value == 3
