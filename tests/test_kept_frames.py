@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cells import strip_ws
 from ledgerlens.operators import ingest
 from ledgerlens.operators.near_duplicates import connected_components
+from ledgerlens.operators.rules import parse_lines
 from ledgerlens.plans.jobs import write_column_profile
 from ledgerlens.plans.review_run import ReviewRun
 
@@ -53,6 +56,21 @@ def test_lines_are_fingerprinted_once_and_rules_are_compiled(spark, ledger):
     assert {r.row_index for r in run.exact_duplicates.collect()} == {0, 1}
 
 
+def test_rules_are_short_enough_to_be_compiled(spark, ledger, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, which takes several times as long."""
+    cells = {"date": "2025-01-02", "description": "Paper", "net_amount": "10.00", "vat_amount": "2.00"}
+    run = ReviewRun(spark, ledger.add("a", list(cells), [cells]).write())
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        run.line_findings().explain("codegen")
+        parse_lines(run.lines).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:\s*(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_cells_lose_exactly_unicode_white_space(spark):
     texts = [(f"{chr(c)}a{chr(c)}b{chr(c)}",) for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
     df = spark.createDataFrame(texts, "c string")
