@@ -28,8 +28,8 @@ def late_line_rereview(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_root(spark)
     late = late_line_report(spark, base_dir).select("line_id", *LINE).checkpoint()
     touched = late.select("dataset_name").distinct()
-    lines, findings = (join_small(df, touched, "dataset_name", "left_semi") for df in (run.lines, run.findings))
-    punctual = run.with_lines(join_small(lines, late.select("line_id"), "line_id", "left_anti"))
+    findings = join_small(run.findings, touched, "dataset_name", "left_semi")
+    punctual = run.with_typed_lines(run.typed_lines_without(touched, late.select("line_id")))
     changed = rereview.compare_findings(punctual.findings, findings, run.latest_decisions).where("outcome != 'still_raised'")
     marked = join_small(changed, late.select(*LINE, F.lit(True).alias("late")).distinct(), LINE, "left")
     return marked.select(

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import columns, sharing
+from ledgerlens.operators import columns, rules, sharing
 from ledgerlens.operators.baseline import VAT_CODES, clean_baseline, day_weights
 from ledgerlens.plans import closing_queries as cq
 from ledgerlens.plans import jobs
@@ -29,6 +29,21 @@ def keys(df):
     return Counter(map(tuple, df.select(*FINDING).collect()))
 
 
+@pytest.fixture
+def parsed(monkeypatch):
+    """How many lines each call of the parser was given."""
+    sizes, parse = [], rules.parse_lines
+    monkeypatch.setattr(rules, "parse_lines", lambda lines: sizes.append(lines.count()) or parse(lines))
+    return sizes
+
+
+def test_late_lines_are_left_out_without_parsing_the_others_again(spark, folder, parsed):
+    review_run(spark, folder).typed_lines
+    parsed.clear()
+    assert cq.late_line_rereview(spark, folder).count() > 0
+    assert parsed == []
+
+
 def test_corrected_lines_are_reviewed_again(spark, ledger, tmp_path):
     """Line 1 gets its date, line 2 stays without one, and line 3 becomes a copy of line 0."""
     lines = [LINE | {"invoice_reference": f"A{i}", "description": f"Paper {i}"} for i in range(5)]
