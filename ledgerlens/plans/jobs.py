@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
-    baseline, columns, evaluation, ingest, injection, mapping, near_duplicates, public_spend, realism, release, rereview, review, sharing, submission,
+    baseline, columns, evaluation, ingest, injection, mapping, near_duplicates, public_spend, realism, release, rereview, review, rules, sharing, submission,
 )
 from ledgerlens.operators.joins import join_small
 from ledgerlens.operators.sampling import draw_rows
@@ -278,8 +278,12 @@ def write_rereview(run: ReviewRun, corrections: DataFrame, out_dir: str) -> str:
     are marked as corrected but still hold. Returns the folder of the outcomes.
     """
     checkpoint_root(run.spark)
-    touched = run.lines.join(corrections.select("line_id"), "line_id", "left_semi").select("dataset_name").distinct().checkpoint()
-    again = run.with_lines(rereview.corrected_lines(join_small(run.lines, touched, "dataset_name", "left_semi"), corrections))
+    corrections = kept(corrections, "corrections")
+    ids = corrections.select("line_id")
+    before = join_small(run.lines, ids, "line_id", "left_semi")
+    touched = before.select("dataset_name").distinct().checkpoint()
+    corrected = kept(rules.parse_lines(rereview.corrected_lines(before, corrections)), "corrected")
+    again = run.with_typed_lines(run.typed_lines_without(touched, ids).unionByName(corrected))
     same_lines, same_findings = (join_small(df, touched, "dataset_name", "left_anti") for df in (run.lines, run.findings))
     path = os.path.join(out_dir, "rereview")
     outcomes = rereview.compare_findings(run.findings, again.findings.unionByName(same_findings), run.latest_decisions)
@@ -287,7 +291,7 @@ def write_rereview(run: ReviewRun, corrections: DataFrame, out_dir: str) -> str:
     outcomes.withColumn("reopened", reopened).write.mode("overwrite").parquet(path)
     written = {
         "corrected_ledger": again.lines.unionByName(same_lines),
-        "changed_cells": rereview.changed_cells(run.lines, corrections),
+        "changed_cells": rereview.changed_cells(before, corrections),
         "reopened_findings": run.spark.read.parquet(path).where("reopened").orderBy("dataset_name", "row_index", "issue_id"),
     }
     for name, df in written.items():

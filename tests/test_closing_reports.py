@@ -37,6 +37,14 @@ def parsed(monkeypatch):
     return sizes
 
 
+def test_a_second_review_parses_only_corrected_lines(spark, ledger, tmp_path, parsed):
+    run = ReviewRun(spark, ledger.add("desk", CANONICAL_COLUMNS, [LINE | {"description": f"Paper {i}"} for i in range(5)]).write())
+    corrections = run.lines.where("row_index = 3").select("line_id", *CANONICAL_COLUMNS).withColumn("date", F.lit(""))
+    found = spark.read.parquet(jobs.write_rereview(run, corrections, str(tmp_path / "out")))
+    assert [r.issue_id for r in found.where("outcome = 'new'").collect()] == ["ISSUE-VR001-ROW-3-DATE"]
+    assert parsed == [5, 1]
+
+
 def test_late_lines_are_left_out_without_parsing_the_others_again(spark, folder, parsed):
     review_run(spark, folder).typed_lines
     parsed.clear()
