@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cells import strip_ws
+from ledgerlens.operators.joins import without
 from ledgerlens.operators.ordering import ordinal_positions
 from ledgerlens.operators.sampling import draw_rows
 from ledgerlens.schema import CANONICAL_COLUMNS
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import kept
 
 #: Lines in a thousand that get each kind of fault.
 FAULTS = {
@@ -49,7 +50,7 @@ LINE = ["dataset_name", "row_index"]
 def clean_lines(parsed: DataFrame, findings: DataFrame) -> DataFrame:
     """Parsed lines without findings that hold all values in NEEDED, cells as written."""
     whole = reduce(lambda a, b: a & b, [~F.col(f"m_{c}") for c in NEEDED])
-    return parsed.where(whole).join(findings.select(*LINE), LINE, "left_anti").select(*LINE, *CANONICAL_COLUMNS)
+    return without(parsed.where(whole).select(*LINE, *CANONICAL_COLUMNS), findings, LINE)
 
 
 def _number(salt: int, n: int) -> Column:
@@ -96,8 +97,7 @@ def inject(lines: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
         "group_outlier_amount": (F.lit("net_amount"), _money((F.col("usual") + 1) * OUTLIER_FACTOR)),
     }
     field, new = (F.coalesce(*[F.when(F.col("fault") == k, v[i]) for k, v in changes.items()]) for i in (0, 1))
-    checkpoint_root(lines.sparkSession)
-    drawn = drawn.withColumns({"field_changed": field, "new_value": new}).checkpoint()
+    drawn = kept(drawn.withColumns({"field_changed": field, "new_value": new}), "drawn")
     original = F.coalesce(*[F.when(F.col("field_changed") == c, F.col(c)) for c in CANONICAL_COLUMNS])
     cells = [F.when(F.col("field_changed") == c, F.col("new_value")).otherwise(F.col(c)).alias(c) for c in CANONICAL_COLUMNS]
     details = ["fault", "field_changed", "original_value", "new_value"]
@@ -110,7 +110,7 @@ def inject(lines: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
         F.col("row_index").cast("string").alias("original_value"), F.lit("copy of an earlier row").alias("new_value"),
     )
     faulty = changed.unionByName(added)
-    untouched = lines.join(changed.select(*LINE), LINE, "left_anti")
+    untouched = without(lines, changed, LINE)
     log = faulty.select(
         "dataset_name", F.format_string("REC-%05d", F.col("row_index") + 1).alias("record_id"), "row_index",
         F.col("fault").alias("poison_type"), "field_changed", "original_value", "new_value",
