@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.operators import injection
+from ledgerlens.operators import injection, review
 from ledgerlens.operators.joins import without
 from ledgerlens.plans.review_run import ReviewRun
 
@@ -39,3 +39,13 @@ def test_clean_lines_are_found_without_shuffling_their_cells(spark, ledger, no_b
     clean = injection.clean_lines(run.parsed, run.findings)
     assert "hashpartitioning" not in plan(clean)
     assert {r.row_index for r in clean.collect()} == set(range(20))
+
+
+def test_findings_without_a_decision_are_not_shuffled(spark, ledger, no_broadcasts):
+    lines = [CELLS | {"date": "soon"}] * 20
+    folder = ledger.add("a", list(CELLS), lines).decide(1, "a", "ISSUE-VR002-ROW-3-DATE", "corrected", "typed anew", "invoice").write()
+    run = ReviewRun(spark, folder)
+    queue = review.review_queue(run.findings, run.latest_decisions)
+    assert queue.count() == run.findings.count()
+    assert [r.issue_id for r in queue.where("decision != 'pending'").collect()] == ["ISSUE-VR002-ROW-3-DATE"]
+    assert "Union" in plan(queue)
