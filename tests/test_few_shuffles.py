@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from ledgerlens.operators import injection, review
 from ledgerlens.operators.joins import without
 from ledgerlens.plans.review_run import ReviewRun
+from ledgerlens.session import checkpoint_root
 
 CELLS = {"date": "2025-01-02", "description": "Paper", "net_amount": "10.00", "vat_amount": "2.00"}
 
@@ -41,6 +44,15 @@ def test_clean_lines_are_found_without_shuffling_their_cells(spark, ledger, no_b
     assert {r.row_index for r in clean.collect()} == set(range(20))
 
 
+def test_only_lines_that_may_have_an_equal_are_fingerprinted(spark, ledger):
+    lines = [CELLS | {"description": f"Paper {i}"} for i in range(30)]
+    run = ReviewRun(spark, ledger.add("a", list(CELLS), [*lines, lines[7], lines[7] | {"date": " "}]).write())
+    before = set(glob.glob(f"{checkpoint_root(spark)}/fingerprints-*"))
+    assert {r.row_index for r in run.exact_duplicates.collect()} == {7, 30}
+    (written,) = set(glob.glob(f"{checkpoint_root(spark)}/fingerprints-*")) - before
+    assert spark.read.parquet(written).count() == 2
+
+
 def test_findings_without_a_decision_are_not_shuffled(spark, ledger, no_broadcasts):
     lines = [CELLS | {"date": "soon"}] * 20
     folder = ledger.add("a", list(CELLS), lines).decide(1, "a", "ISSUE-VR002-ROW-3-DATE", "corrected", "typed anew", "invoice").write()
