@@ -5,8 +5,9 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.operators import injection, review
+from ledgerlens.operators import injection, quantiles, review
 from ledgerlens.operators.joins import without
 from ledgerlens.plans.review_run import ReviewRun
 from ledgerlens.session import checkpoint_root
@@ -61,3 +62,13 @@ def test_findings_without_a_decision_are_not_shuffled(spark, ledger, no_broadcas
     assert queue.count() == run.findings.count()
     assert [r.issue_id for r in queue.where("decision != 'pending'").collect()] == ["ISSUE-VR002-ROW-3-DATE"]
     assert "Union" in plan(queue)
+
+
+@pytest.mark.parametrize("limit", [0, 50, 1000])
+def test_quantiles_are_the_same_sorted_or_counted(spark, monkeypatch, limit):
+    monkeypatch.setattr(quantiles, "WHOLE_GROUP", limit)
+    values = spark.range(300).selectExpr("if(id < 200, 'big', if(id < 299, 'mid', 'one')) g", "id % 3 k", "if(id % 7 = 0, -0.0D, (id * 37 % 101) / 8D - 3) v")
+    found = quantiles.exact_quantiles(values, ["g", "k"], "v", {"q1": 0.25, "q3": 0.75})
+    expected = values.groupBy("g", "k").agg(F.count("v").alias("n"), F.percentile("v", 0.25).alias("q1"), F.percentile("v", 0.75).alias("q3"))
+    assert limit < 1000 or plan(found).count("hashpartitioning") == 1
+    assert sorted(found.collect()) == sorted(expected.collect())
